@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import retail
+from millrace.operators import dedup, quality
+from millrace.plans import checks, orders, payments, reports, retail
 from millrace.sources.lake import Lake
-from millrace.sources.shop import Sources
+from millrace.sources.shop import SOURCE_TIME_COLUMNS, Sources
 
 
 def _setup(spark: SparkSession, source_dir: str) -> tuple[Lake, Sources]:
@@ -48,3 +49,211 @@ def hourly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly web traffic over the last seven days, stored as a materialized aggregate."""
     lake, src = _setup(spark, source_dir)
     return retail.store_hourly_metrics(lake, src.web_events)
+
+
+# --- order marts and layers ----------------------------------------------------------
+def order_summary_basic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue and date range per region and category, highest revenue first."""
+    lake, src = _setup(spark, source_dir)
+    return orders.store_order_summary_basic(lake, src.shop_orders)
+
+
+def customer_analytics_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and order region, stored partitioned by segment and region."""
+    lake, src = _setup(spark, source_dir)
+    return orders.store_customer_analytics_partitioned(lake, src.customers, src.shop_orders)
+
+
+def inventory_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every inventory reading classified by stock level and price tier."""
+    lake, src = _setup(spark, source_dir)
+    return orders.store_inventory_status(lake, src.stock_updates)
+
+
+def inventory_restate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock adjustment of chosen products, appended to the status table."""
+    lake, src = _setup(spark, source_dir)
+    return orders.inventory_restate(lake, src.stock_updates)
+
+
+def order_analytics_materialized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored per region and category order statistics."""
+    lake, src = _setup(spark, source_dir)
+    return orders.store_order_analytics_materialized(lake, src.shop_orders)
+
+
+def order_statistics_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded statistics read from the stored order analytics."""
+    lake, src = _setup(spark, source_dir)
+    return orders.order_statistics_report(orders.store_order_analytics_materialized(lake, src.shop_orders))
+
+
+def orders_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order count and revenue per region, highest revenue first."""
+    _, src = _setup(spark, source_dir)
+    return orders.orders_by_region(src.shop_orders)
+
+
+def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows landed with ingestion time, source label and record id."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(orders.bronze_orders(src.shop_orders), "bronze_orders")
+
+
+def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned orders, built from the stored bronze table."""
+    lake, src = _setup(spark, source_dir)
+    return orders.build_order_layers(lake, src.shop_orders)["silver"]
+
+
+def gold_regional_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regional summary of valid silver orders, partitioned by geographic region."""
+    lake, src = _setup(spark, source_dir)
+    return orders.build_order_layers(lake, src.shop_orders)["gold"]
+
+
+def order_layers_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build bronze, silver and gold order tables and count each layer."""
+    lake, src = _setup(spark, source_dir)
+    return quality.layer_counts(orders.build_order_layers(lake, src.shop_orders))
+
+
+def regional_kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KPI report read from the stored gold order summary."""
+    lake, src = _setup(spark, source_dir)
+    return orders.regional_kpi_report(orders.build_order_layers(lake, src.shop_orders)["gold"])
+
+
+# --- payment layers ------------------------------------------------------------------
+def bronze_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw payments landed with ingestion time, source file and record hash."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(payments.bronze_transactions(src.payment_files), "bronze_transactions")
+
+
+def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned payments from the stored bronze table, partitioned by date."""
+    lake, src = _setup(spark, source_dir)
+    return payments.build_payment_layers(lake, src.payment_files)["silver"]
+
+
+def gold_daily_merchant_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily merchant summary of the last 30 days of valid payments."""
+    lake, src = _setup(spark, source_dir)
+    return payments.build_payment_layers(lake, src.payment_files)["gold"]
+
+
+def payment_layers_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build bronze, silver and gold payment tables and count each layer."""
+    lake, src = _setup(spark, source_dir)
+    return quality.layer_counts(payments.build_payment_layers(lake, src.payment_files))
+
+
+def deduplicate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment records with replays removed, stored as ``payment_files_deduplicated``."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(payments.deduplicate_transactions(src.payment_files), "payment_files_deduplicated")
+
+
+def check_payment_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the cleaned-payment write constraints; the checked write of
+    ``silver_transactions_checked`` is rejected when any rule fails."""
+    lake, src = _setup(spark, source_dir)
+    silver = payments.build_payment_layers(lake, src.payment_files)["silver"]
+    rules = checks.payment_constraint_rules()
+    try:
+        return checks.checked_write(lake, silver, "silver_transactions_checked", rules, ("transaction_date",))
+    except quality.ConstraintViolation:
+        return quality.count_violations(silver, rules)
+
+
+# --- reports -----------------------------------------------------------------------------
+def regional_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-region revenue report from the stored daily sales summary."""
+    lake, src = _setup(spark, source_dir)
+    return reports.regional_revenue(retail.store_sales_summary(lake, src.shop_orders))
+
+
+def segment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-segment report from the stored customer analytics."""
+    lake, src = _setup(spark, source_dir)
+    return reports.segment_report(retail.store_customer_analytics(lake, src.shop_orders, src.customers))
+
+
+def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and active customers from the stored customer analytics."""
+    lake, src = _setup(spark, source_dir)
+    return reports.monthly_revenue(retail.store_customer_analytics(lake, src.shop_orders, src.customers))
+
+
+def spending_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and mean spend per spending band."""
+    _, src = _setup(spark, source_dir)
+    return reports.spending_segments(src.customers)
+
+
+# --- quality checks --------------------------------------------------------------------
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and time range of every source table."""
+    _, src = _setup(spark, source_dir)
+    return quality.profile_sources({n: (getattr(src, n), c) for n, c in SOURCE_TIME_COLUMNS.items()})
+
+
+def profile_outputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct dimension values and measure totals of three stored marts."""
+    lake, src = _setup(spark, source_dir)
+    return quality.profile_outputs(
+        [
+            ("sales_summary", retail.store_sales_summary(lake, src.shop_orders), "region", "total_revenue"),
+            (
+                "customer_analytics",
+                retail.store_customer_analytics(lake, src.shop_orders, src.customers),
+                "customer_segment",
+                "lifetime_value",
+            ),
+            ("hourly_metrics", retail.store_hourly_metrics(lake, src.web_events), "event_type", "event_count"),
+        ]
+    )
+
+
+def check_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL dates and revenues in the stored daily sales summary."""
+    lake, src = _setup(spark, source_dir)
+    return checks.sales_summary_nulls(retail.store_sales_summary(lake, src.shop_orders))
+
+
+def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer-analytics rows with a segment outside the allowed set."""
+    lake, src = _setup(spark, source_dir)
+    return checks.segment_domain(retail.store_customer_analytics(lake, src.shop_orders, src.customers))
+
+
+def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source rows passing the four basic rules."""
+    _, src = _setup(spark, source_dir)
+    return quality.basic_rule_checks(src.customers, src.shop_orders, src.web_events, src.payment_files)
+
+
+def reconcile_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored sales summary against raw orders per region and category."""
+    lake, src = _setup(spark, source_dir)
+    return checks.reconcile_sales(retail.store_sales_summary(lake, src.shop_orders), src.shop_orders)
+
+
+def check_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored running totals of clustered sales beside a recomputation."""
+    lake, src = _setup(spark, source_dir)
+    return checks.recheck_running_total(retail.store_sales_clustered(lake, src.shop_orders))
+
+
+# --- previews and deduplication ------------------------------------------------------------
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 20 orders by order id (a top-k, not a full sort)."""
+    _, src = _setup(spark, source_dir)
+    return dedup.first_rows(src.shop_orders, "order_id", 20)
+
+
+def deduplicate_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web events with each event id's first delivery only, stored as ``web_events_deduplicated``."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(dedup.first_delivery(src.web_events, "event_id", "received_at"), "web_events_deduplicated")

@@ -47,7 +47,7 @@ def _null_safe_parts(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[
 def running_scan(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     chunk: Sequence[Column],
     value: str,
     seq_col: str = "seq",
@@ -114,3 +114,45 @@ def running_scan(
         }
     )
     return out.drop(*keys, "_lseq", "_lsum", "_lprev", "_off_n", "_off_s", "_prev_last")
+
+
+def rank_desc(df: DataFrame, by: Sequence[str], value: str, rank_col: str = "rank", tiles: int = 64) -> DataFrame:
+    """``RANK()`` of ``value`` descending (NULLs last) within each ``by`` group.
+
+    Equal values share a rank and leave a gap after them.  A window over a
+    whole group would put each group - for example every customer of one
+    segment and region - into a single task.  Instead, rows are first
+    counted per distinct value, each group's values are cut into ``tiles``
+    ranges at approximate quantiles, and a :func:`running_scan` over the
+    value counts (chunked by tile) gives the number of rows above each
+    value.  The result is exact; the quantiles only balance the work.
+    """
+    v = F.col(value)
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    probs = [i / tiles for i in range(1, tiles)]
+    bounds = counts.groupBy(*by).agg(F.percentile_approx(v, probs, 1000).alias("_bounds"))
+    keyed, key_cols = _null_safe_parts(counts, by)
+    bkeyed, _ = _null_safe_parts(bounds, by)
+    keyed = keyed.join(bkeyed.drop(*by), on=key_cols, how="left")
+    below = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
+    keyed = keyed.withColumn(
+        "_tile", F.when(v.isNull(), F.lit(tiles)).otherwise(F.lit(tiles - 1) - below)
+    ).drop("_bounds", *key_cols)
+    scanned = running_scan(
+        keyed,
+        by=list(by),
+        order=[v.desc_nulls_last()],
+        chunk=[F.col("_tile")],
+        value="_cnt",
+        seq_col="_pos",
+        prev_col="_prev_cnt",
+        total_col="_through",
+        total_type="bigint",
+    )
+    ranks = scanned.select(
+        *by, value, (F.col("_through") - F.col("_cnt") + 1).cast("int").alias(rank_col)
+    )
+    left, lkeys = _null_safe_parts(df, list(by) + [value])
+    right, rkeys = _null_safe_parts(ranks, list(by) + [value])
+    right = right.drop(*by, value)
+    return left.join(right, on=lkeys, how="inner").drop(*lkeys)
