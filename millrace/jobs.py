@@ -8,10 +8,13 @@ These are the entry points a scheduler calls; the logic lives in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import dedup, quality
-from millrace.plans import checks, orders, payments, reports, retail
+from millrace.plans import checks, orders, payments, reports, retail, versioned
+from millrace.session import DEFAULT_AS_OF
 from millrace.sources.lake import Lake
 from millrace.sources.shop import SOURCE_TIME_COLUMNS, Sources
 
@@ -257,3 +260,59 @@ def deduplicate_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Web events with each event id's first delivery only, stored as ``web_events_deduplicated``."""
     lake, src = _setup(spark, source_dir)
     return lake.replace(dedup.first_delivery(src.web_events, "event_id", "received_at"), "web_events_deduplicated")
+
+
+# --- versioned orders ----------------------------------------------------------------------
+def _versioned(spark: SparkSession, source_dir: str):
+    lake, src = _setup(spark, source_dir)
+    return versioned.build_orders_advanced(lake, src.shop_orders)
+
+
+def orders_advanced_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions 0-3 of the orders table; returns the current rows."""
+    return _versioned(spark, source_dir).current()
+
+
+def capture_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change row of versions 1-3 of the versioned orders table."""
+    return _versioned(spark, source_dir).changes()
+
+
+def read_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change rows of versions 2 to 3, for downstream incremental jobs."""
+    return _versioned(spark, source_dir).changes(2, 3)
+
+
+def version_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The versioned orders table as of version 2."""
+    return _versioned(spark, source_dir).version_as_of(2)
+
+
+def timestamp_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The versioned orders table as of 150 seconds after the first commit."""
+    table = _versioned(spark, source_dir)
+    return table.timestamp_as_of(versioned.clock_at(DEFAULT_AS_OF, 0) + dt.timedelta(seconds=150))
+
+
+def table_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The versioned orders table's history, newest version first."""
+    return _versioned(spark, source_dir).history()
+
+
+def compare_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and mean amount of the current version against version 0."""
+    return versioned.compare_versions(_versioned(spark, source_dir), 0)
+
+
+def restore_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restore version 1 as version 4; returns the rows afterwards."""
+    table = _versioned(spark, source_dir)
+    table.restore(1, versioned.clock_at(DEFAULT_AS_OF, 4))
+    return table.current()
+
+
+def expire_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fold versions below 2 into a baseline; returns the readable versions and their sizes."""
+    table = _versioned(spark, source_dir)
+    table.expire(2)
+    return versioned.readable_versions(table)

@@ -105,6 +105,7 @@ class Lake:
         location: str,
         partition_by: Sequence[str] = (),
         properties: Mapping[str, str] | None = None,
+        recover: bool = True,
     ) -> None:
         """Point the catalog entry of ``table`` at the files in ``location``."""
         name = self.qualified(table)
@@ -117,7 +118,7 @@ class Lake:
             f"CREATE TABLE {name} ({schema_ddl(schema)}) USING parquet {parts} "
             f"LOCATION '{_quote(location)}' {props}"
         )
-        if partition_by:
+        if partition_by and recover:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
     def create_empty(
@@ -128,7 +129,7 @@ class Lake:
         properties: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Create ``table`` empty with ``schema`` in a new folder."""
-        self.register(table, schema, self.new_location(table), partition_by, properties)
+        self.register(table, schema, self.new_location(table), partition_by, properties, recover=False)
         return self.table(table)
 
     def append(self, df: DataFrame, table: str) -> None:
@@ -139,12 +140,13 @@ class Lake:
     def overwrite_partitions(self, df: DataFrame, table: str) -> None:
         """Replace only the partitions of ``table`` that ``df`` has rows for."""
         target = self.table(table)
-        (
-            df.select(*target.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.qualified(table))
-        )
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(*target.columns).write.mode("overwrite").insertInto(self.qualified(table))
+        finally:
+            self.spark.conf.set(key, before)
 
     def drop_partitions(self, table: str, specs: Iterable[Mapping[str, object]]) -> None:
         """Drop the listed partitions from the catalog entry of ``table``."""
