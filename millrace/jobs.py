@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators import dedup, quality
 from millrace.plans import checks, orders, payments, reports, retail, versioned
 from millrace.session import DEFAULT_AS_OF
+from millrace.streaming import feeds
 from millrace.sources.lake import Lake
 from millrace.sources.shop import SOURCE_TIME_COLUMNS, Sources
 
@@ -316,3 +317,39 @@ def expire_history(spark: SparkSession, source_dir: str) -> DataFrame:
     table = _versioned(spark, source_dir)
     table.expire(2)
     return versioned.readable_versions(table)
+
+
+# --- streaming -----------------------------------------------------------------------------
+def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    schema = Sources(spark, source_dir).__getattr__(name).schema
+    return feeds.file_stream(spark, source_dir, schema, glob=f"{name}.parquet")
+
+
+def product_inventory_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory readings appended once each to a checkpointed streaming table."""
+    lake = Lake.scratch(spark)
+    return feeds.product_inventory_stream(lake, _stream(spark, source_dir, "stock_updates"))
+
+
+def payment_bronze_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment records landed once each in a checkpointed bronze streaming table."""
+    lake = Lake.scratch(spark)
+    return feeds.payment_bronze_stream(lake, _stream(spark, source_dir, "payment_files"))
+
+
+def event_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming first-delivery deduplication of web events."""
+    lake = Lake.scratch(spark)
+    return feeds.event_dedup_stream(lake, _stream(spark, source_dir, "web_events"))
+
+
+def hourly_metrics_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming hourly event-time windows that absorb late events."""
+    lake = Lake.scratch(spark)
+    return feeds.hourly_metrics_stream(lake, _stream(spark, source_dir, "web_events"))
+
+
+def stock_snapshot_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stock per product and warehouse, upserted from the reading feed."""
+    lake = Lake.scratch(spark)
+    return feeds.stock_snapshot_upsert(lake, _stream(spark, source_dir, "stock_updates"))

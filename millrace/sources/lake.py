@@ -61,10 +61,14 @@ class Lake:
         return f"{self.root}/{table}/w{next(_write_seq):05d}-{uuid.uuid4().hex[:8]}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        """The stored table, with its file listing refreshed: writers in other
+        sessions (such as a stream's micro-batches) may have added files."""
+        name = self.qualified(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def location(self, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")

@@ -34,3 +34,14 @@ def test_reports(spark, sf001, duck001):
     assert_same_rows(jobs.segment_report(spark, sf001), duck001, reports.SEGMENT_REPORT_SQL, ordered=True)
     assert_same_rows(jobs.monthly_revenue(spark, sf001), duck001, reports.MONTHLY_REVENUE_SQL, ordered=True)
     assert_same_rows(jobs.spending_segments(spark, sf001), duck001, reports.SPENDING_SEGMENTS_SQL)
+
+
+def test_deduplicate_events(spark, odd, duck_odd):
+    from millrace.streaming.feeds import FIRST_DELIVERY_EVENTS_SQL
+    assert_same_rows(jobs.deduplicate_events(spark, odd), duck_odd, FIRST_DELIVERY_EVENTS_SQL)
+
+
+def test_preview_rows(spark, odd, duck_odd):
+    got = jobs.preview_rows(spark, odd).collect()
+    want = duck_odd.sql("SELECT order_id FROM shop_orders ORDER BY order_id LIMIT 20").fetchall()
+    assert [r.order_id for r in got] == [r[0] for r in want]
