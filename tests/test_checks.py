@@ -36,9 +36,20 @@ def test_reports(spark, sf001, duck001):
     assert_same_rows(jobs.spending_segments(spark, sf001), duck001, reports.SPENDING_SEGMENTS_SQL)
 
 
-def test_deduplicate_events(spark, odd, duck_odd):
+def test_deduplicate_events(spark, sf001, duck001):
     from millrace.streaming.feeds import FIRST_DELIVERY_EVENTS_SQL
-    assert_same_rows(jobs.deduplicate_events(spark, odd), duck_odd, FIRST_DELIVERY_EVENTS_SQL)
+    assert_same_rows(jobs.deduplicate_events(spark, sf001), duck001, FIRST_DELIVERY_EVENTS_SQL)
+
+
+def test_deduplicate_events_odd_rows(spark, odd):
+    """Where copies of an id share the earliest time but differ, any one of them may stay."""
+    from pyspark.sql import functions as F
+    out = jobs.deduplicate_events(spark, odd)
+    src = spark.read.parquet(f"{odd}/web_events.parquet")
+    assert out.count() == src.select("event_id").distinct().count()
+    earliest = src.groupBy("event_id").agg(F.min("received_at").alias("received_at"))
+    assert out.join(earliest, ["event_id", "received_at"], "left_anti").count() == 0
+    assert out.join(src, out.columns, "left_anti").count() == 0
 
 
 def test_preview_rows(spark, odd, duck_odd):
