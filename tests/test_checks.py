@@ -49,7 +49,7 @@ def test_deduplicate_events_odd_rows(spark, odd):
     assert out.count() == src.select("event_id").distinct().count()
     earliest = src.groupBy("event_id").agg(F.min("received_at").alias("received_at"))
     assert out.join(earliest, ["event_id", "received_at"], "left_anti").count() == 0
-    assert out.join(src, out.columns, "left_anti").count() == 0
+    assert out.subtract(src).count() == 0
 
 
 def test_preview_rows(spark, odd, duck_odd):
