@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators import dedup, quality
+from millrace.operators import dedup, layout, quality
 from millrace.plans import checks, orders, payments, reports, retail, versioned
 from millrace.session import DEFAULT_AS_OF
 from millrace.streaming import feeds
@@ -353,3 +353,101 @@ def stock_snapshot_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current stock per product and warehouse, upserted from the reading feed."""
     lake = Lake.scratch(spark)
     return feeds.stock_snapshot_upsert(lake, _stream(spark, source_dir, "stock_updates"))
+
+
+# --- layout and table maintenance ------------------------------------------------------------
+def sized_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web events written in files near 128 MiB."""
+    lake, src = _setup(spark, source_dir)
+    return layout.sized_write(lake, src.web_events, "web_events_sized")
+
+
+def zorder_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales summary rewritten with joint locality on region and category."""
+    lake, src = _setup(spark, source_dir)
+    retail.store_sales_summary(lake, src.shop_orders)
+    return layout.zorder_table(lake, "sales_summary", ["region", "product_category"], files=8)
+
+
+def bloom_filter_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders written with per-file bloom filters on customer id."""
+    lake, src = _setup(spark, source_dir)
+    return layout.bloom_filter_write(lake, src.shop_orders, "shop_orders_bloom", "customer_id")
+
+
+def analyze_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored statistics of orders on customer id and region."""
+    lake, src = _setup(spark, source_dir)
+    lake.replace(src.shop_orders, "shop_orders")
+    return layout.analyze_table(lake, "shop_orders", ["customer_id", "region"])
+
+
+def table_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Physical detail of the stored daily merchant summary."""
+    lake, src = _setup(spark, source_dir)
+    payments.build_payment_layers(lake, src.payment_files)
+    return layout.table_detail(lake, "gold_daily_merchant_summary")
+
+
+def list_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partitions of the customer analytics table partitioned by segment and region."""
+    lake, src = _setup(spark, source_dir)
+    orders.store_customer_analytics_partitioned(lake, src.customers, src.shop_orders)
+    return layout.list_partitions(lake, "customer_analytics_partitioned")
+
+
+def table_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User-set properties of the sales summary, one added after creation."""
+    lake, src = _setup(spark, source_dir)
+    retail.store_sales_summary(lake, src.shop_orders)
+    lake.set_properties("sales_summary", {"delta.enableChangeDataFeed": "true"})
+    return layout.user_properties(lake, "sales_summary")
+
+
+def evolve_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer profile table with ``email`` renamed and the tier moved forward."""
+    lake, src = _setup(spark, source_dir)
+    stored = retail.store_advanced_customer_profile(lake, src.customers)
+    renames = {"email": "email_address"}
+    order = layout.move_after([renames.get(c, c) for c in stored.columns], "customer_tier", "customer_id")
+    return layout.evolve_schema(lake, "advanced_customer_profile", renames, order)
+
+
+# --- incremental refresh ------------------------------------------------------------------------
+SALES_CUT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+PAYMENT_CUT = "landing/payments/20241020/"
+
+
+def sales_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales summary built from orders received before 2024-07-01, then refreshed
+    for the order dates that later (and late) orders touch."""
+    lake, src = _setup(spark, source_dir)
+    return retail.sales_summary_incremental(lake, src.shop_orders, SALES_CUT)
+
+
+def merchant_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily merchant summary built from payment files landed before a cut, then
+    refreshed for the dates the later files touch."""
+    lake, src = _setup(spark, source_dir)
+    return payments.merchant_summary_incremental(lake, src.payment_files, PAYMENT_CUT)
+
+
+# Reference SQL (DuckDB) for the maintenance jobs whose rows must equal their input.
+WEB_EVENTS_SQL = "SELECT * FROM web_events"
+SHOP_ORDERS_SQL = "SELECT * FROM shop_orders"
+LIST_PARTITIONS_SQL = """
+SELECT DISTINCT nullif(c.customer_segment, '') AS customer_segment, nullif(o.region, '') AS region
+FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id
+"""
+TABLE_PROPERTIES_SQL = """
+SELECT * FROM (VALUES ('delta.autoOptimize.optimizeWrite', 'true'),
+                      ('delta.autoOptimize.autoCompact', 'true'),
+                      ('delta.enableChangeDataFeed', 'true')) AS t(key, value)
+"""
+EVOLVE_SCHEMA_SQL = f"""
+SELECT customer_id, customer_tier, first_name, last_name, full_name, email AS email_address, phone,
+       birth_date, age_years, registration_date, years_active, total_spent, total_orders, address_city,
+       address_state, address_country, latitude, longitude, preferences, email_opt_in, sms_opt_in,
+       marketing_opt_in, profile_updated_at
+FROM ({retail.ADVANCED_CUSTOMER_PROFILE_SQL})
+"""

@@ -17,6 +17,7 @@ from millrace.functions.columns import (
     sha256_hex,
     ts_lit,
 )
+from millrace.operators.incremental import refresh_partitions, touched_values
 from millrace.session import DEFAULT_AS_OF, to_date, to_utc
 from millrace.sources.lake import Lake
 
@@ -197,3 +198,33 @@ GROUP BY ALL
 DEDUPLICATE_TRANSACTIONS_SQL = """
 SELECT DISTINCT ON (transaction_id) * FROM payment_files
 """
+
+
+# --- incremental merchant summary ----------------------------------------------------------------
+def refresh_merchant_summary(lake: Lake, new_raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Land ``new_raw`` payment records through bronze and silver, then rebuild the
+    gold dates they touch from all stored silver rows of those dates."""
+    bronze = bronze_transactions(new_raw, as_of)
+    lake.append(bronze, "bronze_transactions")
+    silver_new = silver_transactions(bronze, as_of)
+    lake.append(silver_new, "silver_transactions")
+    touched = touched_values(silver_new, "transaction_date")
+    refresh_partitions(
+        lake,
+        "gold_daily_merchant_summary",
+        "summary_date",
+        touched,
+        lambda rows: gold_daily_merchant_summary(rows, as_of),
+        lake.table("silver_transactions"),
+        "transaction_date",
+    )
+    columns = gold_daily_merchant_summary(lake.table("silver_transactions"), as_of).columns
+    return lake.table("gold_daily_merchant_summary").select(*columns)
+
+
+def merchant_summary_incremental(lake: Lake, raw: DataFrame, cut: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build the payment layers from files landed before ``cut`` (binary order of
+    ``landing_file``), then refresh them with the files landed since."""
+    earlier = F.col("landing_file") < F.lit(cut)
+    build_payment_layers(lake, raw.where(earlier), as_of)
+    return refresh_merchant_summary(lake, raw.where(~earlier), as_of)

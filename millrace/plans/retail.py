@@ -25,6 +25,7 @@ from millrace.functions.columns import (
     ts_lit,
     years_since,
 )
+from millrace.operators.incremental import refresh_partitions, touched_values
 from millrace.operators.sequence import running_scan
 from millrace.session import DEFAULT_AS_OF, to_date
 from millrace.sources.lake import Lake
@@ -358,3 +359,45 @@ def hourly_metrics(events: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) -> Dat
 def store_hourly_metrics(lake: Lake, events: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Materialize ``hourly_metrics``; each refresh replaces the stored rows."""
     return lake.replace(hourly_metrics(events, as_of), "hourly_metrics")
+
+
+# --- incremental daily sales summary -----------------------------------------------------
+def store_sales_summary_by_date(lake: Lake, orders: DataFrame, since=SALES_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write ``sales_summary`` partitioned by order date, so later refreshes can
+    rewrite single dates."""
+    df = sales_summary(orders, since, as_of)
+    stored = lake.replace(df, "sales_summary", partition_by=("order_date",), properties=SALES_SUMMARY_PROPERTIES)
+    return stored.select(*df.columns)
+
+
+def refresh_sales_summary(
+    lake: Lake, new_orders: DataFrame, orders_table: str = "shop_orders", since=SALES_SINCE, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Refresh ``sales_summary`` for the order dates ``new_orders`` touch.
+
+    ``new_orders`` must already be in ``orders_table``; each touched date is
+    recomputed from all of that date's stored orders, so late rows for old
+    dates are absorbed exactly.  Other dates keep their stored files.
+    """
+    touched = touched_values(new_orders.where(F.col("order_date") >= date_lit(since)), "order_date")
+    refresh_partitions(
+        lake,
+        "sales_summary",
+        "order_date",
+        touched,
+        lambda rows: sales_summary(rows, since, as_of),
+        lake.table(orders_table),
+        "order_date",
+    )
+    return lake.table("sales_summary").select(*sales_summary(lake.table(orders_table), since, as_of).columns)
+
+
+def sales_summary_incremental(lake: Lake, orders: DataFrame, cut, since=SALES_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build the summary from orders received before ``cut`` (by ``created_at``),
+    then land the orders received since and refresh the dates they touch."""
+    arrived = F.col("created_at") < ts_lit(cut)
+    lake.replace(orders.where(arrived), "shop_orders")
+    store_sales_summary_by_date(lake, lake.table("shop_orders"), since, as_of)
+    increment = orders.where(~arrived)
+    lake.append(increment, "shop_orders")
+    return refresh_sales_summary(lake, increment, "shop_orders", since, as_of)
