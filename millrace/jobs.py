@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import dedup, layout, quality
-from millrace.plans import checks, orders, payments, reports, retail, versioned
+from millrace.plans import builds, checks, orders, payments, reports, retail, versioned
 from millrace.session import DEFAULT_AS_OF
 from millrace.streaming import feeds
+from millrace.sources import files, generate
 from millrace.sources.lake import Lake
 from millrace.sources.shop import SOURCE_TIME_COLUMNS, Sources
 
@@ -451,3 +452,46 @@ SELECT customer_id, customer_tier, first_name, last_name, full_name, email AS em
        marketing_opt_in, profile_updated_at
 FROM ({retail.ADVANCED_CUSTOMER_PROFILE_SQL})
 """
+
+
+# --- files -----------------------------------------------------------------------------------
+def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer profiles exported as CSV with a header, read back with their schema."""
+    lake, src = _setup(spark, source_dir)
+    customers = src.customers
+    path = f"{lake.root}/exports/customers_csv"
+    files.export_csv(customers, path)
+    return files.read_csv(spark, path, customers.schema)
+
+
+# --- whole builds and generation --------------------------------------------------------------
+def script_tables_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the nine derived tables in dependency order; row count per table."""
+    lake, src = _setup(spark, source_dir)
+    return builds.build_script_tables(
+        lake,
+        src.shop_orders,
+        src.customers,
+        src.web_events,
+        src.payment_files,
+        _stream(spark, source_dir, "stock_updates"),
+    )
+
+
+def generate_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generate the ten synthetic source tables, each as large as its counterpart
+    in ``source_dir``, store them, and report their row counts."""
+    lake, src = _setup(spark, source_dir)
+    sizes = {
+        "orders": src.shop_orders.count(),
+        "customers": src.customers.count(),
+        "inventory": src.stock_updates.count(),
+        "events": src.web_events.count(),
+        "transactions": src.payment_files.count(),
+        "products": src.products.count(),
+        "merchants": src.merchants.count(),
+        "sessions": src.user_sessions.count(),
+    }
+    tables = generate.generate_all(spark, sizes)
+    return quality.table_counts({name: lake.replace(df, f"generated_{name}") for name, df in tables.items()})
+CUSTOMERS_SQL = "SELECT * FROM customers"
