@@ -108,7 +108,7 @@ def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned orders, built from the stored bronze table."""
     lake, src = _setup(spark, source_dir)
-    return orders.build_order_layers(lake, src.shop_orders)["silver"]
+    return orders.build_order_layers(lake, src.shop_orders, through="silver")["silver"]
 
 
 def gold_regional_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def bronze_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned payments from the stored bronze table, partitioned by date."""
     lake, src = _setup(spark, source_dir)
-    return payments.build_payment_layers(lake, src.payment_files)["silver"]
+    return payments.build_payment_layers(lake, src.payment_files, through="silver")["silver"]
 
 
 def gold_daily_merchant_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def check_payment_constraints(spark: SparkSession, source_dir: str) -> DataFrame
     """Violations of the cleaned-payment write constraints; the checked write of
     ``silver_transactions_checked`` is rejected when any rule fails."""
     lake, src = _setup(spark, source_dir)
-    silver = payments.build_payment_layers(lake, src.payment_files)["silver"]
+    silver = payments.build_payment_layers(lake, src.payment_files, through="silver")["silver"]
     rules = checks.payment_constraint_rules()
     try:
         return checks.checked_write(lake, silver, "silver_transactions_checked", rules, ("transaction_date",))

@@ -435,14 +435,19 @@ def regional_kpi_report(gold: DataFrame) -> DataFrame:
     ).orderBy(F.col("net_revenue").desc_nulls_last())
 
 
-def build_order_layers(lake: Lake, orders: DataFrame, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Store bronze, then silver from stored bronze, then gold from stored silver.
+def build_order_layers(
+    lake: Lake, orders: DataFrame, as_of=DEFAULT_AS_OF, through: str = "gold"
+) -> dict[str, DataFrame]:
+    """Store bronze, then silver from stored bronze, then gold from stored silver,
+    up to layer ``through``.
 
     Silver reads the record ids stored in bronze, so lineage ids stay
-    stable.  Each rerun replaces the three tables.
+    stable.  Each rerun replaces the tables.
     """
     bronze = lake.replace(bronze_orders(orders, as_of), "bronze_orders")
     silver = lake.replace(silver_orders(bronze, as_of), "silver_orders")
+    if through == "silver":
+        return {"bronze": bronze, "silver": silver}
     gold_df = gold_regional_summary(silver, as_of)
     gold = lake.replace(gold_df, "gold_regional_summary", partition_by=("geo_region",))
     return {"bronze": bronze, "silver": silver, "gold": gold.select(*gold_df.columns)}

@@ -122,13 +122,20 @@ def gold_daily_merchant_summary(silver: DataFrame, as_of=DEFAULT_AS_OF, days: in
     )
 
 
-def build_payment_layers(lake: Lake, raw: DataFrame, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def build_payment_layers(
+    lake: Lake, raw: DataFrame, as_of=DEFAULT_AS_OF, through: str = "gold"
+) -> dict[str, DataFrame]:
     """Store bronze, silver (partitioned by date) and gold (partitioned by date),
-    each layer reading the stored table before it.  Reruns replace the tables."""
+    each layer reading the stored table before it, up to layer ``through``.
+    Reruns replace the tables."""
     bronze = lake.replace(bronze_transactions(raw, as_of), "bronze_transactions")
+    if through == "bronze":
+        return {"bronze": bronze}
     silver_df = silver_transactions(bronze, as_of)
     silver = lake.replace(silver_df, "silver_transactions", partition_by=("transaction_date",))
     silver = silver.select(*silver_df.columns)
+    if through == "silver":
+        return {"bronze": bronze, "silver": silver}
     gold_df = gold_daily_merchant_summary(silver, as_of)
     gold = lake.replace(gold_df, "gold_daily_merchant_summary", partition_by=("summary_date",))
     return {"bronze": bronze, "silver": silver, "gold": gold.select(*gold_df.columns)}

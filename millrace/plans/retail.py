@@ -329,30 +329,54 @@ def hourly_metrics(events: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) -> Dat
     """Hourly traffic, users, sessions, latency percentiles and errors per
     event type and source, from midnight ``days`` days before ``as_of``.
 
-    Unique sessions use HyperLogLog++ at 1% relative standard deviation;
-    the percentiles are ``percentile_approx`` at its default accuracy
-    (rank error 1/10000).  Both are mergeable sketches, so partial
-    aggregation happens before the shuffle.
+    Unique sessions use HyperLogLog++ at 2% relative standard deviation and
+    the percentiles ``percentile_approx`` at its default accuracy (rank error
+    1/10000); both merge partial results before the shuffle.  The exact
+    distinct-user count is a separate two-level aggregate joined on the
+    group keys: in one aggregate with the sketches, Spark's distinct rewrite
+    would carry every sketch buffer once per (group, user) pair.
     """
     start = midnight_days_before(as_of, days)
     duration = F.col("duration_ms")
-    return (
-        events.where(F.col("event_timestamp") >= ts_lit(start))
-        .groupBy(
-            F.date_trunc("hour", "event_timestamp").alias("hour"), "event_type", "source_system"
-        )
-        .agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.count_distinct("user_id").alias("unique_users"),
-            F.approx_count_distinct("session_id", 0.01).alias("approx_unique_sessions"),
-            F.percentile_approx(duration, 0.5).alias("median_duration"),
-            F.percentile_approx(duration, 0.95).alias("p95_duration"),
-            F.sort_array(F.collect_set("device_type")).alias("device_types"),
-            F.stddev_samp(duration).alias("duration_stddev"),
-            F.var_samp(duration).alias("duration_variance"),
-            F.count_if(F.col("error_code").isNotNull()).alias("error_count"),
-            F.count_if(F.col("success_flag")).alias("success_count"),
-        )
+    recent = events.where(F.col("event_timestamp") >= ts_lit(start)).withColumn(
+        "hour", F.date_trunc("hour", "event_timestamp")
+    )
+    keys = ["hour", "event_type", "source_system"]
+    main = recent.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.approx_count_distinct("session_id", 0.02).alias("approx_unique_sessions"),
+        F.percentile_approx(duration, [0.5, 0.95]).alias("_pct"),
+        F.sort_array(F.collect_set("device_type")).alias("device_types"),
+        F.stddev_samp(duration).alias("duration_stddev"),
+        F.var_samp(duration).alias("duration_variance"),
+        F.count_if(F.col("error_code").isNotNull()).alias("error_count"),
+        F.count_if(F.col("success_flag")).alias("success_count"),
+    )
+    users = (
+        recent.where(F.col("user_id").isNotNull())
+        .select(*keys, "user_id")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("unique_users"))
+        .select(*[F.col(k).alias(f"_u_{k}") for k in keys], "unique_users")
+    )
+    on = (
+        (main["hour"] == F.col("_u_hour"))
+        & (main["event_type"] == F.col("_u_event_type"))
+        & main["source_system"].eqNullSafe(F.col("_u_source_system"))
+    )
+    return main.join(users, on, "left").select(
+        *keys,
+        "event_count",
+        F.coalesce(F.col("unique_users"), F.lit(0)).alias("unique_users"),
+        "approx_unique_sessions",
+        F.col("_pct")[0].alias("median_duration"),
+        F.col("_pct")[1].alias("p95_duration"),
+        "device_types",
+        "duration_stddev",
+        "duration_variance",
+        "error_count",
+        "success_count",
     )
 
 

@@ -93,6 +93,11 @@ class Lake:
         to it only after the write has committed.
         """
         location = self.new_location(table)
+        if partition_by:
+            # Gather each partition's rows into few tasks (adaptive execution splits
+            # hot partitions and merges small ones), so a partition is a few
+            # right-sized files rather than one small file per task.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
