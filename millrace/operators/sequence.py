@@ -11,9 +11,10 @@ customer's orders of one day - and does the scan in two levels:
 2. a per-chunk summary (row count, sum, last value), scanned per key in
    chunk order, gives each chunk's offsets, which are joined back.
 
-The chunk summary has one row per chunk, far fewer than the input, and all
-three big steps (local window, summary, join) share one hash partitioning
-of the chunk key, so the large side is shuffled once.
+The chunk summary has one row per chunk, far fewer than the input; it is
+aggregated map-side from the key, order and value columns, so the full
+rows are shuffled once (for the local window) and the join attaches the
+small offsets to them.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def _null_safe_parts(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[
 def running_scan(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[str | Column],
+    order: Sequence[str],
     chunk: Sequence[Column],
     value: str,
     seq_col: str = "seq",
@@ -57,7 +58,8 @@ def running_scan(
 ) -> DataFrame:
     """Add position, previous value and running sum of ``value`` per ``by`` key.
 
-    Rows are ordered by ``order`` within each key; NULL keys form one key.
+    Rows are ordered by the ``order`` columns (ascending) within each key;
+    NULL keys form one key.
     ``chunk`` are expressions that are non-decreasing along ``order`` within
     a key (for example the order date, or ``order_id`` shifted right); rows
     sharing them form a chunk.  ``seq_col`` is the 1-based position,
@@ -73,7 +75,6 @@ def running_scan(
         chunk_cols.append(f"_c{i}")
     keys = key_cols + chunk_cols
     v = F.col(value)
-
     local = Window.partitionBy(*keys).orderBy(*order)
     scanned = base.withColumns(
         {
@@ -83,10 +84,14 @@ def running_scan(
         }
     )
 
-    summary = scanned.groupBy(*keys).agg(
+    # The chunk summary is aggregated from the input rows, not from the
+    # window's output: it reads only the key, order and value columns and
+    # combines map-side, so its shuffle carries one row per chunk and task.
+    order_key = F.struct(*[F.col(o) for o in order])
+    summary = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(v).alias("_s"),
-        F.max_by(v, F.col("_lseq")).alias("_last"),
+        F.max_by(v, order_key).alias("_last"),
     )
     across = Window.partitionBy(*key_cols).orderBy(*chunk_cols)
     before = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -135,13 +140,18 @@ def rank_desc(df: DataFrame, by: Sequence[str], value: str, rank_col: str = "ran
     bkeyed, _ = _null_safe_parts(bounds, by)
     keyed = keyed.join(bkeyed.drop(*by), on=key_cols, how="left")
     below = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
-    keyed = keyed.withColumn(
-        "_tile", F.when(v.isNull(), F.lit(tiles)).otherwise(F.lit(tiles - 1) - below)
+    # Descending with NULLs last, as ascending columns: (is NULL, minus value).
+    keyed = keyed.withColumns(
+        {
+            "_tile": F.when(v.isNull(), F.lit(tiles)).otherwise(F.lit(tiles - 1) - below),
+            "_o1": v.isNull(),
+            "_o2": -v,
+        }
     ).drop("_bounds", *key_cols)
     scanned = running_scan(
         keyed,
         by=list(by),
-        order=[v.desc_nulls_last()],
+        order=["_o1", "_o2"],
         chunk=[F.col("_tile")],
         value="_cnt",
         seq_col="_pos",

@@ -60,13 +60,16 @@ ORDER BY total_revenue DESC NULLS LAST
 
 
 # --- customer analytics per order region --------------------------------------------
-def customer_analytics_partitioned(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_analytics_partitioned(customers: DataFrame, orders: DataFrame, materialize: bool = True) -> DataFrame:
     """Per customer and order region: spend, orders, rank within segment and
     region, value tier, newsletter status and purchase span.
 
     Orders are aggregated per (customer, region) before the join, and the
     rank is computed without sending a whole segment to one task
-    (:func:`millrace.operators.sequence.rank_desc`).
+    (:func:`millrace.operators.sequence.rank_desc`).  The ranking reads its
+    input several times, so with ``materialize`` the joined per-customer
+    rows - far fewer than the orders - are checkpointed once and the orders
+    are scanned once.
     """
     per_region = orders.groupBy("customer_id", "region").agg(
         F.count("order_id").alias("total_orders"),
@@ -86,6 +89,8 @@ def customer_analytics_partitioned(customers: DataFrame, orders: DataFrame) -> D
         .alias("newsletter_status"),
     )
     joined = per_region.join(profile, "customer_id", "inner")
+    if materialize:
+        joined = joined.checkpoint()
     ranked = rank_desc(
         joined, ["customer_segment", "region"], "total_spent", "spending_rank_in_segment"
     )
@@ -115,10 +120,10 @@ def store_customer_analytics_partitioned(lake: Lake, customers: DataFrame, order
     """Write the table partitioned by segment and region.
 
     Partition folders cannot tell empty text from NULL, so the rows are
-    returned as computed (checkpointed once, so the write and the result
-    share one evaluation) rather than read back from the folders.
+    returned as computed (from the checkpointed per-customer rows) rather
+    than read back from the folders.
     """
-    df = customer_analytics_partitioned(customers, orders).checkpoint()
+    df = customer_analytics_partitioned(customers, orders)
     lake.replace(df, "customer_analytics_partitioned", partition_by=("customer_segment", "region"))
     return df
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import (
@@ -112,19 +112,18 @@ def customer_analytics(
         ),
     )
     joined = monthly.join(profile, "customer_id", "inner")
-    spans = joined.groupBy("customer_id").agg(
-        F.min("_first_in_month").alias("first_order_date"),
-        F.max("_last_in_month").alias("last_order_date"),
-    )
+    # A window over one customer's months (a few dozen rows at most), on data
+    # the join has already partitioned by customer.
+    customer = Window.partitionBy("customer_id")
     ltv = F.col("lifetime_value")
-    return joined.join(spans, "customer_id").select(
+    return joined.select(
         "customer_id",
         "year",
         "month",
         "total_orders",
         "lifetime_value",
-        "first_order_date",
-        "last_order_date",
+        F.min("_first_in_month").over(customer).alias("first_order_date"),
+        F.max("_last_in_month").over(customer).alias("last_order_date"),
         F.datediff(date_lit(today), F.col("_last_in_month")).alias("days_since_last_order"),
         band_above(ltv, [(10000, "VIP"), (5000, "Premium"), (1000, "Standard")], "Basic").alias(
             "customer_segment"

@@ -78,12 +78,10 @@ def norm(value, places: int = 6):
         return None
     if isinstance(value, bool):
         return value
-    if isinstance(value, (Decimal, float)):
-        f = float(value)
-        if f == 0:
-            return 0.0
-        digits = places - int(math.floor(math.log10(abs(f)))) - 1
-        return round(f, max(digits, 2) if isinstance(value, float) else 2)
+    if isinstance(value, Decimal):
+        return round(float(value), 2)
+    if isinstance(value, float):
+        return value
     if isinstance(value, int):
         return float(value)
     if isinstance(value, dt.datetime):
@@ -99,6 +97,25 @@ def norm(value, places: int = 6):
     return value
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(value):
+    """A sort key that ignores the last digits of floats."""
+    if isinstance(value, float):
+        return (1, float(f"{value:.3g}"))
+    if isinstance(value, tuple):
+        return (2, tuple(_coarse(v) for v in value))
+    if value is None:
+        return (0, "")
+    return (3, str(value))
+
+
 def rows_of_spark(df):
     return [tuple(norm(v) for v in row) for row in df.collect()]
 
@@ -114,10 +131,15 @@ def assert_same_rows(df, con, sql, ordered: bool = False):
     assert df.columns == rel.columns, (df.columns, rel.columns)
     got, want = rows_of_spark(df), rows_of_duck(con, sql)
     assert len(got) == len(want), (len(got), len(want))
-    if ordered:
-        bad = [(g, w) for g, w in zip(got, want) if g != w]
-        assert not bad, bad[:3]
-    else:
+    if not ordered:
         missing = Counter(want) - Counter(got)
         extra = Counter(got) - Counter(want)
-        assert not missing and not extra, (list(missing.items())[:3], list(extra.items())[:3])
+        if not missing and not extra:
+            return
+        # Floats may differ in the last bits (summation order): pair the rows
+        # that differ by a coarse sort and compare them with a tolerance.
+        got = sorted(Counter(extra).elements(), key=_coarse)
+        want = sorted(Counter(missing).elements(), key=_coarse)
+        assert len(got) == len(want), (want[:3], got[:3])
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, bad[:3]
