@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.columns import ts_lit
-from millrace.operators.changes import delete_where, update_where
+from millrace.operators.changes import update_where
 from millrace.session import to_utc
 from millrace.sources.lake import Lake
 
@@ -176,7 +176,11 @@ class TrackedTable:
         self._audit(0, clock, "CREATE TABLE", parameters or {}, None)
 
     def insert(self, rows: DataFrame, clock, parameters: Mapping | None = None) -> int:
-        """Append ``rows`` (columns by name; omitted ones take their defaults)."""
+        """Append ``rows`` (columns by name; omitted ones take their defaults).
+
+        Raises :class:`DuplicateKeyError`, leaving no new version, if a key
+        would occur twice.
+        """
         schema = self.current().schema
         filled = rows
         for col, make in self.defaults.items():
@@ -186,35 +190,33 @@ class TrackedTable:
             if field.name not in filled.columns:
                 filled = filled.withColumn(field.name, F.lit(None))
         new = self._generate(filled.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
-        self._check_unique(new)
         return self._commit(
-            "WRITE", clock, parameters or {"mode": "Append"}, new.withColumn(CHANGE, F.lit("insert")),
-            self.current().unionByName(new),
+            "WRITE",
+            clock,
+            parameters or {"mode": "Append"},
+            new.withColumn(CHANGE, F.lit("insert")),
+            validate=self._check_unique,
         )
 
     def update(self, condition: Column, assignments: Mapping[str, Column], clock, parameters=None) -> int:
         """``UPDATE``: set ``assignments`` where ``condition`` holds (NULL does not)."""
-        current = self.current()
-        hit = F.coalesce(condition, F.lit(False))
-        after = self._generate(update_where(current, condition, assignments))
-        before_rows = current.where(hit)
+        before_rows = self.current().where(F.coalesce(condition, F.lit(False)))
         after_rows = self._generate(update_where(before_rows, F.lit(True), assignments))
         change_rows = before_rows.withColumn(CHANGE, F.lit("update_preimage")).unionByName(
             after_rows.withColumn(CHANGE, F.lit("update_postimage"))
         )
-        return self._commit("UPDATE", clock, parameters or {}, change_rows, after)
+        return self._commit("UPDATE", clock, parameters or {}, change_rows)
 
     def delete(self, condition: Column, clock, parameters=None) -> int:
         """``DELETE``: remove rows where ``condition`` holds (NULL does not)."""
-        current = self.current()
-        gone = current.where(F.coalesce(condition, F.lit(False))).withColumn(CHANGE, F.lit("delete"))
-        return self._commit("DELETE", clock, parameters or {}, gone, delete_where(current, condition))
+        gone = self.current().where(F.coalesce(condition, F.lit(False))).withColumn(CHANGE, F.lit("delete"))
+        return self._commit("DELETE", clock, parameters or {}, gone)
 
     def restore(self, version: int, clock) -> int:
         """Make the rows of ``version`` current again, as a new version."""
         target = self.version_as_of(version)
         change_rows = diff_rows(self.current(), target, self.key)
-        return self._commit("RESTORE", clock, {"version": version}, change_rows, target)
+        return self._commit("RESTORE", clock, {"version": version}, change_rows)
 
     def expire(self, keep_from: int) -> None:
         """Fold every version below ``keep_from`` into one baseline.
@@ -252,17 +254,36 @@ class TrackedTable:
         types = {f.name: f.dataType for f in df.schema.fields}
         return df.withColumns({c: make().cast(types[c]) for c, make in self.generated.items()})
 
-    def _check_unique(self, new: DataFrame) -> None:
-        twice = new.groupBy(*self.key).count().where(F.col("count") > 1).limit(1).count()
-        clash = new.join(self.current(), self.key, "left_semi").limit(1).count()
-        if twice or clash:
+    def _check_unique(self, written: DataFrame) -> None:
+        """One pass over the current keys and the new ones: any key seen twice fails."""
+        keys = self.current().select(*self.key).unionByName(written.select(*self.key))
+        if keys.groupBy(*self.key).count().where(F.col("count") > 1).limit(1).count():
             raise DuplicateKeyError(f"{self.name}: key {self.key} would not be unique")
 
-    def _commit(self, operation, clock, parameters, change_rows: DataFrame, after: DataFrame) -> int:
+    def _commit(self, operation, clock, parameters, change_rows: DataFrame, validate=None) -> int:
+        """Commit one version.
+
+        1. The change rows are written to the version's partition (a retry
+           replaces it); they stay invisible until step 3.
+        2. The new current rows are the old ones minus every key the version
+           touches, plus its inserts and post-images, read back from the
+           stored change rows so the change is computed once.
+        3. The audit row makes the version visible.
+        """
         version = self.latest_version() + 1
         columns = self.current().columns
         changes = change_rows.select(*columns, F.lit(version).alias(VERSION), CHANGE)
         self.lake.overwrite_partitions(changes, self.changes_table)
+        written = self.lake.table(self.changes_table).where(F.col(VERSION) == version).drop(VERSION)
+        if validate is not None:
+            try:
+                validate(written)
+            except Exception:
+                self.lake.drop_partitions(self.changes_table, [{VERSION: version}])
+                raise
+        landed = written.where(F.col(CHANGE).isin("insert", "update_postimage")).select(*columns)
+        touched = written.where(F.col(CHANGE) != "update_preimage").select(*self.key)
+        after = self.current().join(touched, self.key, "left_anti").unionByName(landed)
         self.lake.replace(after.select(*columns), self.name)
         self._audit(version, clock, operation, parameters, version - 1)
         return version

@@ -149,8 +149,10 @@ def zorder_table(lake: Lake, table: str, columns: Sequence[str], files: int = 8)
     """
     current = lake.table(table)
     z = zorder_key(current, columns)
-    keyed = current.withColumn("_z", z)
-    laid_out = keyed.repartitionByRange(files, "_z").sortWithinPartitions("_z", *columns).drop("_z")
+    # A row hash after the key lets the range cut fall inside a very common
+    # key value, so one hot box can span several files instead of one.
+    keyed = current.withColumns({"_z": z, "_t": F.xxhash64(*current.columns)})
+    laid_out = keyed.repartitionByRange(files, "_z", "_t").sortWithinPartitions("_z", *columns).drop("_z", "_t")
     properties = _user_properties(lake, table)
     return lake.replace(laid_out, table, properties=properties)
 

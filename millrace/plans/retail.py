@@ -228,11 +228,14 @@ def sales_clustered(orders: DataFrame, since=SALES_SINCE) -> DataFrame:
 CLUSTER_COLUMNS = ("region", "product_category", "order_date")
 
 
-def clustered(df: DataFrame, columns=CLUSTER_COLUMNS, files: int | None = None) -> DataFrame:
+def clustered(df: DataFrame, columns=CLUSTER_COLUMNS, files: int | None = None, tie_breaker: str | None = "order_id") -> DataFrame:
     """Range-partition and sort ``df`` on ``columns`` so each output file holds
     a narrow range of them; without ``files`` adaptive execution sizes the
-    partitions."""
+    partitions.  ``tie_breaker`` is a last range key, so rows sharing one
+    very common clustering value can still be cut across several files."""
     cols = [F.col(c).asc_nulls_first() for c in columns]
+    if tie_breaker:
+        cols.append(F.col(tie_breaker).asc_nulls_first())
     ranged = df.repartitionByRange(files, *cols) if files else df.repartitionByRange(*cols)
     return ranged.sortWithinPartitions(*cols)
 
