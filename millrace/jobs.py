@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import dedup, layout, quality
-from millrace.plans import builds, checks, orders, payments, reports, retail, versioned
+from millrace.plans import builds, checks, enriched, orders, payments, reports, retail, versioned
 from millrace.session import DEFAULT_AS_OF
 from millrace.streaming import feeds
 from millrace.sources import files, generate
@@ -495,3 +495,23 @@ def generate_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = generate.generate_all(spark, sizes)
     return quality.table_counts({name: lake.replace(df, f"generated_{name}") for name, df in tables.items()})
 CUSTOMERS_SQL = "SELECT * FROM customers"
+
+
+# --- enriched marts ----------------------------------------------------------------------------
+def merchant_daily_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily merchant summary with merchant descriptions."""
+    lake, src = _setup(spark, source_dir)
+    gold = payments.build_payment_layers(lake, src.payment_files)["gold"]
+    return lake.replace(enriched.merchant_daily_enriched(gold, src.merchants), "merchant_daily_enriched")
+
+
+def stock_value_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stock valued at catalog price per category and warehouse."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(enriched.stock_value_by_category(src.stock_updates, src.products), "stock_value_by_category")
+
+
+def session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, users, page views and durations per traffic source and device."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(enriched.session_metrics(src.user_sessions), "session_metrics")

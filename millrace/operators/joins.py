@@ -1,0 +1,25 @@
+"""Joins to dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is sent whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Join ``facts`` to ``dimension`` on ``on``.
+
+    The dimension is counted first and broadcast only when it has at most
+    ``max_rows`` rows; a larger one is joined with a shuffle, which adaptive
+    execution may still turn into a broadcast if it proves small at run time.
+    """
+    if dimension.count() <= max_rows:
+        dimension = F.broadcast(dimension)
+    return facts.join(dimension, list(on), how)
