@@ -2,7 +2,8 @@
 
 A tracked table ``name`` is three ordinary lake tables:
 
-* ``name``           - the current rows (a snapshot, rewritten on each commit);
+* ``name``           - the current rows, partitioned by a hash bucket of the
+  key so a commit rewrites only the buckets its changes touch;
 * ``name_changes``   - every change row with ``_version`` and ``_change_type``
   (``insert``, ``update_preimage``, ``update_postimage``, ``delete``),
   partitioned by ``_version``;
@@ -33,6 +34,7 @@ from pyspark.sql import types as T
 
 from millrace.functions.columns import ts_lit
 from millrace.operators.changes import update_where
+from millrace.operators.upsert import BUCKET, create_keyed_table, with_bucket
 from millrace.session import to_utc
 from millrace.sources.lake import Lake
 
@@ -97,8 +99,10 @@ class TrackedTable:
         key: Sequence[str],
         generated: Mapping[str, callable] | None = None,
         defaults: Mapping[str, callable] | None = None,
+        buckets: int = 64,
     ):
         self.lake = lake
+        self.buckets = buckets
         self.name = name
         self.key = list(key)
         self.generated = dict(generated or {})
@@ -108,7 +112,7 @@ class TrackedTable:
 
     # --- reading ----------------------------------------------------------
     def current(self) -> DataFrame:
-        return self.lake.table(self.name)
+        return self.lake.table(self.name).drop(BUCKET)
 
     def history(self) -> DataFrame:
         """One row per readable version, newest first."""
@@ -170,7 +174,7 @@ class TrackedTable:
         change_schema = T.StructType(
             schema.fields + [T.StructField(VERSION, T.IntegerType()), T.StructField(CHANGE, T.StringType())]
         )
-        self.lake.create_empty(self.name, schema)
+        create_keyed_table(self.lake, self.name, schema, self.key, self.buckets)
         self.lake.create_empty(self.changes_table, change_schema, partition_by=(VERSION,))
         self.lake.create_empty(self.audit_table, AUDIT_SCHEMA)
         self._audit(0, clock, "CREATE TABLE", parameters or {}, None)
@@ -265,9 +269,10 @@ class TrackedTable:
 
         1. The change rows are written to the version's partition (a retry
            replaces it); they stay invisible until step 3.
-        2. The new current rows are the old ones minus every key the version
-           touches, plus its inserts and post-images, read back from the
-           stored change rows so the change is computed once.
+        2. In the key buckets the version touches, the current rows become
+           the old ones minus every touched key, plus the inserts and
+           post-images read back from the stored change rows (so the change
+           is computed once); other buckets keep their files.
         3. The audit row makes the version visible.
         """
         version = self.latest_version() + 1
@@ -281,10 +286,19 @@ class TrackedTable:
             except Exception:
                 self.lake.drop_partitions(self.changes_table, [{VERSION: version}])
                 raise
-        landed = written.where(F.col(CHANGE).isin("insert", "update_postimage")).select(*columns)
-        touched = written.where(F.col(CHANGE) != "update_preimage").select(*self.key)
-        after = self.current().join(touched, self.key, "left_anti").unionByName(landed)
-        self.lake.replace(after.select(*columns), self.name)
+        landed = with_bucket(
+            written.where(F.col(CHANGE).isin("insert", "update_postimage")).select(*columns), self.key, self.buckets
+        )
+        touched = with_bucket(written.where(F.col(CHANGE) != "update_preimage").select(*self.key), self.key, self.buckets)
+        buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+        if buckets:
+            stored = self.lake.table(self.name).where(F.col(BUCKET).isin(buckets))
+            kept = stored.join(touched, self.key + [BUCKET], "left_anti")
+            # Checkpointed because the rows are written back into the partitions they are read from.
+            after = kept.unionByName(landed).checkpoint()
+            self.lake.overwrite_partitions(after, self.name)
+            filled = {r[0] for r in after.select(BUCKET).distinct().collect()}
+            self.lake.drop_partitions(self.name, [{BUCKET: b} for b in buckets if b not in filled])
         self._audit(version, clock, operation, parameters, version - 1)
         return version
 

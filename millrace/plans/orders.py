@@ -25,7 +25,7 @@ from millrace.functions.columns import (
 from millrace.operators.changes import update_where
 from millrace.operators.sequence import rank_desc
 from millrace.session import DEFAULT_AS_OF
-from millrace.sources.lake import Lake
+from millrace.sources.lake import Lake, MaterializedView
 
 
 def _revenue_first(df: DataFrame) -> DataFrame:
@@ -283,7 +283,7 @@ def order_analytics(orders: DataFrame) -> DataFrame:
 
 def store_order_analytics_materialized(lake: Lake, orders: DataFrame) -> DataFrame:
     """Materialize ``order_analytics_materialized``; each refresh is a full rebuild."""
-    return lake.replace(order_analytics(orders), "order_analytics_materialized")
+    return MaterializedView(lake, "order_analytics_materialized", lambda: order_analytics(orders)).refresh()
 
 
 def order_statistics_report(analytics: DataFrame) -> DataFrame:

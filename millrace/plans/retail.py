@@ -28,7 +28,7 @@ from millrace.functions.columns import (
 from millrace.operators.incremental import refresh_partitions, touched_values
 from millrace.operators.sequence import running_scan
 from millrace.session import DEFAULT_AS_OF, to_date
-from millrace.sources.lake import Lake
+from millrace.sources.lake import Lake, MaterializedView
 
 SALES_SINCE = dt.date(2024, 1, 1)
 CUSTOMER_SINCE = dt.date(2023, 1, 1)
@@ -384,7 +384,7 @@ def hourly_metrics(events: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) -> Dat
 
 def store_hourly_metrics(lake: Lake, events: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Materialize ``hourly_metrics``; each refresh replaces the stored rows."""
-    return lake.replace(hourly_metrics(events, as_of), "hourly_metrics")
+    return MaterializedView(lake, "hourly_metrics", lambda: hourly_metrics(events, as_of)).refresh()
 
 
 # --- incremental daily sales summary -----------------------------------------------------

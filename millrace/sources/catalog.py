@@ -28,16 +28,19 @@ def check_table_name(name: str) -> str:
     return name
 
 
-def load_frames(lake: Lake, frames: Mapping[str, DataFrame]) -> DataFrame:
+def load_frames(lake: Lake, frames: Mapping[str, object]) -> DataFrame:
     """Overwrite one table per frame (rows and schema) in the lake's database.
 
-    A frame that cannot be stored is reported as ``failed`` and the rest
-    still load.  Returns ``table_name, status, record_count`` per frame,
-    the count being read from the stored table.
+    Frames are Spark DataFrames or pandas DataFrames (converted through
+    Arrow).  A frame that cannot be stored is reported as ``failed`` and the
+    rest still load.  Returns ``table_name, status, record_count`` per
+    frame, the count being read from the stored table.
     """
     report = []
     for name, frame in frames.items():
         try:
+            if not isinstance(frame, DataFrame):
+                frame = lake.spark.createDataFrame(frame)
             stored = lake.replace(frame, check_table_name(name))
             report.append((name, "success", stored.count()))
         except Exception:

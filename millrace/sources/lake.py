@@ -175,3 +175,32 @@ class Lake:
 
     def count(self, table: str) -> int:
         return self.table(table).count()
+
+
+def temp_view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` as a session view ``name`` (replacing any earlier one)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+class MaterializedView:
+    """A stored aggregate with the query that builds it.
+
+    ``refresh()`` recomputes the query and replaces the stored rows; readers
+    use ``read()`` (the stored table) and never recompute the query.
+    """
+
+    def __init__(self, lake: Lake, name: str, build, partition_by: Sequence[str] = ()):
+        self.lake = lake
+        self.name = name
+        self.build = build
+        self.partition_by = tuple(partition_by)
+
+    def refresh(self) -> DataFrame:
+        return self.lake.replace(self.build(), self.name, partition_by=self.partition_by)
+
+    def read(self) -> DataFrame:
+        return self.lake.table(self.name)
+
+    def drop(self) -> None:
+        self.lake.spark.sql(f"DROP TABLE IF EXISTS {self.lake.qualified(self.name)}")
