@@ -33,6 +33,13 @@ def _props_sql(properties: Mapping[str, str]) -> str:
     return f"TBLPROPERTIES ({items})"
 
 
+def _plain(path: str) -> str:
+    """``path`` without a ``file:`` scheme and with one leading slash."""
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    return "/" + path.lstrip("/")
+
+
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -61,7 +68,15 @@ class Lake:
         return f"{self.root}/{table}/w{next(_write_seq):05d}-{uuid.uuid4().hex[:8]}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        """Whether ``table`` is in the catalog *and* stored under this lake's root.
+
+        Lakes may share a database name; an entry left by another lake (an
+        earlier run, say) does not count and is replaced on the next write.
+        """
+        if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            return False
+        location = self.location(table)
+        return location is not None and _plain(location).startswith(_plain(self.root) + "/")
 
     def table(self, table: str) -> DataFrame:
         """The stored table, with its file listing refreshed: writers in other

@@ -70,3 +70,16 @@ def test_stock_snapshot_upsert(spark, odd, duck_odd):
 def duck_for_small(sf0001):
     from tests.conftest import duck_for
     return duck_for(sf0001)
+
+
+def test_stream_tables_of_two_lakes_stay_apart(spark, odd):
+    """A second lake with the same database must not append into the first lake's table."""
+    path = f"{odd}/stock_updates.parquet"
+    schema = spark.read.parquet(path).schema
+    folder = tempfile.mkdtemp(prefix="stream-in-")
+    split_into(folder, path, 1, 0, 1)
+    first = feeds.product_inventory_stream(Lake.scratch(spark, "shared_db"), feeds.file_stream(spark, folder, schema))
+    n = first.count()
+    second = feeds.product_inventory_stream(Lake.scratch(spark, "shared_db"), feeds.file_stream(spark, folder, schema))
+    assert second.count() == n
+    assert first.count() == n
