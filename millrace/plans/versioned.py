@@ -7,6 +7,7 @@ Version ``k`` is committed at ``as_of + k`` minutes.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from millrace.functions.columns import ts_lit
 from millrace.operators.history import TrackedTable
+from millrace.operators.layout import input_bytes
 from millrace.session import DEFAULT_AS_OF, to_utc
 from millrace.sources.lake import Lake
 
@@ -68,14 +70,27 @@ def clock_at(as_of, version: int) -> dt.datetime:
     return to_utc(as_of) + dt.timedelta(minutes=version)
 
 
-def orders_advanced(lake: Lake) -> TrackedTable:
-    return TrackedTable(lake, "orders_advanced", ["order_id"], GENERATED, DEFAULTS)
+# Bytes of source data per key bucket of the current-rows table, and the most buckets.
+BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 4096
+
+
+def bucket_count(source: DataFrame) -> int:
+    """Key buckets for a table loaded from ``source``: one per 256 MiB scanned."""
+    return max(1, min(MAX_BUCKETS, math.ceil(input_bytes(source) / BUCKET_BYTES)))
+
+
+def orders_advanced(lake: Lake, buckets: int = 1) -> TrackedTable:
+    return TrackedTable(lake, "orders_advanced", ["order_id"], GENERATED, DEFAULTS, buckets=buckets)
 
 
 def build_orders_advanced(lake: Lake, orders: DataFrame, as_of=DEFAULT_AS_OF) -> TrackedTable:
     """Versions 0-3: create empty, load the distinct orders, reprice one region
-    by 10% (rounded half up to cents), delete orders under 500 (NULL amounts stay)."""
-    table = orders_advanced(lake)
+    by 10% (rounded half up to cents), delete orders under 500 (NULL amounts stay).
+
+    The current-rows table gets one key bucket per 256 MiB of orders, so a
+    commit rewrites only the buckets its changes touch."""
+    table = orders_advanced(lake, bucket_count(orders))
     table.create(ORDERS_ADVANCED_SCHEMA, clock_at(as_of, 0))
     clock1 = clock_at(as_of, 1)
     loaded = orders.select(*LOADED_COLUMNS).distinct().withColumn("updated_timestamp", ts_lit(clock1))
