@@ -433,7 +433,7 @@ def merchant_summary_incremental(spark: SparkSession, source_dir: str) -> DataFr
     return payments.merchant_summary_incremental(lake, src.payment_files, PAYMENT_CUT)
 
 
-# Reference SQL (DuckDB) for the maintenance jobs whose rows must equal their input.
+# Expected rows of the maintenance jobs (equal to their input), as DuckDB SQL.
 WEB_EVENTS_SQL = "SELECT * FROM web_events"
 SHOP_ORDERS_SQL = "SELECT * FROM shop_orders"
 LIST_PARTITIONS_SQL = """

@@ -225,7 +225,7 @@ def stock_snapshot_upsert(
     return lake.table(table).drop("_bucket")
 
 
-# Reference SQL (DuckDB) for the final tables of the feeds.
+# Expected final tables of the feeds, as DuckDB SQL over the source tables.
 INVENTORY_FEED_SQL = """
 SELECT update_id, product_id, warehouse_id, available_quantity, reserved_quantity, total_quantity,
        last_updated,
