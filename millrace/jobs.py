@@ -322,7 +322,7 @@ def expire_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- streaming -----------------------------------------------------------------------------
 def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    schema = Sources(spark, source_dir).__getattr__(name).schema
+    schema = getattr(Sources(spark, source_dir), name).schema
     return feeds.file_stream(spark, source_dir, schema, glob=f"{name}.parquet")
 
 

@@ -30,16 +30,23 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy access to every source table of one folder: ``Sources(spark, d).shop_orders``."""
+    """Lazy access to every source table of one folder: ``Sources(spark, d).shop_orders``.
+
+    Each table is opened once (one file listing and schema read) and the
+    same DataFrame is handed out afterwards.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_source(self.spark, self.source_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_source(self.spark, self.source_dir, name)
+        return self._frames[name]
 
     def path(self, name: str) -> str:
         return source_path(self.source_dir, name)
