@@ -6,7 +6,25 @@ from tests.conftest import assert_same_rows
 
 
 def test_script_tables_build_twice(spark, sf0001):
-    first = {r.table_name: r.record_count for r in jobs.script_tables_build(spark, sf0001).collect()}
+    from millrace.plans import builds
+    from millrace.sources.lake import Lake
+    from millrace.sources.shop import Sources
+    from millrace.streaming import feeds
+
+    lake, src = Lake.scratch(spark, "build_test"), Sources(spark, sf0001)
+    schema = src.stock_updates.schema
+
+    def build():
+        stream = feeds.file_stream(spark, sf0001, schema, glob="stock_updates.parquet")
+        rows = builds.build_script_tables(
+            lake, src.shop_orders, src.customers, src.web_events, src.payment_files, stream
+        ).collect()
+        return {r.table_name: r.record_count for r in rows}
+
+    first = build()
+    snapshot = lake.table("sales_clustered").collect()
+    assert build() == first
+    assert sorted(lake.table("sales_clustered").collect()) == sorted(snapshot)
     assert set(first) == {
         "sales_summary", "customer_analytics", "product_inventory_stream", "hourly_metrics",
         "sales_clustered", "bronze_transactions", "silver_transactions",
@@ -38,3 +56,16 @@ def test_generators_ignore_partitioning(spark):
 def test_generate_source_tables_job(spark, sf0001):
     rows = {r.table_name: r.record_count for r in jobs.generate_source_tables(spark, sf0001).collect()}
     assert rows["raw_orders"] == spark.read.parquet(f"{sf0001}/shop_orders.parquet").count()
+
+
+def test_layer_refresh_reruns_replace(spark, sf0001):
+    from millrace.operators.quality import layer_counts
+    from millrace.plans import orders, payments
+    from millrace.sources.lake import Lake
+    from millrace.sources.shop import Sources
+
+    lake, src = Lake.scratch(spark, "layers_test"), Sources(spark, sf0001)
+    first = sorted(layer_counts(orders.build_order_layers(lake, src.shop_orders)).collect())
+    assert sorted(layer_counts(orders.build_order_layers(lake, src.shop_orders)).collect()) == first
+    pay = sorted(layer_counts(payments.build_payment_layers(lake, src.payment_files)).collect())
+    assert sorted(layer_counts(payments.build_payment_layers(lake, src.payment_files)).collect()) == pay
