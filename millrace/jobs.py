@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import dedup, layout, quality
-from millrace.plans import builds, checks, enriched, orders, payments, reports, retail, versioned
+from millrace.plans import arrivals, builds, checks, enriched, orders, payments, reports, retail, versioned
 from millrace.session import DEFAULT_AS_OF
 from millrace.streaming import feeds
 from millrace.sources import files, generate
@@ -321,9 +321,15 @@ def expire_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --- streaming -----------------------------------------------------------------------------
+# Files per micro-batch: a large backlog is taken in bounded batches.
+STREAM_FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     schema = getattr(Sources(spark, source_dir), name).schema
-    return feeds.file_stream(spark, source_dir, schema, glob=f"{name}.parquet")
+    return feeds.file_stream(
+        spark, source_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=STREAM_FILES_PER_BATCH
+    )
 
 
 def product_inventory_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -515,3 +521,10 @@ def session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions, users, page views and durations per traffic source and device."""
     lake, src = _setup(spark, source_dir)
     return lake.replace(enriched.session_metrics(src.user_sessions), "session_metrics")
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late rows per feed and business day."""
+    lake, src = _setup(spark, source_dir)
+    report = arrivals.late_arrivals(src.shop_orders, src.web_events, src.payment_files, src.stock_updates)
+    return lake.replace(report, "late_arrivals")

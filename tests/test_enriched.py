@@ -13,3 +13,8 @@ def test_stock_value_by_category(spark, odd, duck_odd):
 
 def test_session_metrics(spark, odd, duck_odd):
     assert_same_rows(jobs.session_metrics(spark, odd), duck_odd, enriched.SESSION_METRICS_SQL)
+
+
+def test_late_arrivals(spark, odd, duck_odd):
+    from millrace.plans import arrivals
+    assert_same_rows(jobs.late_arrivals(spark, odd), duck_odd, arrivals.LATE_ARRIVALS_SQL)
