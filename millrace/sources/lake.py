@@ -56,9 +56,11 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession, database: str = "shop") -> "Lake":
-        """A lake in a new folder under the session's checkpoint directory."""
-        root = f"{checkpoint_root(spark)}/lake-{uuid.uuid4().hex[:12]}"
-        return cls(spark, root, database)
+        """A lake of its own: a new folder under the session's checkpoint
+        directory and a database ``<database>_<token>``, so jobs running side
+        by side in one session never see each other's tables."""
+        token = uuid.uuid4().hex[:12]
+        return cls(spark, f"{checkpoint_root(spark)}/lake-{token}", f"{database}_{token}")
 
     # names and paths -------------------------------------------------
     def qualified(self, table: str) -> str:
