@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import dedup, layout, quality
-from millrace.plans import arrivals, builds, checks, enriched, orders, payments, reports, retail, versioned
+from millrace.plans import arrivals, builds, checks, enriched, orders, payments, products, reports, retail, versioned
 from millrace.session import DEFAULT_AS_OF
 from millrace.streaming import feeds
 from millrace.sources import files, generate
@@ -528,3 +528,15 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     lake, src = _setup(spark, source_dir)
     report = arrivals.late_arrivals(src.shop_orders, src.web_events, src.payment_files, src.stock_updates)
     return lake.replace(report, "late_arrivals")
+
+
+def product_sales_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per product ranked within its catalog category."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(products.product_sales_ranking(src.shop_orders, src.products), "product_sales_ranking")
+
+
+def session_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web sessions with the events attributed to them."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(products.session_activity(src.user_sessions, src.web_events), "session_activity")

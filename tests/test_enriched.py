@@ -18,3 +18,13 @@ def test_session_metrics(spark, odd, duck_odd):
 def test_late_arrivals(spark, odd, duck_odd):
     from millrace.plans import arrivals
     assert_same_rows(jobs.late_arrivals(spark, odd), duck_odd, arrivals.LATE_ARRIVALS_SQL)
+
+
+def test_product_sales_ranking(spark, odd, duck_odd):
+    from millrace.plans import products
+    assert_same_rows(jobs.product_sales_ranking(spark, odd), duck_odd, products.PRODUCT_SALES_RANKING_SQL)
+
+
+def test_session_activity(spark, odd, duck_odd):
+    from millrace.plans import products
+    assert_same_rows(jobs.session_activity(spark, odd), duck_odd, products.SESSION_ACTIVITY_SQL)
