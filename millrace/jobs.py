@@ -540,3 +540,9 @@ def session_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Web sessions with the events attributed to them."""
     lake, src = _setup(spark, source_dir)
     return lake.replace(products.session_activity(src.user_sessions, src.web_events), "session_activity")
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registration-month cohorts with activity per month since registration."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(products.customer_cohorts(src.shop_orders, src.customers), "customer_cohorts")

@@ -87,3 +87,50 @@ SELECT s.session_id, s.user_id, s.session_start, s.session_end, s.traffic_source
        coalesce(e.event_types, 0) AS event_types, e.first_event, e.last_event
 FROM user_sessions s LEFT JOIN e ON s.session_id = e.session_id
 """
+
+
+def customer_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers grouped by registration month: active customers, orders and
+    revenue for each month since registration (0 = the registration month).
+
+    Orders are aggregated per customer and order month before the join to
+    profiles; orders of unknown customers, and months before registration,
+    are left out.
+    """
+    monthly = orders.where(F.col("customer_id").isNotNull()).groupBy(
+        "customer_id", F.trunc("order_date", "month").alias("order_month")
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum("order_amount").alias("revenue"))
+    registered = customers.where(F.col("registration_date").isNotNull()).select(
+        "customer_id", F.trunc("registration_date", "month").alias("cohort_month")
+    )
+    joined = monthly.join(registered, "customer_id", "inner").withColumn(
+        "months_since",
+        (F.year("order_month") - F.year("cohort_month")) * 12 + F.month("order_month") - F.month("cohort_month"),
+    )
+    return (
+        joined.where(F.col("months_since") >= 0)
+        .groupBy("cohort_month", "months_since")
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH m AS (
+  SELECT customer_id, date_trunc('month', order_date) AS order_month, count(*) AS orders,
+         sum(order_amount) AS revenue
+  FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY ALL
+), j AS (
+  SELECT m.*, CAST(date_trunc('month', c.registration_date) AS DATE) AS cohort_month
+  FROM m JOIN customers c ON m.customer_id = c.customer_id WHERE c.registration_date IS NOT NULL
+), k AS (
+  SELECT *, CAST((year(order_month) - year(cohort_month)) * 12 + month(order_month) - month(cohort_month) AS INTEGER)
+            AS months_since FROM j
+)
+SELECT cohort_month, months_since, count(*) AS active_customers, CAST(sum(orders) AS BIGINT) AS orders,
+       CAST(sum(revenue) AS DECIMAL(30,2)) AS revenue
+FROM k WHERE months_since >= 0 GROUP BY ALL
+"""

@@ -28,3 +28,8 @@ def test_product_sales_ranking(spark, odd, duck_odd):
 def test_session_activity(spark, odd, duck_odd):
     from millrace.plans import products
     assert_same_rows(jobs.session_activity(spark, odd), duck_odd, products.SESSION_ACTIVITY_SQL)
+
+
+def test_customer_cohorts(spark, odd, duck_odd):
+    from millrace.plans import products
+    assert_same_rows(jobs.customer_cohorts(spark, odd), duck_odd, products.CUSTOMER_COHORTS_SQL)
