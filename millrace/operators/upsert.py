@@ -44,7 +44,7 @@ def upsert_latest(
     replaces a newer one and a replayed batch changes nothing.
     """
     latest = with_bucket(latest_per_key(batch, list(keys), list(order)), keys, buckets)
-    touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
+    touched = [r[0] for r in with_bucket(batch.select(*keys), keys, buckets).select(BUCKET).distinct().collect()]
     if not touched:
         return
     stored = lake.table(table).where(F.col(BUCKET).isin(touched))
@@ -63,7 +63,7 @@ def append_first_deliveries(
     nothing new.
     """
     first = first_delivery(batch, key, time_col)
-    low = first.agg(F.min(time_col)).first()[0]
+    low = batch.agg(F.min(time_col)).first()[0]
     if low is None:
         return
     seen = lake.table(table).where(F.col(time_col) >= ts_lit(low) - F.expr(f"INTERVAL {int(horizon.total_seconds())} SECONDS"))

@@ -44,6 +44,21 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def reused_batch(merge):
+    """Wrap a ``foreachBatch`` function that reads its batch several times:
+    the batch is persisted for the call (recomputing a stateful batch per
+    action would redo its work) and released afterwards."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def checkpoint_for(lake: Lake, name: str) -> str:
     return f"{lake.root}/_checkpoints/{name}"
 
@@ -117,7 +132,7 @@ def event_dedup_stream(
     def merge(batch: DataFrame, _batch_id: int) -> None:
         append_first_deliveries(lake, table, batch, "event_id", "received_at", horizon)
 
-    run_available(stream.writeStream.foreachBatch(merge), lake, table)
+    run_available(stream.writeStream.foreachBatch(reused_batch(merge)), lake, table)
     return lake.table(table)
 
 
@@ -186,7 +201,7 @@ def hourly_metrics_stream(
     def merge(batch: DataFrame, _batch_id: int) -> None:
         replace_by_key(lake, table, batch, ["window_start", "event_type", "source_system"], "window_day")
 
-    writer = hourly_event_windows(stream, lateness).writeStream.outputMode("update").foreachBatch(merge)
+    writer = hourly_event_windows(stream, lateness).writeStream.outputMode("update").foreachBatch(reused_batch(merge))
     run_available(writer, lake, table)
     return lake.table(table).drop("window_day")
 
@@ -221,7 +236,7 @@ def stock_snapshot_upsert(
     def merge(batch: DataFrame, _batch_id: int) -> None:
         upsert_latest(lake, table, batch, STOCK_KEYS, ("last_updated", "update_id"), buckets)
 
-    run_available(readings.writeStream.foreachBatch(merge), lake, table)
+    run_available(readings.writeStream.foreachBatch(reused_batch(merge)), lake, table)
     return lake.table(table).drop("_bucket")
 
 
