@@ -52,7 +52,9 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        # The database's own folder lives in the lake too, not in the
+        # session's default warehouse.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{_quote(self.root)}/_catalog'")
 
     @classmethod
     def scratch(cls, spark: SparkSession, database: str = "shop") -> "Lake":
