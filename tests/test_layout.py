@@ -133,3 +133,24 @@ def test_merchant_summary_incremental(spark, sf001, duck001):
     assert_same_rows(
         jobs.merchant_summary_incremental(spark, sf001), duck001, payments.GOLD_DAILY_MERCHANT_SUMMARY_SQL
     )
+
+
+def test_sales_clustered_files_are_sorted_ranges(spark, sf001):
+    import pyarrow.parquet as pq
+
+    lake = Lake.scratch(spark, "clustered_test")
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    retail.store_sales_clustered(lake, orders)
+    files = parquet_files(lake.location("sales_clustered"))
+    assert files
+    spans = []
+    for f in files:
+        t = pq.read_table(f, columns=["region", "product_category", "order_date"]).to_pylist()
+        keys = [(r["region"] is not None, r["region"] or "", r["product_category"] is not None,
+                 r["product_category"] or "", r["order_date"]) for r in t]
+        assert keys == sorted(keys)
+        if keys:
+            spans.append((keys[0], keys[-1]))
+    spans.sort()
+    for (_, end), (start, _) in zip(spans, spans[1:]):
+        assert end <= start
