@@ -40,3 +40,21 @@ def build_script_tables(
     tables["gold_daily_merchant_summary"] = layers["gold"]
     tables["advanced_customer_profile"] = retail.store_advanced_customer_profile(lake, customers, as_of)
     return table_counts({name: lake.table(name) for name in tables})
+
+
+HOURLY_GROUPS_SQL = """
+SELECT DISTINCT date_trunc('hour', event_timestamp), event_type, source_system
+FROM web_events WHERE event_timestamp >= TIMESTAMPTZ '2024-10-25 00:00:00+00'
+"""
+
+SCRIPT_TABLES_BUILD_SQL = f"""
+SELECT 'sales_summary' AS table_name, count(*) AS record_count FROM ({retail.SALES_SUMMARY_SQL})
+UNION ALL SELECT 'customer_analytics', count(*) FROM ({retail.CUSTOMER_ANALYTICS_SQL})
+UNION ALL SELECT 'product_inventory_stream', count(*) FROM stock_updates WHERE last_updated IS NOT NULL
+UNION ALL SELECT 'hourly_metrics', count(*) FROM ({HOURLY_GROUPS_SQL})
+UNION ALL SELECT 'sales_clustered', count(*) FROM shop_orders WHERE order_date >= DATE '2024-01-01'
+UNION ALL SELECT 'bronze_transactions', count(*) FROM payment_files
+UNION ALL SELECT 'silver_transactions', count(*) FROM payment_files
+UNION ALL SELECT 'gold_daily_merchant_summary', count(*) FROM ({payments.GOLD_DAILY_MERCHANT_SUMMARY_SQL})
+UNION ALL SELECT 'advanced_customer_profile', count(*) FROM customers WHERE customer_id IS NOT NULL
+"""

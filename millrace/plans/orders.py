@@ -511,3 +511,9 @@ SELECT geo_region, region, product_category, total_transactions, unique_customer
        round(100.0 * high_value_transactions / total_transactions, 1) AS high_value_pct
 FROM g ORDER BY net_revenue DESC NULLS LAST
 """
+
+ORDER_LAYERS_REFRESH_SQL = f"""
+SELECT 'bronze' AS layer, count(*) AS record_count FROM shop_orders
+UNION ALL SELECT 'silver', count(*) FROM shop_orders WHERE order_amount > 0
+UNION ALL SELECT 'gold', count(*) FROM ({GOLD_REGIONAL_SUMMARY_SQL})
+"""

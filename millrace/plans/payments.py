@@ -235,3 +235,9 @@ def merchant_summary_incremental(lake: Lake, raw: DataFrame, cut: str, as_of=DEF
     earlier = F.col("landing_file") < F.lit(cut)
     build_payment_layers(lake, raw.where(earlier), as_of)
     return refresh_merchant_summary(lake, raw.where(~earlier), as_of)
+
+PAYMENT_LAYERS_REFRESH_SQL = f"""
+SELECT 'bronze' AS layer, count(*) AS record_count FROM payment_files
+UNION ALL SELECT 'silver', count(*) FROM payment_files
+UNION ALL SELECT 'gold', count(*) FROM ({GOLD_DAILY_MERCHANT_SUMMARY_SQL})
+"""

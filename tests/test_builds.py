@@ -69,3 +69,12 @@ def test_layer_refresh_reruns_replace(spark, sf0001):
     assert sorted(layer_counts(orders.build_order_layers(lake, src.shop_orders)).collect()) == first
     pay = sorted(layer_counts(payments.build_payment_layers(lake, src.payment_files)).collect())
     assert sorted(layer_counts(payments.build_payment_layers(lake, src.payment_files)).collect()) == pay
+
+
+def test_build_counts_match_sql(spark, sf0001):
+    from millrace.plans import builds, orders, payments
+    from tests.conftest import assert_same_rows, duck_for
+    duck = duck_for(sf0001)
+    assert_same_rows(jobs.order_layers_refresh(spark, sf0001), duck, orders.ORDER_LAYERS_REFRESH_SQL)
+    assert_same_rows(jobs.payment_layers_refresh(spark, sf0001), duck, payments.PAYMENT_LAYERS_REFRESH_SQL)
+    assert_same_rows(jobs.script_tables_build(spark, sf0001), duck, builds.SCRIPT_TABLES_BUILD_SQL)
