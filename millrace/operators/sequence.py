@@ -19,6 +19,7 @@ small offsets to them.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,8 +35,12 @@ def _null_safe_parts(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[
         dtype = df.schema[name].dataType
         if isinstance(dtype, T.StringType):
             default = F.lit("")
-        elif isinstance(dtype, (T.DateType, T.TimestampType)):
-            default = F.lit(0).cast("timestamp").cast(dtype)
+        elif isinstance(dtype, T.DateType):
+            default = F.lit(dt.date(1970, 1, 1))
+        elif isinstance(dtype, T.TimestampType):
+            default = F.timestamp_seconds(F.lit(0))
+        elif isinstance(dtype, T.BooleanType):
+            default = F.lit(False)
         else:
             default = F.lit(0).cast(dtype)
         df = df.withColumns(

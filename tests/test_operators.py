@@ -131,3 +131,22 @@ def test_reconcile_flags_one_sided_groups(spark):
     )
     got = {(r.r, r.c): r.mismatch for r in reconcile_totals(summary, source, ["r", "c"], "t", "t").collect()}
     assert got == {("a", "x"): True, ("b", None): True, ("c", None): False}
+
+
+def test_running_scan_with_date_and_boolean_keys(spark):
+    # Made-up rows: NULL dates, NULL flags and a hot (date, flag) key.
+    rows = [(i, None if i % 5 == 0 else dt.date(2024, 1, 1 + i % 3), None if i % 7 == 0 else i % 2 == 0, i)
+            for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, d date, flag boolean, v int")
+    got = {(r.id, r.seq, r.running_total) for r in running_scan(
+        df, ["d", "flag"], ["id"], [F.shiftright(F.col("id"), 3)], "v", total_type="bigint").collect()}
+    want = set()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[1], r[2]), []).append(r)
+    for items in groups.values():
+        total = 0
+        for n, r in enumerate(sorted(items), 1):
+            total += r[3]
+            want.add((r[0], n, total))
+    assert got == want
