@@ -85,3 +85,41 @@ def test_update_delete_null_conditions(spark):
 
 def test_expire_history_job(spark, sf001, duck001):
     assert_same_rows(jobs.expire_history(spark, sf001), duck001, versioned.EXPIRE_HISTORY_SQL)
+
+
+def test_random_operations_match_a_python_model(spark):
+    """Seeded random inserts, updates, deletes and a restore; every version must
+    read back as the model recorded it."""
+    import random
+
+    from pyspark.sql import types as T
+
+    rng = random.Random(11)
+    lake = Lake.scratch(spark, "history_model")
+    t = TrackedTable(lake, "model", ["k"], buckets=3)
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    t.create(schema, "2024-01-01T00:00:00+00:00")
+    state, versions, next_key = {}, {0: {}}, 0
+    for step in range(1, 9):
+        clock = f"2024-01-01T00:{step:02d}:00+00:00"
+        kind = "insert" if step < 3 else rng.choice(["insert", "update", "delete"])
+        if kind == "insert":
+            rows = [(next_key + i, rng.choice([None, rng.randint(0, 9)])) for i in range(rng.randint(1, 6))]
+            next_key += len(rows)
+            t.insert(spark.createDataFrame(rows, schema), clock)
+            state.update({k: v for k, v in rows})
+        elif kind == "update":
+            cut = rng.randint(0, 9)
+            t.update(F.col("v") > cut, {"v": F.col("v") + 100}, clock)
+            state = {k: (v + 100 if v is not None and v > cut else v) for k, v in state.items()}
+        else:
+            cut = rng.randint(0, 9)
+            t.delete(F.col("v") < cut, clock)
+            state = {k: v for k, v in state.items() if not (v is not None and v < cut)}
+        versions[step] = dict(state)
+    for version, expected in versions.items():
+        got = {r.k: r.v for r in t.version_as_of(version).collect()}
+        assert got == expected, version
+    t.restore(3, "2024-01-01T00:30:00+00:00")
+    assert {r.k: r.v for r in t.current().collect()} == versions[3]
+    assert {r.k: r.v for r in t.version_as_of(8).collect()} == versions[8]
