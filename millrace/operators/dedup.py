@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _orderable(dtype: T.DataType) -> bool:
+    return not isinstance(dtype, (T.MapType, T.ArrayType, T.StructType, T.BinaryType))
 
 
 def first_delivery(df: DataFrame, key: str, time_col: str) -> DataFrame:
@@ -11,13 +16,14 @@ def first_delivery(df: DataFrame, key: str, time_col: str) -> DataFrame:
 
     Done as a ``min_by`` aggregate, which combines partially before the
     shuffle, so a key delivered millions of times costs one row per task
-    rather than a whole group in one task.  Rows tied on the time are taken
-    to be copies; any one of them is kept.
+    rather than a whole group in one task.  Rows tied on the time are
+    ordered by their other columns in turn (NULL first), so the pick is
+    the same on every run.
     """
     others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(
-        F.min_by(F.struct(*others), F.col(time_col)).alias("_row")
-    )
+    tie_break = [c for c in others if c != time_col and _orderable(df.schema[c].dataType)]
+    order = F.struct(F.col(time_col), *[F.col(c) for c in tie_break])
+    picked = df.groupBy(key).agg(F.min_by(F.struct(*others), order).alias("_row"))
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 

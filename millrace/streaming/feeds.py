@@ -255,7 +255,12 @@ FROM stock_updates WHERE last_updated IS NOT NULL
 
 FIRST_DELIVERY_EVENTS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM web_events)
+  SELECT *, row_number() OVER (
+    PARTITION BY event_id
+    ORDER BY received_at, event_type NULLS FIRST, source_system NULLS FIRST, user_id NULLS FIRST,
+             session_id NULLS FIRST, device_type NULLS FIRST, event_timestamp NULLS FIRST,
+             duration_ms NULLS FIRST, error_code NULLS FIRST, success_flag NULLS FIRST) AS rn
+  FROM web_events)
 WHERE rn = 1
 """
 

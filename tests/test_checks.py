@@ -41,8 +41,9 @@ def test_deduplicate_events(spark, sf001, duck001):
     assert_same_rows(jobs.deduplicate_events(spark, sf001), duck001, FIRST_DELIVERY_EVENTS_SQL)
 
 
-def test_deduplicate_events_odd_rows(spark, odd):
-    """Where copies of an id share the earliest time but differ, any one of them may stay."""
+def test_deduplicate_events_odd_rows(spark, odd, duck_odd):
+    """Where copies of an id share the earliest time but differ, the tie breaks on
+    the other columns, so the pick is fixed."""
     from pyspark.sql import functions as F
     out = jobs.deduplicate_events(spark, odd)
     src = spark.read.parquet(f"{odd}/web_events.parquet")
@@ -50,6 +51,8 @@ def test_deduplicate_events_odd_rows(spark, odd):
     earliest = src.groupBy("event_id").agg(F.min("received_at").alias("received_at"))
     assert out.join(earliest, ["event_id", "received_at"], "left_anti").count() == 0
     assert out.subtract(src).count() == 0
+    from millrace.streaming.feeds import FIRST_DELIVERY_EVENTS_SQL
+    assert_same_rows(out, duck_odd, FIRST_DELIVERY_EVENTS_SQL)
 
 
 def test_preview_rows(spark, odd, duck_odd):
