@@ -120,10 +120,11 @@ def store_customer_analytics_partitioned(lake: Lake, customers: DataFrame, order
     """Write the table partitioned by segment and region.
 
     Partition folders cannot tell empty text from NULL, so the rows are
-    returned as computed (from the checkpointed per-customer rows) rather
-    than read back from the folders.
+    returned as computed rather than read back from the folders; they are
+    checkpointed once so the write and the caller share one evaluation of
+    the ranking.
     """
-    df = customer_analytics_partitioned(customers, orders)
+    df = customer_analytics_partitioned(customers, orders).checkpoint()
     lake.replace(df, "customer_analytics_partitioned", partition_by=("customer_segment", "region"))
     return df
 
