@@ -95,30 +95,50 @@ def gold_daily_merchant_summary(silver: DataFrame, as_of=DEFAULT_AS_OF, days: in
     size mix over valid payments of the last ``days`` days.
 
     Currencies are added without conversion.  The exact median keeps a map
-    of distinct amounts per group, which partial aggregation merges.
+    of distinct amounts per group, which partial aggregation merges.  The
+    distinct customer count is its own two-level aggregate joined on the
+    group key: in one aggregate with the median, Spark's distinct rewrite
+    would hold a median buffer for every (merchant, day, customer).
     """
     since = to_date(as_of) - dt.timedelta(days=days)
     size = F.col("transaction_size")
     amount = F.col("amount")
-    return (
-        silver.where(F.col("is_valid_transaction") & (F.col("transaction_date") >= date_lit(since)))
-        .groupBy("merchant_id", F.col("transaction_date").alias("summary_date"))
-        .agg(
-            F.count(F.lit(1)).alias("total_transactions"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.sum(amount).alias("total_revenue"),
-            mean(amount).alias("avg_transaction_amount"),
-            F.median(amount.cast("double")).alias("median_amount"),
-            F.stddev_samp(amount.cast("double")).alias("amount_stddev"),
-            F.count_if(size == "Micro").alias("micro_transactions"),
-            F.count_if(size == "Small").alias("small_transactions"),
-            F.count_if(size == "Medium").alias("medium_transactions"),
-            F.count_if(size == "Large").alias("large_transactions"),
-            F.count(F.lit(1)).alias("valid_transactions"),
-        )
-        .withColumn(
-            "invalid_transactions", F.col("total_transactions") - F.col("valid_transactions")
-        )
+    kept = silver.where(F.col("is_valid_transaction") & (F.col("transaction_date") >= date_lit(since))).withColumn(
+        "summary_date", F.col("transaction_date")
+    )
+    keys = ["merchant_id", "summary_date"]
+    main = kept.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.sum(amount).alias("total_revenue"),
+        mean(amount).alias("avg_transaction_amount"),
+        F.median(amount.cast("double")).alias("median_amount"),
+        F.stddev_samp(amount.cast("double")).alias("amount_stddev"),
+        F.count_if(size == "Micro").alias("micro_transactions"),
+        F.count_if(size == "Small").alias("small_transactions"),
+        F.count_if(size == "Medium").alias("medium_transactions"),
+        F.count_if(size == "Large").alias("large_transactions"),
+    )
+    customers = (
+        kept.where(F.col("customer_id").isNotNull())
+        .select(*keys, "customer_id")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("unique_customers"))
+    )
+    return main.join(customers, keys, "left").select(
+        *keys,
+        "total_transactions",
+        F.coalesce(F.col("unique_customers"), F.lit(0)).alias("unique_customers"),
+        "total_revenue",
+        "avg_transaction_amount",
+        "median_amount",
+        "amount_stddev",
+        "micro_transactions",
+        "small_transactions",
+        "medium_transactions",
+        "large_transactions",
+        F.col("total_transactions").alias("valid_transactions"),
+        F.lit(0).cast("bigint").alias("invalid_transactions"),
     )
 
 
