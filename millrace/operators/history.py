@@ -259,8 +259,12 @@ class TrackedTable:
         return df.withColumns({c: make().cast(types[c]) for c, make in self.generated.items()})
 
     def _check_unique(self, written: DataFrame) -> None:
-        """One pass over the current keys and the new ones: any key seen twice fails."""
-        keys = self.current().select(*self.key).unionByName(written.select(*self.key))
+        """Any key seen twice among the new keys and the current keys of the same
+        buckets fails; buckets the new rows do not reach are not read."""
+        new_keys = with_bucket(written.select(*self.key), self.key, self.buckets)
+        buckets = [r[0] for r in new_keys.select(BUCKET).distinct().collect()]
+        stored = self.lake.table(self.name).where(F.col(BUCKET).isin(buckets)).select(*self.key)
+        keys = stored.unionByName(new_keys.select(*self.key))
         if keys.groupBy(*self.key).count().where(F.col("count") > 1).limit(1).count():
             raise DuplicateKeyError(f"{self.name}: key {self.key} would not be unique")
 
