@@ -52,6 +52,10 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        if not spark.sparkContext.getCheckpointDir():
+            # Jobs cut lineage with checkpoint(); a session without a
+            # checkpoint folder gets one inside the lake's (shared) root.
+            spark.sparkContext.setCheckpointDir(f"{self.root}/_spark_checkpoints")
         # The database's own folder lives in the lake too, not in the
         # session's default warehouse.
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{_quote(self.root)}/_catalog'")
