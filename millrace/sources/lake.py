@@ -99,7 +99,7 @@ class Lake:
         return found[0] if found else None
 
     def partition_columns(self, table: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(table, self.database) if c.isPartition]
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
 
     # writes ----------------------------------------------------------
     def replace(
