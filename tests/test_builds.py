@@ -78,3 +78,10 @@ def test_build_counts_match_sql(spark, sf0001):
     assert_same_rows(jobs.order_layers_refresh(spark, sf0001), duck, orders.ORDER_LAYERS_REFRESH_SQL)
     assert_same_rows(jobs.payment_layers_refresh(spark, sf0001), duck, payments.PAYMENT_LAYERS_REFRESH_SQL)
     assert_same_rows(jobs.script_tables_build(spark, sf0001), duck, builds.SCRIPT_TABLES_BUILD_SQL)
+
+
+def test_command_line_lists_every_job():
+    from millrace.__main__ import job_names
+    names = job_names()
+    assert "sales_summary" in names and "customer_cohorts" in names
+    assert all(callable(getattr(jobs, n)) for n in names)
