@@ -546,3 +546,10 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registration-month cohorts with activity per month since registration."""
     lake, src = _setup(spark, source_dir)
     return lake.replace(products.customer_cohorts(src.shop_orders, src.customers), "customer_cohorts")
+
+
+def merchant_risk_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchant-days with high invalid or refund shares, from the stored silver payments."""
+    lake, src = _setup(spark, source_dir)
+    silver = payments.build_payment_layers(lake, src.payment_files, through="silver")["silver"]
+    return lake.replace(payments.merchant_risk_flags(silver), "merchant_risk_flags")

@@ -261,3 +261,51 @@ SELECT 'bronze' AS layer, count(*) AS record_count FROM payment_files
 UNION ALL SELECT 'silver', count(*) FROM payment_files
 UNION ALL SELECT 'gold', count(*) FROM ({GOLD_DAILY_MERCHANT_SUMMARY_SQL})
 """
+
+
+# Share of a merchant's daily payments above which the day is flagged.
+RISK_INVALID_SHARE = 0.2
+RISK_REFUND_SHARE = 0.1
+
+
+def merchant_risk_flags(silver: DataFrame, invalid_share: float = RISK_INVALID_SHARE, refund_share: float = RISK_REFUND_SHARE) -> DataFrame:
+    """Per merchant and day over all silver payments (valid or not): payments,
+    invalid and refund (negative amount) counts and shares, and a flag when
+    either share exceeds its threshold.  Payments without a merchant are
+    left out."""
+    amount = F.col("amount")
+    per_day = (
+        silver.where(F.col("merchant_id").isNotNull())
+        .groupBy("merchant_id", F.col("transaction_date").alias("summary_date"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count_if(~F.col("is_valid_transaction")).alias("invalid_payments"),
+            F.count_if(amount < 0).alias("refunds"),
+        )
+    )
+    inv = F.col("invalid_payments") / F.col("payments")
+    ref = F.col("refunds") / F.col("payments")
+    return per_day.select(
+        "merchant_id",
+        "summary_date",
+        "payments",
+        "invalid_payments",
+        "refunds",
+        inv.alias("invalid_share"),
+        ref.alias("refund_share"),
+        ((inv > F.lit(invalid_share)) | (ref > F.lit(refund_share))).alias("flagged"),
+    )
+
+
+MERCHANT_RISK_FLAGS_SQL = f"""
+WITH s AS ({SILVER_TRANSACTIONS_SQL})
+SELECT merchant_id, transaction_date AS summary_date, count(*) AS payments,
+       count(*) FILTER (WHERE NOT is_valid_transaction) AS invalid_payments,
+       count(*) FILTER (WHERE amount < 0) AS refunds,
+       count(*) FILTER (WHERE NOT is_valid_transaction) / count(*) AS invalid_share,
+       count(*) FILTER (WHERE amount < 0) / count(*) AS refund_share,
+       count(*) FILTER (WHERE NOT is_valid_transaction) / count(*) > 0.2
+         OR count(*) FILTER (WHERE amount < 0) / count(*) > 0.1 AS flagged
+FROM s WHERE merchant_id IS NOT NULL
+GROUP BY ALL
+"""

@@ -35,3 +35,7 @@ def test_deduplicate_transactions(spark, odd, duck_odd):
 
 def test_check_payment_constraints(spark, sf001, duck001):
     assert_same_rows(jobs.check_payment_constraints(spark, sf001), duck001, checks.CHECK_PAYMENT_CONSTRAINTS_SQL)
+
+
+def test_merchant_risk_flags(spark, odd, duck_odd):
+    assert_same_rows(jobs.merchant_risk_flags(spark, odd), duck_odd, payments.MERCHANT_RISK_FLAGS_SQL)
