@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.llm import binary_records, line_dedup, packing
+from millrace.llm import binary_records, decontamination, language_id, line_dedup, near_dedup, ngram_quality, packing, page_text, rule_ensemble
 from millrace.sources.shop import read_source
 
 
@@ -26,6 +26,36 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return line_dedup.line_digests(read_source(spark, source_dir, "documents"))
 
 
+def statistics_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score all documents with rules over text statistics, learnt from the labelled ones."""
+    return rule_ensemble.quality_scores(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "labels"))
+
+
+def ngram_quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge all documents by fixed limits on repetition and a calibrated n-gram classifier."""
+    return ngram_quality.quality_verdicts(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "labels"))
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identify the language of all documents."""
+    return language_id.document_languages(read_source(spark, source_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find benchmark items in all documents, edited copies included."""
+    return decontamination.benchmark_matches(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the main text of all web pages."""
+    return page_text.extract_text(read_source(spark, source_dir, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents whose sets of three-word shingles are similar to 85 percent or more."""
+    return near_dedup.near_duplicates(read_source(spark, source_dir, "documents"), words=3, percent=85)
+
+
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
     return packing.pack_documents(read_source(spark, source_dir, "documents"), tokenizer_path("word_bpe_49k.json"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.storage import new_folder, stored
+from millrace.llm.words import flattened
 
 FANOUT = 4
 BATCHES = 4
@@ -80,12 +81,11 @@ def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            split = pc.split_pattern(batch["text"].cast(pa.large_string()), "\n")
-            keys = line_keys(pc.list_flatten(split))
+            keys, rows = flattened(pc.split_pattern(batch["text"].cast(pa.large_string()), "\n"))
+            keys = line_keys(keys)
             long = pc.greater_equal(pc.utf8_length(keys), min_chars)
-            rows = pc.take(batch["doc_id"], pc.filter(pc.list_parent_indices(split), long))
-            row_of = pc.filter(pc.list_parent_indices(split), long)
-            found = pa.table([row_of, rows, pa.array(_hashes(pc.filter(keys, long)), pa.int64())], ["row", "doc_id", "line"])
+            rows = pc.filter(pa.array(rows), long)
+            found = pa.table([rows, pc.take(batch["doc_id"], rows), pa.array(_hashes(pc.filter(keys, long)), pa.int64())], ["row", "doc_id", "line"])
             found = found.group_by(["row", "doc_id", "line"]).aggregate([]).select(["doc_id", "line"]).combine_chunks()
             yield from found.to_batches()
 
