@@ -17,7 +17,7 @@ SPACED_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 BORDER = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
 SLICE_CHARS = 1 << 20
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 
 class TokenIds:
