@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m millrace", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name in millrace.jobs")
     parser.add_argument("source_dir", nargs="?", help="folder holding the source tables")
-    parser.add_argument("--master", default="local[*]", help="Spark master (default local[*])")
+    parser.add_argument("--master", help="Spark master, if neither spark-submit nor the configuration names one")
     parser.add_argument("--show", type=int, default=20, help="rows to print; 0 prints only the count")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)

@@ -107,7 +107,10 @@ def parse_amount(text: Column, precision: int = 10, scale: int = 2) -> Column:
 
 def json_text(doc: Column, path: str) -> Column:
     """Text at JSON ``path`` of ``doc``; NULL for NULL, invalid JSON or a missing path."""
-    return F.get_json_object(doc, path)
+    # As the only element of an array, a document with anything behind it is invalid.
+    wrapped = F.concat(F.lit("["), doc, F.lit("]"))
+    alone = F.get_json_object(wrapped, "$[1]").isNull()
+    return F.when(alone, F.get_json_object(wrapped, path.replace("$", "$[0]", 1)))
 
 
 def full_name(first: Column, last: Column) -> Column:

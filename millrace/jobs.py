@@ -326,7 +326,11 @@ STREAM_FILES_PER_BATCH = 1000
 
 
 def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    schema = getattr(Sources(spark, source_dir), name).schema
+    """A source table as a stream, be it a folder of part files or a single file."""
+    sources = Sources(spark, source_dir)
+    schema, path = getattr(sources, name).schema, sources.path(name)
+    if files.is_folder(spark, path):
+        return feeds.file_stream(spark, path, schema, max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return feeds.file_stream(
         spark, source_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=STREAM_FILES_PER_BATCH
     )

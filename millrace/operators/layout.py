@@ -70,8 +70,7 @@ def sized_write(
     if bytes_per_row is None:
         bytes_per_row = input_bytes(df) / rows if rows else 0
     files = file_count_for(int(rows * bytes_per_row), target_bytes)
-    per_file = max(1, math.ceil(rows / files))
-    return lake.replace(df.repartition(files), table, options={"maxRecordsPerFile": str(per_file)})
+    return lake.replace(df.repartition(files), table)
 
 
 def compact_table(lake: Lake, table: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:

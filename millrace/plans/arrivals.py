@@ -35,7 +35,7 @@ def late_arrivals(orders: DataFrame, events: DataFrame, payments: DataFrame, rea
     ``received_at``.  A row is late when its delay exceeds the feed's limit
     in ``LATE_AFTER_SECONDS``.
     """
-    landing_day = F.to_timestamp(F.regexp_extract(F.col("landing_file"), r"/(\d{8})/", 1), "yyyyMMdd")
+    landing_day = F.try_to_timestamp(F.regexp_extract(F.col("landing_file"), r"/(\d{8})/", 1), F.lit("yyyyMMdd"))
     feeds = [
         _feed(orders, "shop_orders", F.col("order_date").cast("timestamp"), F.col("created_at")),
         _feed(events, "web_events", F.col("event_timestamp"), F.col("received_at")),

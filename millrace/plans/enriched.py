@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import mean
 from millrace.operators.dedup import latest_per_key
-from millrace.operators.joins import join_dimension
 from millrace.plans.payments import GOLD_DAILY_MERCHANT_SUMMARY_SQL
 
 
@@ -18,7 +17,7 @@ def merchant_daily_enriched(gold: DataFrame, merchants: DataFrame) -> DataFrame:
     descriptions.
     """
     names = merchants.select("merchant_id", "merchant_name", "merchant_category", "city")
-    return join_dimension(gold, names, ["merchant_id"], "left").select(
+    return gold.join(names, ["merchant_id"], "left").select(
         "merchant_id",
         "merchant_name",
         "merchant_category",
@@ -48,7 +47,7 @@ def stock_value_by_category(readings: DataFrame, products: DataFrame) -> DataFra
     """
     stock = current_stock(readings)
     catalog = products.select("product_id", "category", "unit_price").withColumnRenamed("unit_price", "catalog_price")
-    joined = join_dimension(stock, catalog, ["product_id"], "left")
+    joined = stock.join(catalog, ["product_id"], "left")
     value = F.col("available_quantity") * F.col("catalog_price")
     return joined.groupBy("category", "warehouse_id").agg(
         F.count(F.lit(1)).alias("products"),

@@ -349,7 +349,7 @@ GEO_REGIONS = {"NORTH AMERICA": "Americas", "EUROPE": "EMEA", "ASIA PACIFIC": "A
 
 def _trim_spaces(col):
     """Remove leading and trailing spaces (tabs and other white space stay)."""
-    return F.regexp_replace(col, "^ +| +$", "")
+    return F.trim(col)
 
 
 def silver_orders(bronze: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

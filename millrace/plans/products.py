@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import join_dimension
 from millrace.operators.sequence import rank_desc
 
 
@@ -23,7 +22,7 @@ def product_sales_ranking(orders: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("order_amount").alias("revenue"),
     )
     catalog = products.select("product_id", "product_name", F.col("category").alias("catalog_category"))
-    named = join_dimension(per_product, catalog, ["product_id"], "left")
+    named = per_product.join(catalog, ["product_id"], "left")
     ranked = rank_desc(named, ["catalog_category"], "revenue", "category_rank")
     return ranked.select(
         "product_id", "product_name", "catalog_category", "orders", "customers", "revenue", "category_rank"

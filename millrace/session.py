@@ -37,22 +37,24 @@ def to_date(value) -> dt.date:
     raise TypeError(f"not a date: {value!r}")
 
 
-def build_session(master: str = "local[*]", app: str = "millrace", **conf) -> SparkSession:
+def build_session(master: str | None = None, app: str = "millrace", **conf) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     The jobs assume the session time zone is UTC, adaptive execution is on
     (coalescing, skew-join splitting, runtime broadcast decisions) and the
-    Spark UI is off.  Extra ``conf`` entries are applied as given.
+    Spark UI is off.  Without ``master``, the one that the environment names is
+    used, or all cores of this machine.  Extra ``conf`` entries are applied as given.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        SparkSession.builder.appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if master:
+        builder = builder.master(master)
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

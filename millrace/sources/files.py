@@ -52,6 +52,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return reader.csv(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whichever store Spark finds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(target).isDirectory()
+
+
 def ingest_json(spark: SparkSession, folder: str, schema: T.StructType, file_column: str = "landing_file") -> DataFrame:
     """Read JSON-lines files under ``folder`` with ``schema`` (no inference).
 
@@ -61,7 +68,8 @@ def ingest_json(spark: SparkSession, folder: str, schema: T.StructType, file_col
     root = folder.rstrip("/")
     # The folder without its scheme, as it appears inside the file URIs.
     tail = (root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root).lstrip("/") + "/"
-    path = F.col("_metadata.file_path")
+    # The path is a URI; a plus sign in it is a plus sign.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     start = F.locate(tail, path)
     relative = F.substring(path, start + F.lit(len(tail)), F.length(path))
     data = (

@@ -177,7 +177,7 @@ def gen_customer_raw_data(customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
 def gen_transactions(spark, n: int, seed: int = 42, as_of=DEFAULT_AS_OF):
     """Thirty days of payments with amounts as text."""
     return _ids(spark, n).select(
-        F.concat(F.lit("txn_"), F.lpad(F.col("id").cast("string"), 6, "0")).alias("transaction_id"),
+        F.concat(F.lit("txn_"), F.format_string("%06d", "id")).alias("transaction_id"),
         between(seed, "customer_id", 1, 50).alias("customer_id"),
         between(seed, "merchant_id", 1, 100).alias("merchant_id"),
         F.format_string("%.2f", money(seed, "amount", 1, 2000)).alias("amount"),

@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
 
+from millrace.functions import columns
 from millrace.functions.columns import parse_amount, utc_text
 
 # Made-up amount texts covering the awkward cases.
@@ -55,3 +56,8 @@ def test_utc_text_and_record_key(spark):
     assert got == want
     key = df.select(F.sha2(F.concat(F.lit("101"), F.lit("3"), utc_text(F.col("t"))), 256)).first()[0]
     assert key == hashlib.sha256(("1013" + want[0]).encode()).hexdigest()
+
+
+def test_json_text_rejects_text_behind_the_document(spark):
+    rows = spark.createDataFrame([('{"a":"x"} trailing',), ('{"a":"x"}, {"a":"y"}',), ('{"a":"x"}',), (None,)], "doc string")
+    assert [r[0] for r in rows.select(columns.json_text(F.col("doc"), "$.a")).collect()] == [None, None, "x", None]

@@ -58,7 +58,7 @@ def test_hourly_metrics_exact_parts(spark, sf001, duck001):
     }
     for hour, et, ss, durations, sessions in checked:
         r = got[(hour.astimezone(dt.timezone.utc).replace(tzinfo=None), et, ss)]
-        assert abs(r.approx_unique_sessions - sessions) <= 0.05 * sessions + 1
+        assert abs(r.approx_unique_sessions - sessions) <= 0.05 * sessions
         if not durations:
             assert r.median_duration is None
             continue

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from millrace import jobs
 from millrace.streaming import feeds
 from millrace.sources.lake import Lake
 from millrace.streaming.feeds import CURRENT_STOCK_SQL as STOCK_SQL
@@ -83,3 +84,10 @@ def test_stream_tables_of_two_lakes_stay_apart(spark, odd):
     second = feeds.product_inventory_stream(Lake.scratch(spark, "shared_db"), feeds.file_stream(spark, folder, schema))
     assert second.count() == n
     assert first.count() == n
+
+
+def test_folder_of_part_files_streams_like_one_file(spark, sf0001, tmp_path):
+    readings = spark.read.parquet(f"{sf0001}/stock_updates.parquet")
+    readings.repartition(3).write.parquet(str(tmp_path / "stock_updates.parquet"))
+    from_folder = jobs.product_inventory_stream(spark, str(tmp_path))
+    assert from_folder.count() == jobs.product_inventory_stream(spark, sf0001).count() > 0
