@@ -13,7 +13,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import dedup, layout, quality
-from millrace.plans import arrivals, builds, checks, enriched, orders, payments, products, reports, retail, versioned
+from millrace.plans import (
+    arrivals,
+    builds,
+    checks,
+    customers,
+    enriched,
+    orders,
+    payments,
+    products,
+    reports,
+    retail,
+    timelines,
+    totals,
+    versioned,
+)
 from millrace.session import DEFAULT_AS_OF
 from millrace.streaming import feeds
 from millrace.sources import files, generate
@@ -468,10 +482,9 @@ FROM ({retail.ADVANCED_CUSTOMER_PROFILE_SQL})
 def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer profiles exported as CSV with a header, read back with their schema."""
     lake, src = _setup(spark, source_dir)
-    customers = src.customers
     path = f"{lake.root}/exports/customers_csv"
-    files.export_csv(customers, path)
-    return files.read_csv(spark, path, customers.schema)
+    files.export_csv(src.customers, path)
+    return files.read_csv(spark, path, src.customers.schema)
 
 
 # --- whole builds and generation --------------------------------------------------------------
@@ -557,3 +570,48 @@ def merchant_risk_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     lake, src = _setup(spark, source_dir)
     silver = payments.build_payment_layers(lake, src.payment_files, through="silver")["silver"]
     return lake.replace(payments.merchant_risk_flags(silver), "merchant_risk_flags")
+
+
+# --- customers and timelines -------------------------------------------------------------------
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile per customer across orders, payments, sessions and events."""
+    lake, src = _setup(spark, source_dir)
+    profiles = customers.customer_360(src.customers, src.shop_orders, src.payment_files, src.user_sessions, src.web_events)
+    return lake.replace(profiles, "customer_360")
+
+
+def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers that share contacts, with one master id per group."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(customers.duplicate_customers(src.customers), "customer_masters")
+
+
+def mailing_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The view of customers who may be mailed, over the stored customer table."""
+    lake, src = _setup(spark, source_dir)
+    lake.replace(src.customers, "customers")
+    return customers.create_mailing_list(lake)
+
+
+def conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web sessions from page view to cart to purchase, per traffic source."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(timelines.conversion_funnel(src.user_sessions, src.web_events), "conversion_funnel")
+
+
+def impossible_travel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments too far from the customer's previous one for the time between."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(timelines.impossible_travel(src.payment_files), "impossible_travel")
+
+
+def stock_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each product stayed at which stock level in each warehouse."""
+    lake, src = _setup(spark, source_dir)
+    return lake.replace(timelines.stock_status_history(src.stock_updates), "stock_status_history")
+
+
+def order_totals_from_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order totals per region and category, kept current from the versioned table's changes."""
+    lake, src = _setup(spark, source_dir)
+    return totals.refresh_order_totals(versioned.build_orders_advanced(lake, src.shop_orders))

@@ -112,7 +112,11 @@ class TrackedTable:
 
     # --- reading ----------------------------------------------------------
     def current(self) -> DataFrame:
-        return self.lake.table(self.name).drop(BUCKET)
+        """The rows of the latest version."""
+        if self._unfinished() is not None:
+            # A stopped commit may have changed the stored rows already.
+            return self._rebuilt(self.latest_version())
+        return self._stored()
 
     def history(self) -> DataFrame:
         """One row per readable version, newest first."""
@@ -134,7 +138,7 @@ class TrackedTable:
             df = df.where(F.col(VERSION) >= start)
         if end is not None:
             df = df.where(F.col(VERSION) <= end)
-        columns = self.current().columns + [VERSION, CHANGE]
+        columns = self._stored().columns + [VERSION, CHANGE]
         return df.join(F.broadcast(committed), VERSION, "left_semi").select(*columns)
 
     def version_as_of(self, version: int) -> DataFrame:
@@ -144,7 +148,14 @@ class TrackedTable:
             raise VersionNotFound(f"{self.name} has no readable version {version}")
         if version == max(known):
             return self.current()
-        columns = self.current().columns
+        return self._rebuilt(version)
+
+    def _stored(self) -> DataFrame:
+        return self.lake.table(self.name).drop(BUCKET)
+
+    def _rebuilt(self, version: int) -> DataFrame:
+        """The rows of ``version``, from the change rows up to it."""
+        columns = self._stored().columns
         rows = self.changes(end=version).where(F.col(CHANGE) != "update_preimage")
         others = [c for c in columns if c not in self.key] + [CHANGE]
         latest = rows.groupBy(*self.key).agg(
@@ -185,7 +196,8 @@ class TrackedTable:
         Raises :class:`DuplicateKeyError`, leaving no new version, if a key
         would occur twice.
         """
-        schema = self.current().schema
+        self._undo_unfinished()
+        schema = self._stored().schema
         filled = rows
         for col, make in self.defaults.items():
             if col not in rows.columns:
@@ -204,7 +216,8 @@ class TrackedTable:
 
     def update(self, condition: Column, assignments: Mapping[str, Column], clock, parameters=None) -> int:
         """``UPDATE``: set ``assignments`` where ``condition`` holds (NULL does not)."""
-        before_rows = self.current().where(F.coalesce(condition, F.lit(False)))
+        self._undo_unfinished()
+        before_rows = self._stored().where(F.coalesce(condition, F.lit(False)))
         after_rows = self._generate(update_where(before_rows, F.lit(True), assignments))
         change_rows = before_rows.withColumn(CHANGE, F.lit("update_preimage")).unionByName(
             after_rows.withColumn(CHANGE, F.lit("update_postimage"))
@@ -213,13 +226,15 @@ class TrackedTable:
 
     def delete(self, condition: Column, clock, parameters=None) -> int:
         """``DELETE``: remove rows where ``condition`` holds (NULL does not)."""
-        gone = self.current().where(F.coalesce(condition, F.lit(False))).withColumn(CHANGE, F.lit("delete"))
+        self._undo_unfinished()
+        gone = self._stored().where(F.coalesce(condition, F.lit(False))).withColumn(CHANGE, F.lit("delete"))
         return self._commit("DELETE", clock, parameters or {}, gone)
 
     def restore(self, version: int, clock) -> int:
         """Make the rows of ``version`` current again, as a new version."""
+        self._undo_unfinished()
         target = self.version_as_of(version)
-        change_rows = diff_rows(self.current(), target, self.key)
+        change_rows = diff_rows(self._stored(), target, self.key)
         return self._commit("RESTORE", clock, {"version": version}, change_rows)
 
     def expire(self, keep_from: int) -> None:
@@ -258,6 +273,32 @@ class TrackedTable:
         types = {f.name: f.dataType for f in df.schema.fields}
         return df.withColumns({c: make().cast(types[c]) for c, make in self.generated.items()})
 
+    def _unfinished(self) -> int | None:
+        """The version whose change rows a stopped commit left behind, if any."""
+        partitions = self.lake.spark.sql(f"SHOW PARTITIONS {self.lake.qualified(self.changes_table)}").collect()
+        newest = max((int(row[0].partition("=")[2]) for row in partitions), default=-1)
+        return newest if newest > self.latest_version() else None
+
+    def _undo_unfinished(self) -> None:
+        """Give the key buckets that a stopped commit touched the rows of the latest version again."""
+        version = self._unfinished()
+        if version is None:
+            return
+        left = self.lake.table(self.changes_table).where(F.col(VERSION) == version)
+        touched = with_bucket(left.select(*self.key), self.key, self.buckets)
+        buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+        rows = with_bucket(self._rebuilt(self.latest_version()), self.key, self.buckets)
+        self._write_buckets(rows.where(F.col(BUCKET).isin(buckets)), buckets)
+        self.lake.drop_partitions(self.changes_table, [{VERSION: version}])
+
+    def _write_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Replace the rows of ``buckets``."""
+        # Checkpointed because the rows may be written back into the partitions they are read from.
+        after = rows.checkpoint()
+        self.lake.overwrite_partitions(after, self.name)
+        filled = {r[0] for r in after.select(BUCKET).distinct().collect()}
+        self.lake.drop_partitions(self.name, [{BUCKET: b} for b in buckets if b not in filled])
+
     def _check_unique(self, written: DataFrame) -> None:
         """Any key seen twice among the new keys and the current keys of the same
         buckets fails; buckets the new rows do not reach are not read."""
@@ -278,9 +319,12 @@ class TrackedTable:
            post-images read back from the stored change rows (so the change
            is computed once); other buckets keep their files.
         3. The audit row makes the version visible.
+
+        If a commit stops on the way, readers see the version before it, and
+        the next write first takes back what it left.
         """
         version = self.latest_version() + 1
-        columns = self.current().columns
+        columns = self._stored().columns
         changes = change_rows.select(*columns, F.lit(version).alias(VERSION), CHANGE)
         self.lake.overwrite_partitions(changes, self.changes_table)
         written = self.lake.table(self.changes_table).where(F.col(VERSION) == version).drop(VERSION)
@@ -298,11 +342,7 @@ class TrackedTable:
         if buckets:
             stored = self.lake.table(self.name).where(F.col(BUCKET).isin(buckets))
             kept = stored.join(touched, self.key + [BUCKET], "left_anti")
-            # Checkpointed because the rows are written back into the partitions they are read from.
-            after = kept.unionByName(landed).checkpoint()
-            self.lake.overwrite_partitions(after, self.name)
-            filled = {r[0] for r in after.select(BUCKET).distinct().collect()}
-            self.lake.drop_partitions(self.name, [{BUCKET: b} for b in buckets if b not in filled])
+            self._write_buckets(kept.unionByName(landed), buckets)
         self._audit(version, clock, operation, parameters, version - 1)
         return version
 

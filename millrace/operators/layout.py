@@ -99,37 +99,47 @@ def compact_table(lake: Lake, table: str, target_bytes: int = DEFAULT_TARGET_BYT
 
 # --- multi-column clustering (Z-order) ----------------------------------------------------------------
 def _ordinal(col: Column, dtype: T.DataType) -> Column:
-    """An order-preserving number for a column value (NULL sorts first)."""
-    if isinstance(dtype, T.StringType):
-        # The first 7 UTF-8 bytes as a big-endian integer keep byte (code point) order.
-        prefix = F.substring(F.rpad(F.hex(col), 14, "0"), 1, 14)
-        value = F.conv(prefix, 16, 10).cast("double")
-    elif isinstance(dtype, T.DateType):
-        value = F.unix_date(col).cast("double")
+    """An order-preserving number for a column value."""
+    if isinstance(dtype, T.DateType):
+        value = F.unix_date(col)
     elif isinstance(dtype, T.TimestampType):
-        value = F.unix_micros(col).cast("double")
+        value = F.unix_micros(col)
     elif isinstance(dtype, T.BooleanType):
-        value = col.cast("int").cast("double")
+        value = col.cast("int")
     else:
-        value = col.cast("double")
-    return F.coalesce(value, F.lit(-1.0e300))
+        value = col
+    return value.cast("double")
+
+
+def _text_cuts(df: DataFrame, column: str, levels: int) -> list[str]:
+    """Values that cut the distinct texts of ``column`` into at most ``levels`` ranges of like size."""
+    texts = df.select(column).dropna().distinct().repartitionByRange(levels, column)
+    ranges = texts.withColumn("_range", F.spark_partition_id()).groupBy("_range").agg(F.max(column).alias("last"))
+    return sorted(row.last for row in ranges.collect())[:-1]
 
 
 def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8) -> Column:
     """An interleaved-bits key over ``columns``, each first mapped to ``2**bits``
-    ranks by approximate quantiles so that every column weighs alike.
+    ranks (NULL lowest) so that every column weighs alike.
 
-    The quantile boundaries (``2**bits - 1`` values per column) come from one
-    ``percentile_approx`` pass and are inlined as literals.
+    At most ``2**bits - 1`` boundaries per column reach the driver and are
+    inlined as literals: approximate quantiles for numbers and times, whole
+    values for text.
     """
     levels = 2**bits
-    probs = [i / levels for i in range(1, levels)]
-    ordinals = {c: _ordinal(F.col(c), df.schema[c].dataType) for c in columns}
-    bounds = df.agg(*[F.percentile_approx(o, probs, 10000).alias(c) for c, o in ordinals.items()]).first()
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    values = {c: F.col(c) if c in texts else _ordinal(F.col(c), df.schema[c].dataType) for c in columns}
+    cuts = {c: _text_cuts(df, c, levels) for c in texts}
+    if numbers := [c for c in columns if c not in texts]:
+        probs = [i / levels for i in range(1, levels)]
+        bounds = df.agg(*[F.percentile_approx(values[c], probs, 10000).alias(c) for c in numbers]).first()
+        cuts |= {c: sorted(set(bounds[c] or [])) for c in numbers}
     ranks = []
-    for c, o in ordinals.items():
-        cuts = F.array(*[F.lit(float(b)) for b in (bounds[c] or [])]) if bounds[c] else F.array(F.lit(0.0))
-        ranks.append(F.size(F.filter(cuts, lambda b: b < o)).cast("long"))
+    for c in columns:
+        kind = "string" if c in texts else "double"
+        below = F.size(F.filter(F.array(*[F.lit(x) for x in cuts[c]]).cast(f"array<{kind}>"), lambda x, v=values[c]: x < v))
+        # Few distinct values are spread over all ranks.
+        ranks.append(F.floor(below * levels / (len(cuts[c]) + 1)).cast("long"))
     k = len(columns)
     z = F.lit(0).cast("long")
     for i in range(bits):
@@ -144,16 +154,17 @@ def zorder_table(lake: Lake, table: str, columns: Sequence[str], files: int = 8)
 
     Rows are range-partitioned on the Z-order key and sorted by it (and the
     columns) within each file, so Parquet min/max statistics of every
-    clustering column stay narrow per file and per row group.
+    clustering column stay narrow per file and per row group.  A partitioned
+    table stays so, and is laid out within each partition.
     """
-    current = lake.table(table)
+    current, parts = lake.table(table), lake.partition_columns(table)
     z = zorder_key(current, columns)
     # A row hash after the key lets the range cut fall inside a very common
     # key value, so one hot box can span several files instead of one.
     keyed = current.withColumns({"_z": z, "_t": F.xxhash64(*current.columns)})
-    laid_out = keyed.repartitionByRange(files, "_z", "_t").sortWithinPartitions("_z", *columns).drop("_z", "_t")
+    ranged = keyed.repartitionByRange(files, *parts, "_z", "_t").sortWithinPartitions(*parts, "_z", *columns)
     properties = _user_properties(lake, table)
-    return lake.replace(laid_out, table, properties=properties)
+    return lake.replace(ranged.drop("_z", "_t"), table, partition_by=parts, properties=properties, arranged=True)
 
 
 # --- bloom filters ------------------------------------------------------------------------------
@@ -248,24 +259,26 @@ def _width(dtype: T.DataType) -> int:
 def table_detail(lake: Lake, table: str) -> DataFrame:
     """Format, location, partition columns, data files, bytes and rows of ``table``.
 
-    Files and bytes are counted by listing the table's folder at the moment
-    of the call.
+    Counts the files that the table reads rows from; what dropped partitions
+    left in its folder is not part of it.
     """
-    spark = lake.spark
-    location = lake.location(table)
-    rows = lake.table(table).count()
-    parts = lake.partition_columns(table)
-    return (
-        data_files(spark, location)
-        .agg(F.count(F.lit(1)).alias("num_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("size_in_bytes"))
-        .select(
-            F.lit("parquet").alias("format"),
-            F.lit(location).alias("location"),
-            F.array(*[F.lit(p) for p in parts]).cast("array<string>").alias("partition_columns"),
-            F.col("num_files").cast("bigint"),
-            F.col("size_in_bytes").cast("bigint"),
-            F.lit(rows).cast("bigint").alias("num_rows"),
-        )
+    files = (
+        lake.table(table)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
+        .groupBy("path")
+        .agg(F.first("bytes").alias("bytes"), F.count("*").alias("rows"))
+    )
+    return files.agg(
+        F.count("*").alias("num_files"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("size_in_bytes"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("num_rows"),
+    ).select(
+        F.lit("parquet").alias("format"),
+        F.lit(lake.location(table)).alias("location"),
+        F.array(*[F.lit(p) for p in lake.partition_columns(table)]).cast("array<string>").alias("partition_columns"),
+        "num_files",
+        "size_in_bytes",
+        "num_rows",
     )
 
 

@@ -171,3 +171,24 @@ def rank_desc(df: DataFrame, by: Sequence[str], value: str, rank_col: str = "ran
     right, rkeys = _null_safe_parts(ranks, list(by) + [value])
     right = right.drop(*by, value)
     return left.join(right, on=lkeys, how="inner").drop(*lkeys)
+
+
+def with_previous(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column, columns: Sequence[str], name: str = "previous"
+) -> DataFrame:
+    """Add the struct ``name`` with ``columns`` of the row before, per ``by`` key in ``order``.
+
+    It is NULL on a key's first row.  The ``by`` columns and ``chunk`` must not
+    be NULL; ``chunk`` is non-decreasing along ``order``, as in
+    :func:`running_scan`, and only its last rows travel between chunks.
+    """
+    keys, values = [*by, "_chunk"], F.struct(*columns)
+    chunked = df.withColumn("_chunk", chunk)
+    last = chunked.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_last"))
+    carried = last.select(*keys, F.lag("_last").over(Window.partitionBy(*by).orderBy("_chunk")).alias("_carried"))
+    within = chunked.withColumn("_within", F.lag(values).over(Window.partitionBy(*keys).orderBy(*order)))
+    return (
+        within.join(carried, keys)
+        .withColumn(name, F.coalesce("_within", "_carried"))
+        .drop("_chunk", "_within", "_carried")
+    )

@@ -158,13 +158,17 @@ FROM j
 
 
 # --- inventory status -------------------------------------------------------------
-def inventory_status(readings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Classify each inventory reading by stock level and price tier."""
-    stock, price = F.col("available_quantity"), F.col("unit_price")
-    stock_status = first_match(
+def stock_level(stock: F.Column) -> F.Column:
+    """The name of a stock level; an unknown one counts as high."""
+    return first_match(
         [(stock == 0, "Out of Stock"), (stock < 20, "Low Stock"), (stock < 50, "Medium Stock")],
         "High Stock",
     )
+
+
+def inventory_status(readings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Classify each inventory reading by stock level and price tier."""
+    stock, price = F.col("available_quantity"), F.col("unit_price")
     price_tier = band_below(price, [(50, "Budget"), (200, "Mid-Range"), (500, "Premium")], "Luxury")
     return readings.select(
         random_key().alias("inventory_key"),
@@ -175,7 +179,7 @@ def inventory_status(readings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         "category",
         stock.alias("current_stock"),
         price.alias("price"),
-        stock_status.alias("stock_status"),
+        stock_level(stock).alias("stock_status"),
         price_tier.alias("price_tier"),
         (stock * F.lit(Decimal("0.2"))).alias("reorder_point"),
         (stock * price).alias("inventory_value"),

@@ -69,7 +69,7 @@ def _ids(spark: SparkSession, n: int) -> DataFrame:
 def gen_raw_orders(spark, n: int, customers: int, seed: int = 42, start=dt.date(2024, 1, 1), as_of=DEFAULT_AS_OF):
     """Orders over 300 days from ``start``, amounts 10-1010."""
     return _ids(spark, n).select(
-        F.col("id").cast("int").alias("order_id"),
+        F.col("id").alias("order_id"),
         between(seed, "customer_id", 1, customers).alias("customer_id"),
         pick(seed, "region", REGIONS).alias("region"),
         pick(seed, "product_category", CATEGORIES).alias("product_category"),
@@ -96,7 +96,7 @@ def gen_customers(spark, n: int, seed: int = 42, as_of=DEFAULT_AS_OF):
         )
     )
     return _ids(spark, n).select(
-        F.col("id").cast("int").alias("customer_id"),
+        F.col("id").alias("customer_id"),
         F.concat(F.lit("First"), ident).alias("first_name"),
         F.concat(F.lit("Last"), ident).alias("last_name"),
         F.concat(F.lit("customer"), ident, F.lit("@example.com")).alias("email"),
@@ -138,7 +138,7 @@ def gen_inventory(spark, n: int, seed: int = 42, as_of=DEFAULT_AS_OF):
     available = between(seed, "available_quantity", 0, 1000)
     reserved = between(seed, "reserved_quantity", 0, 100)
     return _ids(spark, n).select(
-        F.col("id").cast("int").alias("product_id"),
+        F.col("id").alias("product_id"),
         between(seed, "warehouse_id", 1, 10).alias("warehouse_id"),
         available.alias("available_quantity"),
         reserved.alias("reserved_quantity"),
@@ -193,7 +193,7 @@ def gen_transactions(spark, n: int, seed: int = 42, as_of=DEFAULT_AS_OF):
 def gen_products(spark, n: int, seed: int = 42, as_of=DEFAULT_AS_OF):
     """Product catalog."""
     return _ids(spark, n).select(
-        F.col("id").cast("int").alias("product_id"),
+        F.col("id").alias("product_id"),
         F.concat(F.lit("Product_"), F.col("id").cast("string")).alias("product_name"),
         pick(seed, "category", CATEGORIES).alias("category"),
         pick(seed, "brand", BRANDS).alias("brand"),
@@ -207,7 +207,7 @@ def gen_products(spark, n: int, seed: int = 42, as_of=DEFAULT_AS_OF):
 def gen_merchants(spark, n: int, seed: int = 42, as_of=DEFAULT_AS_OF):
     """Merchants with locations."""
     return _ids(spark, n).select(
-        F.col("id").cast("int").alias("merchant_id"),
+        F.col("id").alias("merchant_id"),
         F.concat(F.lit("Merchant_"), F.col("id").cast("string")).alias("merchant_name"),
         pick(seed, "merchant_category", MERCHANT_CATEGORIES).alias("merchant_category"),
         pick(seed, "city", CITIES).alias("city"),

@@ -101,6 +101,11 @@ class Lake:
     def partition_columns(self, table: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
 
+    def create_view(self, view: str, query: str) -> DataFrame:
+        """Create (or replace) a catalog view; it reads its tables anew each time."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+        return self.spark.table(self.qualified(view))
+
     # writes ----------------------------------------------------------
     def replace(
         self,
@@ -109,14 +114,18 @@ class Lake:
         partition_by: Sequence[str] = (),
         properties: Mapping[str, str] | None = None,
         options: Mapping[str, str] | None = None,
+        location: str | None = None,
+        arranged: bool = False,
     ) -> DataFrame:
         """Replace ``table`` (rows and schema) with ``df``; return the stored table.
 
         The rows are written to a new folder first; the catalog entry moves
-        to it only after the write has committed.
+        to it only after the write has committed.  ``location`` names that
+        folder, which must not exist yet.  ``arranged`` keeps the rows of a
+        partitioned table in the tasks and the order that ``df`` has them in.
         """
-        location = self.new_location(table)
-        if partition_by:
+        location = location or self.new_location(table)
+        if partition_by and not arranged:
             # Gather each partition's rows into few tasks (adaptive execution splits
             # hot partitions and merges small ones), so a partition is a few
             # right-sized files rather than one small file per task.
@@ -200,12 +209,6 @@ class Lake:
         return self.table(table).count()
 
 
-def temp_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as a session view ``name`` (replacing any earlier one)."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
 class MaterializedView:
     """A stored aggregate with the query that builds it.
 

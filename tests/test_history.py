@@ -123,3 +123,33 @@ def test_random_operations_match_a_python_model(spark):
     t.restore(3, "2024-01-01T00:30:00+00:00")
     assert {r.k: r.v for r in t.current().collect()} == versions[3]
     assert {r.k: r.v for r in t.version_as_of(8).collect()} == versions[8]
+
+
+def test_a_stopped_commit_changes_nothing(spark, monkeypatch):
+    lake = Lake.scratch(spark, "history_stopped")
+    schema = spark.createDataFrame([], "k bigint, v bigint").schema
+    t = TrackedTable(lake, "stopped", ["k"], buckets=2)
+    t.create(schema, "2024-01-01T00:00:00+00:00")
+    first = [(1, 100), (2, None), (3, 5)]
+    t.insert(spark.createDataFrame(first, schema), "2024-01-01T00:01:00+00:00")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    writes = [
+        (lambda: t.update(F.col("v") > 50, {"v": F.col("v") * 2}, "2024-01-01T00:02:00+00:00"), [(1, 200), (2, None), (3, 5)]),
+        (lambda: t.insert(spark.createDataFrame([(4, 4)], schema), "2024-01-01T00:03:00+00:00"), [(1, 200), (2, None), (3, 5), (4, 4)]),
+        (lambda: t.delete(F.lit(True), "2024-01-01T00:04:00+00:00"), []),
+    ]
+    before = first
+    for version, (write, after) in enumerate(writes, 2):
+        for step in ("_write_buckets", "_audit"):
+            with monkeypatch.context() as patch:
+                patch.setattr(t, step, stop)
+                with pytest.raises(RuntimeError):
+                    write()
+            assert sorted(t.current().collect()) == before
+            assert sorted(t.version_as_of(version - 1).collect()) == before
+        assert write() == version
+        assert sorted(t.current().collect()) == after
+        before = after

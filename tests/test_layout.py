@@ -154,3 +154,34 @@ def test_sales_clustered_files_are_sorted_ranges(spark, sf001):
     spans.sort()
     for (_, end), (start, _) in zip(spans, spans[1:]):
         assert end <= start
+
+
+def test_zorder_on_long_texts_and_partitions(spark):
+    lake = Lake.scratch(spark, "zorder_texts")
+    rows = spark.range(6400).selectExpr(
+        "concat('Warehouse-', id % 8) AS warehouse", "concat('Category-', id div 8 % 8) AS category", "id AS n", "id % 2 AS half"
+    )
+    for parts in ([], ["half"]):
+        lake.replace(rows.repartition(8), "stock", partition_by=parts)
+        out = layout.zorder_table(lake, "stock", ["warehouse", "category"], files=16)
+        assert lake.partition_columns("stock") == parts
+        assert out.select(*rows.columns).exceptAll(rows).count() == 0 and out.count() == 6400
+        boxes = out.groupBy(F.input_file_name()).agg(F.count_distinct("warehouse").alias("w"), F.count_distinct("category").alias("c")).collect()
+        assert len(boxes) >= 12
+        # A random split would have all 8 of each in every file.
+        assert sum(b.w for b in boxes) <= 5 * len(boxes) and sum(b.c for b in boxes) <= 5 * len(boxes)
+
+
+def test_table_detail_leaves_out_dropped_partitions(spark):
+    lake = Lake.scratch(spark, "detail_dropped")
+    lake.replace(spark.range(40).selectExpr("id", "id % 4 AS part"), "parts", partition_by=["part"])
+    lake.drop_partitions("parts", [{"part": 0}, {"part": 1}])
+    row = layout.table_detail(lake, "parts").first()
+    assert (row.num_rows, row.num_files) == (20, lake.table("parts").select("_metadata.file_path").distinct().count())
+
+
+def test_table_in_a_named_folder(spark):
+    lake = Lake.scratch(spark, "named_folder")
+    folder = f"{lake.root}/elsewhere/shared"
+    lake.replace(spark.range(3).toDF("id"), "shared", location=folder)
+    assert sorted(r.id for r in spark.read.parquet(folder).collect()) == [0, 1, 2]
