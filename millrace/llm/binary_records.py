@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.storage import new_folder
+from millrace.sources.staging import new_folder
 from millrace.llm.token_ids import token_ids
 
 HEAD = struct.Struct("<II")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.storage import new_folder, stored
+from millrace.sources.staging import new_folder, stored
 from millrace.llm.words import flattened
 
 FANOUT = 4
