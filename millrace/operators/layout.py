@@ -136,8 +136,8 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8) -> Column:
         cuts |= {c: sorted(set(bounds[c] or [])) for c in numbers}
     ranks = []
     for c in columns:
-        kind = "string" if c in texts else "double"
-        below = F.size(F.filter(F.array(*[F.lit(x) for x in cuts[c]]).cast(f"array<{kind}>"), lambda x, v=values[c]: x < v))
+        kind, value = "string" if c in texts else "double", values[c]
+        below = F.size(F.filter(F.array(*[F.lit(x) for x in cuts[c]]).cast(f"array<{kind}>"), lambda cut: cut < value))
         # Few distinct values are spread over all ranks.
         ranks.append(F.floor(below * levels / (len(cuts[c]) + 1)).cast("long"))
     k = len(columns)
