@@ -2,8 +2,9 @@
 
 Every paragraph gives points for its length and its commas to the containers
 above it, the nearer the more. A container's points are discounted by its
-share of link text; the best one is the article, and siblings that score
-nearly as well or hold plain paragraphs belong to it.
+share of link text. The best one may be just the largest part of the article,
+so the whole element around it that stands for the article is taken, and
+siblings of that element that score nearly as well or hold plain paragraphs.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ UNWANTED = re.compile(
     re.IGNORECASE,
 )
 ARTICLE = re.compile(r"(^|[\s_-])(article|post|entry|story|content|main|body|text)($|[\s_-])", re.IGNORECASE)
+CONTAINERS = frozenset("article div main section td".split())
 WHITE = re.compile(r"\s+")
 ANCESTORS = 6
 
@@ -39,11 +41,12 @@ ANCESTORS = 6
 class Node:
     """An element that can hold blocks, with the points it has gathered."""
 
-    __slots__ = ("tag", "parent", "skipped", "points", "chars", "link_chars", "bonus")
+    __slots__ = ("tag", "parent", "skipped", "points", "chars", "link_chars", "bonus", "titled")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool, bonus: float):
         self.tag, self.parent, self.skipped, self.bonus = tag, parent, skipped, bonus
         self.points = self.chars = self.link_chars = 0.0
+        self.titled = False
 
     @property
     def score(self) -> float:
@@ -140,19 +143,51 @@ def main_text(html: str | None) -> str:
             node = node.parent
     if not candidates:
         return ""
+    for holder, _, _ in tree.blocks:
+        if holder.tag == "h1":
+            node = holder
+            while node is not None and not node.titled:
+                node.titled = True
+                node = node.parent
     best = max(candidates.values(), key=lambda x: x.score)
-    return "\n\n".join(text for holder, text, link_chars in tree.blocks if _belongs(holder, text, link_chars, best))
+    whole, marked = _whole_article(best)
+    return "\n\n".join(text for holder, text, link_chars in tree.blocks if _belongs(holder, text, link_chars, best, whole, marked))
 
 
-def _belongs(holder: Node, text: str, link_chars: int, best: Node) -> bool:
-    """Whether a block lies in the best container or in a sibling that reads like part of the article."""
+def _whole_article(best: Node) -> tuple[Node, bool]:
+    """The element that holds the whole article around its best container, and whether the page marks it as such.
+
+    That is the outermost article, else the main element, else the outermost
+    one named like an article; if the title stands outside, the next marked
+    element that holds it. Without such marks it is the nearest element with
+    the title, or the container's parent on a page without one.
+    """
+    around = [best]
+    while around[-1].parent is not None and around[-1].parent.tag:
+        around.append(around[-1].parent)
+    marked = [x for x in around if x.bonus and x.tag in CONTAINERS]
+    for kind in (("article",), ("main",), CONTAINERS):
+        if found := [x for x in marked if x.tag in kind]:
+            farther = marked[marked.index(found[-1]) :]
+            return next((x for x in farther if x.titled), found[-1]), True
+    return next((x for x in around if x.titled), around[min(1, len(around) - 1)]), False
+
+
+def _belongs(holder: Node, text: str, link_chars: int, best: Node, whole: Node, marked: bool) -> bool:
+    """Whether a block lies in the whole article or in a sibling that reads like part of it.
+
+    Where the page doesn't mark the article, blocks around the best container
+    that are mostly links are left out.
+    """
     node = holder
-    while node is not None and node is not best:
-        if node.parent is best.parent and best.parent is not None:
+    while node is not None and node is not whole:
+        if node is best:
+            return True
+        if node.parent is whole.parent and whole.parent is not None:
             prose = node.tag == "p" and len(text) > 80 and link_chars < 0.25 * len(text)
             return prose or node.score >= max(10, 0.2 * best.score)
         node = node.parent
-    return node is best
+    return node is whole and (marked or whole is best or link_chars < 0.5 * len(text))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -137,3 +137,19 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (4, "w", "<div>" * 3000 + "deep")], "page_id long, url string, html string")
     texts = {x.page_id: x.text for x in page_text.extract_text(pages).collect()}
     assert texts == {1: "Head\n\nDirect & plain\n\nOne two three\n\na\n\nb", 2: "", 3: "", 4: "deep"}
+
+
+def test_main_text_keeps_the_small_parts_of_an_uneven_article():
+    long = "<p>" + "one, two, three, four, " + "word " * 75
+    items = "".join(f"<li>item {i}, with a few words, and a comma" for i in range(40))
+    sections = f"<h1>Title</h1><section>{long * 20}</section><section><h2>Second</h2><p>Short end.</p></section>"
+    listed = f"<h1>Title</h1><p>Short intro.</p><ul>{items}</ul>"
+    for around in ("<article>{}</article>", "<main><div>{}</div></main>", "<div class=post>{}</div>", "<body>{}</body>"):
+        found = page_text.main_text(around.format(sections)).split("\n\n")
+        assert (found[0], found[-2:], len(found)) == ("Title", ["Second", "Short end."], 23), around
+        found = page_text.main_text(around.format(listed)).split("\n\n")
+        assert (found[:2], len(found)) == (["Title", "Short intro."], 42), around
+    apart = f"<main><h1>Title</h1><article><section>{long * 9}</section><p>End.</article></main>"
+    assert len(page_text.main_text(apart).split("\n\n")) == 11
+    unmarked = f"<body><div><a href=x>Home</a> <a href=y>News</a></div><h1>Title</h1><div>{long * 9}</div></body>"
+    assert len(page_text.main_text(unmarked).split("\n\n")) == 10
