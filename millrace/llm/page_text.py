@@ -5,6 +5,9 @@ above it, the nearer the more. A container's points are discounted by its
 share of link text. The best one may be just the largest part of the article,
 so the whole element around it that stands for the article is taken, and
 siblings of that element that score nearly as well or hold plain paragraphs.
+
+Forms and elements whose names speak of something else, such as a sidebar, are
+left out unless they hold the article: pages wrap it in such elements too.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ BLOCKS = frozenset(
 )
 # No text of these belongs to an article.
 SKIPPED = frozenset(
-    "head title script style noscript template svg math iframe object canvas nav footer header aside form button select textarea menu dialog".split()
+    "head title script style noscript template svg math iframe object canvas nav footer header aside button select textarea menu dialog".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end an open one of the same row when they start.
@@ -32,6 +35,8 @@ UNWANTED = re.compile(
     r"|breadcrumbs?|footer|comments?|replies|disqus|share|sharing|social|related|recommended|popup|modal|login)($|[\s_-])",
     re.IGNORECASE,
 )
+# Names of what readers write, which may be longer than the article.
+REPLIES = re.compile(r"(^|\s)(comments?|replies|disqus)([_-](area|body|container|list|section|thread|wrapper))?($|\s)", re.IGNORECASE)
 ARTICLE = re.compile(r"(^|[\s_-])(article|post|entry|story|content|main|body|text)($|[\s_-])", re.IGNORECASE)
 CONTAINERS = frozenset("article div main section td".split())
 WHITE = re.compile(r"\s+")
@@ -41,12 +46,16 @@ ANCESTORS = 6
 class Node:
     """An element that can hold blocks, with the points it has gathered."""
 
-    __slots__ = ("tag", "parent", "skipped", "points", "chars", "link_chars", "bonus", "titled")
+    __slots__ = ("tag", "parent", "skipped", "points", "chars", "link_chars", "bonus", "titled", "doubt", "prose", "holds")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool, bonus: float):
         self.tag, self.parent, self.skipped, self.bonus = tag, parent, skipped, bonus
         self.points = self.chars = self.link_chars = 0.0
         self.titled = False
+        # Why it may not belong to the article: "" (it may), "part" or "replies".
+        self.doubt = ""
+        self.prose = 0
+        self.holds: set[str] = set()
 
     @property
     def score(self) -> float:
@@ -63,6 +72,7 @@ class PageTree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.node = self.root = Node("", None, False, 0)
+        self.nodes = [self.root]
         self.blocks: list[tuple[Node, str, int]] = []
         self.parts: list[str] = []
         self.link_chars = 0
@@ -92,8 +102,10 @@ class PageTree(HTMLParser):
                 self.leave(open_tag, stop="ul ol dl table")
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
         wanted = tag in ("article", "main") or bool(ARTICLE.search(names))
-        unwanted = tag in SKIPPED or tag not in ("html", "body", "article", "main") and bool(UNWANTED.search(names))
-        self.node = Node(tag, self.node, self.node.skipped or unwanted, 25 * wanted)
+        self.node = Node(tag, self.node, self.node.skipped or tag in SKIPPED, 25 * wanted)
+        if tag == "form" or tag not in ("html", "body", "article", "main") and UNWANTED.search(names):
+            self.node.doubt = "replies" if REPLIES.search(names) else "part"
+        self.nodes.append(self.node)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -106,6 +118,44 @@ class PageTree(HTMLParser):
         """Take what an unfinished page leaves behind."""
         super().close()
         self.end_block()
+        self.leave_out_doubtful()
+
+    def leave_out_doubtful(self) -> None:
+        """Skip the doubtful elements that don't hold the article.
+
+        One holds it if it has the main element or a title, or if no article
+        stands beside it and it has an article or most of the page's prose
+        (replies: all of it).
+        """
+        for holder, text, link_chars in self.blocks:
+            holder.prose += len(text) - link_chars
+            holder.holds.add(holder.tag)
+        for node in reversed(self.nodes[1:]):
+            if node.prose and node.tag in ("article", "main"):
+                node.holds.add(node.tag)
+            node.parent.prose += node.prose
+            node.parent.holds |= node.holds & {"article", "main", "h1"}
+        # Articles by the nearest doubtful element around them, and for each element the articles and that element around it.
+        around: dict[int, tuple[int, Node]] = {id(self.root): (0, self.root)}
+        articles: dict[int, int] = {}
+        for node in self.nodes[1:]:
+            outer, scope = around[id(node.parent)]
+            is_article = node.tag == "article" and "article" in node.holds
+            scope = node if node.doubt else scope
+            around[id(node)] = outer + is_article, scope
+            articles[id(scope)] = articles.get(id(scope), 0) + is_article
+        for node in self.nodes[1:]:
+            if node.doubt and not node.parent.skipped and not node.skipped:
+                outer, scope = around[id(node.parent)]
+                beside = articles.get(id(scope), 0) > outer
+                most = "article" in node.holds and not outer or 2 * node.prose > self.root.prose
+                if node.doubt == "replies":
+                    most = node.prose == self.root.prose
+                node.skipped = not (node.holds & {"main", "h1"} or most and not beside)
+                # What lies in an element that is kept is judged against all articles around that.
+                articles[id(node)] = articles.get(id(node), 0) + articles.get(id(scope), 0)
+            node.skipped = node.skipped or node.parent.skipped
+        self.blocks = [x for x in self.blocks if not x[0].skipped]
 
     def leave(self, tag: str, stop: str | None = None) -> None:
         """Leave the nearest open ``tag``, unless an element of ``stop`` is nearer; an empty ``stop`` looks at the current one only."""

@@ -153,3 +153,15 @@ def test_main_text_keeps_the_small_parts_of_an_uneven_article():
     assert len(page_text.main_text(apart).split("\n\n")) == 11
     unmarked = f"<body><div><a href=x>Home</a> <a href=y>News</a></div><h1>Title</h1><div>{long * 9}</div></body>"
     assert len(page_text.main_text(unmarked).split("\n\n")) == 10
+
+
+def test_main_text_reads_pages_wrapped_in_elements_with_misleading_names():
+    prose = "<p>" + "one, two, three, four, " + "word " * 30
+    for wrapper in ("div class='content has-sidebar'", "div class=no-sidebar", "div id=menu-open", "form action=x"):
+        tag = wrapper.split()[0]
+        for article in (f"<article><h1>Title</h1>{prose * 3}</article>", f"<h1>Title</h1>{prose * 3}", f"<main>{prose * 4}</main>", prose * 4):
+            side = "<div class=sidebar><p>Side, text, here</div><div class=comments><article><p>Nice, one, two</article></div><form><p>Your mail</form>"
+            found = page_text.main_text(f"<body><{wrapper}>{article}{side}</{tag}></body>").split("\n\n")
+            assert len(found) == 4 and not {"Side, text, here", "Nice, one, two", "Your mail"} & set(found), (wrapper, article)
+    assert page_text.main_text(f"<article><p>Short.</article><div class=related><article>{prose * 5}</article></div>") == "Short."
+    assert page_text.main_text(f"<div><h1>Title</h1><p>Short.</div><div id=comments>{prose * 5}</div>") == "Title\n\nShort."
