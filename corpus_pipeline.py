@@ -17,9 +17,8 @@ from millrace.sources.shop import read_source
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that have a language; those without a letter go."""
-    profiles = language_id.fit_profiles(docs)
-    return language_id.identify(docs, profiles).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    """Keep the documents in a language that the labelled ones show; without labels, all that have a letter."""
+    return language_id.in_known_language(docs, language_id.fit_profiles(docs))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

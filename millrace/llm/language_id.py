@@ -22,15 +22,21 @@ DIMENSIONS = 1024
 REMEMBERED_GRAMS = 40_000
 UNDETERMINED = "und"
 CODE_BITS = 21  # of a Unicode code point
+# Cosine with the nearest profile from which a text counts as written in a known language. Letters at random stay
+# below 0.2 and most texts in a language without a profile below 0.3; all of 987 held-out texts with enough letters lay above.
+MIN_COSINE = 0.3
+# A text with fewer letters says too little to be rejected: of 12 held-out ones with 20 to 49 letters, 2 lay below.
+MIN_LETTERS = 50
 
 
 @dataclass
 class Profiles:
-    """Unit vectors of the languages, less what all languages share."""
+    """Unit vectors of the languages: whole, and less what all languages share."""
 
     languages: list[str]
     vectors: np.ndarray
     shared: np.ndarray
+    whole: np.ndarray
 
 
 @functools.lru_cache(maxsize=1)
@@ -114,8 +120,8 @@ def fit_profiles(docs: DataFrame, max_docs: int = 20_000) -> Profiles:
     vectors = np.array([x.vector for x in rows], np.float32).reshape(-1, DIMENSIONS)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     shared = vectors.mean(axis=0) if len(rows) > 1 else np.zeros(DIMENSIONS, np.float32)
-    vectors = vectors - shared
-    return Profiles([x.lang for x in rows], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), shared)
+    own = vectors - shared
+    return Profiles([x.lang for x in rows], own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9), shared, vectors)
 
 
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -145,8 +151,32 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
             new = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names)
 
-    kinds = ", ".join(f"`{x.name.replace('`', '``')}` {x.dataType.simpleString()}" for x in docs.schema)
-    return docs.mapInArrow(rows, f"{kinds}, lang_pred string, score double")
+    return docs.mapInArrow(rows, f"{_kinds(docs)}, lang_pred string, score double")
+
+
+def _kinds(docs: DataFrame) -> str:
+    return ", ".join(f"`{x.name.replace('`', '``')}` {x.dataType.simpleString()}" for x in docs.schema)
+
+
+def in_known_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
+    """The rows of ``docs`` whose text reads like one of the profiles' languages.
+
+    What counts is the cosine with the whole profile, which stays high where
+    two profiles are of nearly the same language. Short texts need a letter
+    only, as do all texts when there is no profile.
+    """
+
+    def known(text: str | None) -> bool:
+        vector = gram_vectors().text_vector(text)
+        if vector is None or not profiles.languages:
+            return vector is not None
+        return float((profiles.whole @ vector).max()) >= MIN_COSINE or sum(map(str.isalpha, text)) < MIN_LETTERS
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([known(x.as_py()) for x in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(rows, _kinds(docs))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from millrace.llm import binary_records, chat_format, decontamination, language_id, line_dedup, ngram_quality, page_text, rule_ensemble
 from millrace.llm.token_ids import TokenIds
 
@@ -114,6 +115,23 @@ def test_languages_and_quality_on_held_out_rows(spark, sf001):
     assert rule_ensemble.quality_scores(odd, labels.limit(0)).where("score between 0 and 1").count() == 3
 
 
+def test_only_texts_in_a_known_language_go_on(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = docs.where(language_id.held_out()).where("text rlike '[a-zA-Z]'")
+    kept = language_id.in_known_language(held_out, language_id.fit_profiles(docs.where(~language_id.held_out())))
+    assert kept.count() >= 0.985 * held_out.count()
+    random.seed(5)
+    junk = [" ".join("".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)) for n in (10, 50, 500)]
+    odd = spark.createDataFrame([(-1 - i, x, None) for i, x in enumerate([*junk, "Yes.", "12 !", None])], docs.schema)
+    found = corpus_pipeline.identify_language(spark, docs.union(odd), sf001)
+    assert [x.text for x in found.where("doc_id < 0").collect()] == ["Yes."]
+    # Without labels nothing is known of any language; two labels of one language don't make it unknown.
+    assert corpus_pipeline.identify_language(spark, odd, sf001).count() == 4
+    english = docs.where("lang = 'en' and length(text) > 200")
+    split = english.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en-GB").otherwise("en-US"))
+    assert corpus_pipeline.identify_language(spark, split, sf001).count() >= 0.985 * english.count()
+
+
 def test_edited_items_are_found_and_others_are_not(spark):
     random.seed(4)
     item = " ".join("".join(random.choices("abcdefghij", k=6)) for _ in range(30))
