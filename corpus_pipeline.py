@@ -29,8 +29,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    copies = near_dedup.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return near_dedup.without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

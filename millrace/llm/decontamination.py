@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.sources.staging import with_row_keys
+
 # Letters and digits in lower case, with a single space for all between them.
 BETWEEN = re.compile(r"[\W_]+")
 BLOCK_CHARS = 1 << 20
@@ -156,6 +158,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
 
 def without_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no test item was found."""
-    leaked = benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked.select(F.col("doc_id").alias("leaked_doc")), F.col("doc_id").eqNullSafe(F.col("leaked_doc")), "left_anti")
+    """The rows of ``docs`` in whose own text no test item was found, whatever their doc_ids."""
+    keyed = with_row_keys(docs, "row_key")
+    leaked = benchmark_matches(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark)
+    return keyed.join(leaked.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.components import connected_components
-from millrace.sources.staging import stored
+from millrace.sources.staging import stored, with_row_keys
 from millrace.llm.words import Words
 
 SKETCH_SIZE = 32
@@ -222,3 +222,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     component = F.when(F.col("doc_id").isNotNull(), linked)
     found = sketches.drop("sketch").join(named, "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates: that with the smallest doc_id, or any if none has one.
+
+    Rows are told apart by themselves, so null and repeated doc_ids do no harm.
+    """
+    keyed = with_row_keys(docs, "row_key")
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key"), "row-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    keepers = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    copies = groups.select("row_key").join(keepers, "row_key", "left_anti")
+    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.session import checkpoint_root
 
@@ -23,3 +24,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = new_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a number of its own for every row in the column ``name``, stored so that it stays the same."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "keyed-rows")

@@ -2,11 +2,11 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
-from millrace.llm import near_dedup, packing
+from millrace.llm import decontamination, near_dedup, packing
 
 
 def test_near_duplicates_match_brute_force(spark):
@@ -66,3 +66,16 @@ def test_plan_places_every_rank_once():
         ranks[length].extend(range(first, first + count))
     assert {k: sorted(v) for k, v in ranks.items()} == {k: list(range(v)) for k, v in counts.items()}
     assert packing.plan_sequences({}, 2048).shape == (0, 5) and np.issubdtype(packing.plan_sequences({}, 8).dtype, np.integer)
+
+
+def test_rows_with_null_and_repeated_ids_are_judged_by_their_own_texts(spark):
+    random.seed(6)
+    leaked, copied, *own = (" ".join("".join(random.choices("abcdefghij", k=6)) for _ in range(40)) for _ in range(6))
+    benchmark = spark.createDataFrame([(1, leaked)], "item_id long, text string")
+    rows = [(None, leaked), (None, own[0]), (1, leaked), (1, own[1]), (2, own[2]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontamination.without_matches(docs, benchmark)
+    assert {tuple(x) for x in kept.collect()} == {(None, own[0]), (1, own[1]), (2, own[2]), (None, None)} and kept.count() == 4
+    rows = [(3, copied), (3, copied), (None, copied), (4, copied), (4, own[0]), (None, own[1]), (None, own[1]), (5, ""), (5, ""), (None, None)]
+    kept = near_dedup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, copied), (4, own[0]), (None, own[1]), (5, ""), (5, ""), (None, None)])
