@@ -3,12 +3,13 @@
 Pigeonhole: a copy of a test item with at most k edits still holds one of
 k + 1 pieces of the item unchanged. An Aho-Corasick automaton finds the pieces
 in one pass over a text, and Myers' bit-parallel algorithm computes the edit
-distance around each hit.
+distance around each hit. Short items are found without edits, as whole words.
 """
 
 from __future__ import annotations
 
 import functools
+import logging
 import re
 from collections.abc import Iterator
 
@@ -19,8 +20,13 @@ from pyspark.sql import functions as F
 
 from millrace.sources.staging import with_row_keys
 
+LOG = logging.getLogger(__name__)
 # Letters and digits in lower case, with a single space for all between them.
 BETWEEN = re.compile(r"[\W_]+")
+# Letters of scripts that put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+# Items with fewer characters, such as "yes" or "in 1984", stand in texts that never saw the benchmark.
+TELLING_CHARS = 10
 BLOCK_CHARS = 1 << 20
 MATCH_SCHEMA = "doc_id long, item_id long, edits long"
 
@@ -47,16 +53,20 @@ class Pattern:
 class ItemMatcher:
     """Finds test items in texts with at most ``edit_share`` of their characters changed.
 
+    Items of fewer than ``min_chars`` characters have to stand there unchanged, between word borders.
+
     The pigeonhole holds for pairs of pieces too: of the pairs in a copy within
     the budget, one has at most one edit. A hit is therefore checked on its
     pair first, and on the whole item only if that passes.
     """
 
-    def __init__(self, items: tuple[tuple[int, str], ...], edit_share: float):
+    def __init__(self, items: tuple[tuple[int, str], ...], edit_share: float, min_chars: int):
         self.pieces = ahocorasick.Automaton()
         found: dict[str, list[tuple[int, int, Pattern, Pattern]]] = {}
         for item_id, text in items:
-            budget = int(len(text) * edit_share)
+            budget = int(len(text) * edit_share) if len(text) >= min_chars else 0
+            if len(text) < min_chars:
+                text = " " * (not UNSPACED.match(text[0])) + text + " " * (not UNSPACED.match(text[-1]))
             whole = Pattern(text, 0, budget)
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for first in range(0, max(budget, 1), 2):
@@ -72,6 +82,7 @@ class ItemMatcher:
     def matches(self, text: str) -> dict[int, int]:
         """Fewest edits by item_id, over the whole text."""
         best: dict[int, int] = {}
+        text = f" {text} "
         for last, places in self.pieces.iter(text):
             for item_id, end, pair, whole in places:
                 start = last + 1 - end
@@ -106,17 +117,19 @@ def fewest_edits(pattern: Pattern, text: str) -> int:
 
 
 @functools.lru_cache(maxsize=1)
-def _matcher(items: tuple[tuple[int, str], ...], edit_share: float) -> ItemMatcher:
-    return ItemMatcher(items, edit_share)
+def _matcher(items: tuple[tuple[int, str], ...], edit_share: float, min_chars: int) -> ItemMatcher:
+    return ItemMatcher(items, edit_share, min_chars)
 
 
-def _item_blocks(benchmark: DataFrame, min_chars: int) -> Iterator[tuple[tuple[int, str], ...]]:
-    """The test items in blocks of about BLOCK_CHARS characters."""
+def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
+    """The test items in blocks of about BLOCK_CHARS characters; those too short to be telling are logged instead."""
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").toLocalIterator():
-        if len(text := plain(row.text)) >= min_chars:
+        if len(text := plain(row.text)) >= TELLING_CHARS:
             block.append((row.item_id, text))
             size += len(text)
+        else:
+            LOG.warning("Benchmark item %s is too short to be searched: %r", row.item_id, row.text)
         if size >= BLOCK_CHARS:
             yield tuple(block)
             block, size = [], 0
@@ -129,18 +142,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored. Texts are compared by their letters and digits in lower case.
-    Items shorter than ``min_chars`` in that form, null texts and null item_ids
-    match nothing; a null doc_id is reported as null. Rows that repeat a doc_id
+    Items shorter than ``min_chars`` in that form are found as whole words
+    without edits. Those under TELLING_CHARS and null texts match nothing and
+    are logged as warnings; null item_ids match nothing. A null doc_id is reported as null. Rows that repeat a doc_id
     or an item_id give one row per pair. The benchmark is taken in blocks of
     bounded size, and every block is held against all documents.
     """
     found = None
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
-    for items in _item_blocks(benchmark, min_chars):
+    for items in _item_blocks(benchmark):
         sent = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            matcher = _matcher(sent.value, edit_share)
+            matcher = _matcher(sent.value, edit_share, min_chars)
             for batch in batches:
                 rows = [
                     (doc_id.as_py(), item_id, edits)

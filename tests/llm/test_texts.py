@@ -147,6 +147,15 @@ def test_edited_items_are_found_and_others_are_not(spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark, caplog):
+    texts = ["So: what is the CAPITAL of France?", "what is the capital of frances", "somewhat is the capital of france", "what was the capital of france", "我问中国的首都是哪里的城市呢", "yes"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "What is the capital of France?"), (2, "Yes"), (3, "中国的首都是哪里的城市"), (4, None)]
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(x) for x in found} == {(0, 1, 0), (4, 3, 0)}
+    assert [x.args[0] for x in caplog.records if x.name == decontamination.LOG.name] == [2, 4]
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = (
         "<title>No</title><nav><a href=x>Menu</a></nav><div class=sidebar><p>Side, text, here</p></div><div class=post><h1>Head</h1>Direct &amp; plain<p>One<br>"
