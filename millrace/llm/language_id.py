@@ -94,13 +94,15 @@ def gram_vectors() -> GramVectors:
 def fit_profiles(docs: DataFrame, max_docs: int = 20_000) -> Profiles:
     """Learn a profile per value of ``lang`` from the texts of ``docs`` (doc_id, text, lang).
 
-    Rows without a language or a letter teach nothing. Of a larger table about
-    ``max_docs`` rows are used, chosen by the hash of their doc_id.
+    Rows without a language or a letter teach nothing. Of a language with more
+    rows about ``max_docs`` are used, chosen by the hash of their doc_id; rarer
+    languages keep all of theirs.
     """
     docs = docs.where("lang is not null and text is not null")
-    share = max_docs / max(docs.count(), 1)
-    if share < 1:
-        docs = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    large = docs.groupBy("lang").count().where(F.col("count") > max_docs).collect()
+    if large:
+        bounds = F.create_map(*(F.lit(x) for row in large for x in (row["lang"], int(max_docs / row["count"] * (1 << 30)))))
+        docs = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.coalesce(bounds[F.col("lang")], F.lit(1 << 30)))
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vectors, sums = gram_vectors(), {}

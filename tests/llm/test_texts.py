@@ -115,6 +115,12 @@ def test_languages_and_quality_on_held_out_rows(spark, sf001):
     assert rule_ensemble.quality_scores(odd, labels.limit(0)).where("score between 0 and 1").count() == 3
 
 
+def test_rare_languages_are_learnt_from_a_large_corpus(spark):
+    rows = [(i, "common words", "common") for i in range(2000)] + [(5000 + i, f"{chr(97 + i // 2) * 9} rare", f"rare{i // 2}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.fit_profiles(docs, max_docs=50).languages == ["common", *(f"rare{i}" for i in range(10))]
+
+
 def test_only_texts_in_a_known_language_go_on(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
     held_out = docs.where(language_id.held_out()).where("text rlike '[a-zA-Z]'")
