@@ -5,8 +5,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from millrace.llm import binary_records, decontamination, language_id, line_dedup, near_dedup, ngram_quality, packing, page_text, rule_ensemble
+from pyspark.sql import functions as F
+
+from millrace.llm import (
+    binary_records,
+    decontamination,
+    language_id,
+    lexical_search,
+    line_dedup,
+    near_dedup,
+    ngram_quality,
+    packing,
+    page_text,
+    rule_ensemble,
+    vector_search,
+)
 from millrace.sources.shop import read_source
 
 
@@ -59,3 +72,13 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
     return packing.pack_documents(read_source(spark, source_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def benchmark_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item by the terms they share."""
+    return lexical_search.best_documents(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner products."""
+    return vector_search.nearest_vectors(read_source(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
