@@ -52,6 +52,12 @@ def customer_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     return retail.store_customer_analytics(lake, src.shop_orders, src.customers)
 
 
+def external_table(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Customer analytics as files in ``folder`` (a new one in the lake, if none is named), read through a shared table."""
+    lake, src = _setup(spark, source_dir)
+    return retail.share_customer_analytics(lake, src.shop_orders, src.customers, folder or f"{lake.root}/shared/customer_analytics")
+
+
 def sales_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders with per-customer sequence and running spend, stored clustered."""
     lake, src = _setup(spark, source_dir)
@@ -362,6 +368,13 @@ def payment_bronze_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.payment_bronze_stream(lake, _stream(spark, source_dir, "payment_files"))
 
 
+def payment_quarantine_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze payments that break a rule, streamed from the stored table, with the rules they break."""
+    lake, src = _setup(spark, source_dir)
+    payments.build_payment_layers(lake, src.payment_files, through="bronze")
+    return feeds.payment_quarantine_stream(lake).drop("ingestion_time", "source_file")
+
+
 def event_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming first-delivery deduplication of web events."""
     lake = Lake.scratch(spark)

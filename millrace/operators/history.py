@@ -39,6 +39,7 @@ from millrace.session import to_utc
 from millrace.sources.lake import Lake
 
 VERSION, CHANGE = "_version", "_change_type"
+OLDEST = "millrace.oldest_version"
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -118,13 +119,22 @@ class TrackedTable:
             return self._rebuilt(self.latest_version())
         return self._stored()
 
+    def _audited(self) -> DataFrame:
+        """Audit rows of the readable versions.
+
+        The change table itself says which version is its oldest, so that it
+        and the readable versions change in one step when history expires.
+        """
+        stored = {row.key: row.value for row in self.lake.properties(self.changes_table).collect()}
+        return self.lake.table(self.audit_table).where(F.col("version") >= int(stored.get(OLDEST, 0)))
+
     def history(self) -> DataFrame:
         """One row per readable version, newest first."""
-        return self.lake.table(self.audit_table).orderBy(F.col("version").desc())
+        return self._audited().orderBy(F.col("version").desc())
 
     def versions(self) -> list:
         """Audit rows of the readable versions (a handful of rows)."""
-        return self.lake.table(self.audit_table).orderBy("version").collect()
+        return self._audited().orderBy("version").collect()
 
     def latest_version(self) -> int:
         rows = self.versions()
@@ -133,7 +143,7 @@ class TrackedTable:
     def changes(self, start: int | None = None, end: int | None = None) -> DataFrame:
         """Change rows with ``start <= _version <= end`` (partitions pruned)."""
         df = self.lake.table(self.changes_table)
-        committed = self.lake.table(self.audit_table).select(F.col("version").cast("int").alias(VERSION))
+        committed = self._audited().select(F.col("version").cast("int").alias(VERSION))
         if start is not None:
             df = df.where(F.col(VERSION) >= start)
         if end is not None:
@@ -170,7 +180,7 @@ class TrackedTable:
     def timestamp_as_of(self, moment) -> DataFrame:
         """The rows of the latest version committed at or before ``moment``."""
         found = (
-            self.lake.table(self.audit_table)
+            self._audited()
             .where(F.col("timestamp") <= ts_lit(moment))
             .agg(F.max("version"))
             .first()[0]
@@ -243,21 +253,23 @@ class TrackedTable:
         The rows of ``keep_from`` become insert rows tagged ``keep_from``;
         later change rows stay.  Versions below ``keep_from`` stop being
         readable; ``keep_from`` and later read exactly as before.  The
-        change table is rewritten to a new folder and swapped in.
+        change table is rewritten to a new folder and swapped in, together
+        with the number of its oldest version; audit rows below it no longer
+        count, whether they have been removed yet or not.
         """
+        self._undo_unfinished()
         baseline = self.version_as_of(keep_from).withColumns(
             {VERSION: F.lit(keep_from), CHANGE: F.lit("insert")}
         )
         later = self.changes(start=keep_from + 1)
-        self.lake.replace(baseline.unionByName(later), self.changes_table, partition_by=(VERSION,))
-        audit = self.lake.table(self.audit_table).where(F.col("version") >= keep_from)
-        self.lake.replace(audit, self.audit_table)
+        oldest = {OLDEST: str(keep_from)}
+        self.lake.replace(baseline.unionByName(later), self.changes_table, partition_by=(VERSION,), properties=oldest)
+        self.lake.replace(self._audited(), self.audit_table)
 
     def expire_older_than(self, retain: dt.timedelta, clock) -> None:
         """Expire versions committed more than ``retain`` before ``clock``;
         the latest version always stays readable."""
-        audit = self.lake.table(self.audit_table)
-        bounds = audit.agg(
+        bounds = self._audited().agg(
             F.min("version").alias("first"),
             F.max("version").alias("last"),
             F.min(F.when(F.col("timestamp") >= ts_lit(to_utc(clock) - retain), F.col("version"))).alias("kept"),
@@ -293,10 +305,7 @@ class TrackedTable:
 
     def _write_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
         """Replace the rows of ``buckets``."""
-        # Checkpointed because the rows may be written back into the partitions they are read from.
-        after = rows.checkpoint()
-        self.lake.overwrite_partitions(after, self.name)
-        filled = {r[0] for r in after.select(BUCKET).distinct().collect()}
+        filled = {row[BUCKET] for row in self.lake.overwrite_partitions(rows, self.name)}
         self.lake.drop_partitions(self.name, [{BUCKET: b} for b in buckets if b not in filled])
 
     def _check_unique(self, written: DataFrame) -> None:

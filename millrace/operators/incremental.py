@@ -2,8 +2,9 @@
 
 Exact distinct counts and medians cannot be merged from partial results,
 so a refresh recomputes whole partitions: those the new rows touch are
-rebuilt from all source rows of the same partitions and written with a
-dynamic partition overwrite.  Untouched partitions keep their files.
+rebuilt from all source rows of the same partitions, written to a new folder
+and switched over one by one.  Untouched partitions keep their files, and a
+refresh that stops half way can simply run again.
 """
 
 from __future__ import annotations
@@ -42,9 +43,8 @@ def refresh_partitions(
     """
     if not touched:
         return lake.table(table)
-    fresh = rebuild(source.where(F.col(source_partition).isin(touched))).checkpoint()
-    lake.overwrite_partitions(fresh, table)
-    kept = set(touched_values(fresh, partition))
+    fresh = rebuild(source.where(F.col(source_partition).isin(touched)))
+    kept = {row[partition] for row in lake.overwrite_partitions(fresh, table)}
     emptied = [v for v in touched if v not in kept]
     lake.drop_partitions(table, [{partition: v} for v in emptied])
     return lake.table(table)

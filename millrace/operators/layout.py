@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.sources.lake import Lake
+from millrace.sources.staging import new_folder, stored
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
@@ -74,29 +76,55 @@ def sized_write(
 
 
 def compact_table(lake: Lake, table: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
-    """Rewrite ``table`` into about ``total bytes / target_bytes`` files.
+    """Gather the small files of ``table`` into files near ``target_bytes``.
 
-    The new files are written to a new folder, and the table is switched to
-    them only when they are complete.  A table already at or below that
-    file count is left as it is.
+    Whole files are packed into bins, one new file each, in one pass over
+    the table.  Partitions that need no fewer files than they have keep
+    theirs; the others are written to a new folder and switched to it when
+    it is complete.
     """
-    spark = lake.spark
-    # Many small files compress worse than a few large ones, so the first
-    # pass may overshoot; a second pass sized from the rewritten bytes settles it.
-    for _ in range(3):
-        files, size = file_stats(spark, lake.location(table))
-        wanted = file_count_for(size, target_bytes)
-        if files <= wanted + 1 and files > 0:
-            break
-        wanted = min(wanted, max(files - 1, 1))
-        parts = lake.partition_columns(table)
-        current = lake.table(table)
-        properties = _user_properties(lake, table)
-        rewritten = current.repartition(wanted, *parts) if parts else current.repartition(wanted)
-        lake.replace(rewritten, table, partition_by=parts, properties=properties)
+    parts = lake.partition_columns(table)
+    rows = lake.table(table)
+    columns = rows.columns
+    path, size = F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size")
+    files = stored(rows.select(*parts, path, size).distinct(), "table-files")
+    target_bytes = target_bytes / _shrinkage(lake, rows, files, target_bytes)
+
+    in_part = Window.partitionBy(*(parts or [F.lit(0)]))
+    before = F.sum("_size").over(in_part.orderBy("_path")) - F.col("_size")
+    bins = files.withColumns({"_bin": F.floor(before / target_bytes), "_files": F.count("*").over(in_part)})
+    bins = bins.withColumn("_bins", F.size(F.collect_set("_bin").over(in_part))).where("_files > _bins")
+    # Numbers for the new files, of which there is one for each bin: a short list, unlike that of the old ones.
+    numbers = bins.select(*parts, "_bin").distinct()
+    numbers = numbers.withColumn("_number", (F.row_number().over(Window.orderBy(*parts, "_bin")) - 1).cast("int"))
+    same = [bins[c].eqNullSafe(numbers[c]) for c in [*parts, "_bin"]]
+    places = stored(bins.join(numbers, reduce(lambda x, y: x & y, same)).select("_path", "_number"), "file-bins")
+    count = places.agg(F.max("_number")).first()[0]
+    if count is None:
+        return rows
+    packed = rows.select(*columns, path).join(places, "_path").repartitionById(count + 1, F.col("_number")).select(*columns)
+    if parts:
+        lake.overwrite_partitions(packed, table)
+    else:
+        lake.replace(packed, table, properties=_user_properties(lake, table))
     return lake.table(table)
 
 
+def _shrinkage(lake: Lake, rows: DataFrame, files: DataFrame, target_bytes: int) -> float:
+    """How much smaller rows get in one large file: measured on small files that fill about one."""
+    sample = files.where(F.col("_size") < target_bytes).orderBy("_size", "_path").limit(1000).collect()
+    chosen, total = [], 0
+    for row in sample:
+        if total < target_bytes:
+            chosen.append(row["_path"])
+            total += row["_size"]
+    if len(chosen) < 2:
+        return 1.0
+    folder = new_folder(lake.spark, "compaction-sample")
+    rows.where(F.col("_metadata.file_path").isin(chosen)).coalesce(1).write.parquet(folder)
+    return min(file_stats(lake.spark, folder)[1] / total, 1.0)
+
+
 # --- multi-column clustering (Z-order) ----------------------------------------------------------------
 def _ordinal(col: Column, dtype: T.DataType) -> Column:
     """An order-preserving number for a column value."""

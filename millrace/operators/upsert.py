@@ -1,12 +1,11 @@
-"""Keyed merges into lake tables: keep-latest upserts, first-delivery appends
-and replace-by-key refreshes.  All are idempotent, so replaying a batch
-after a restart changes nothing."""
+"""Keyed merges into lake tables: keep-latest upserts and first-delivery
+appends.  Both are idempotent, so replaying a batch after a restart changes
+nothing."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +48,7 @@ def upsert_latest(
         return
     stored = lake.table(table).where(F.col(BUCKET).isin(touched))
     merged = latest_per_key(stored.unionByName(latest), list(keys) + [BUCKET], list(order))
-    lake.overwrite_partitions(merged.checkpoint(), table)
+    lake.overwrite_partitions(merged, table)
 
 
 def append_first_deliveries(
@@ -68,15 +67,3 @@ def append_first_deliveries(
         return
     seen = lake.table(table).where(F.col(time_col) >= ts_lit(low) - F.expr(f"INTERVAL {int(horizon.total_seconds())} SECONDS"))
     lake.append(first.join(seen.select(key), key, "left_anti"), table)
-
-
-def replace_by_key(lake: Lake, table: str, updates: DataFrame, keys: Sequence[str], partition: str) -> None:
-    """Replace stored rows whose ``keys`` appear in ``updates`` (NULL-safe), keeping
-    the others, and rewrite only the ``partition`` values the updates touch."""
-    touched = [r[0] for r in updates.select(partition).distinct().collect()]
-    if not touched:
-        return
-    stored = lake.table(table).where(F.col(partition).isin(touched))
-    cond = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(updates[k]) for k in keys])
-    kept = stored.join(updates, cond, "left_anti")
-    lake.overwrite_partitions(kept.unionByName(updates.select(*stored.columns)).checkpoint(), table)

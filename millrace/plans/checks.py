@@ -14,7 +14,7 @@ from millrace.operators.quality import (
     reconcile_totals,
 )
 from millrace.operators.sequence import running_scan
-from millrace.plans.payments import SILVER_TRANSACTIONS_SQL
+from millrace.plans.payments import SILVER_TRANSACTIONS_SQL, clean_amount, clean_currency
 from millrace.plans.retail import CUSTOMER_ANALYTICS_SQL, SALES_CLUSTERED_SQL, SALES_SINCE, SALES_SUMMARY_SQL
 from millrace.session import DEFAULT_AS_OF, to_date
 from millrace.sources.lake import Lake
@@ -68,15 +68,26 @@ def recheck_running_total(clustered: DataFrame, customer_ids=None) -> DataFrame:
     return scanned.drop("_seq", "_prev")
 
 
-def payment_constraint_rules(as_of=DEFAULT_AS_OF) -> dict:
-    """Write constraints of the cleaned payments table."""
+def payment_constraint_rules(as_of=DEFAULT_AS_OF, amount=None, currency=None, date=None) -> dict:
+    """Write constraints of the cleaned payments table; the columns to check may be given as expressions."""
+    amount, currency, date = (
+        F.col(name) if given is None else given
+        for name, given in (("amount", amount), ("currency_code", currency), ("transaction_date", date))
+    )
     return {
-        "valid_amount": F.col("amount") > 0,
-        "valid_currency": F.col("currency_code").isin(list(ALLOWED_CURRENCIES)),
-        "future_date_check": F.col("transaction_date") <= date_lit(to_date(as_of)),
+        "valid_amount": amount > 0,
+        "valid_currency": currency.isin(list(ALLOWED_CURRENCIES)),
+        "future_date_check": date <= date_lit(to_date(as_of)),
     }
 
 
+def failed_payment_rules(as_of=DEFAULT_AS_OF) -> F.Column:
+    """Names of the constraints that a bronze payment would break once cleaned; a null result breaks one too."""
+    rules = payment_constraint_rules(as_of, clean_amount(), clean_currency(), F.to_date("transaction_timestamp"))
+    names = [F.when(F.coalesce(holds, F.lit(False)), F.lit(None)).otherwise(F.lit(name)) for name, holds in rules.items()]
+    return F.array_compact(F.array(*names))
+
+
 def checked_write(lake: Lake, df: DataFrame, table: str, rules: dict, partition_by=()) -> DataFrame:
     """Write ``df`` to ``table`` only if no row breaks ``rules``.
 

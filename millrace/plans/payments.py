@@ -63,21 +63,29 @@ def bronze_transactions(raw: DataFrame, ingestion_time=DEFAULT_AS_OF) -> DataFra
     )
 
 
+def clean_amount() -> F.Column:
+    """The amount that a raw text stands for: 0 if blank, null if it isn't a number that fits."""
+    text = F.col("amount")
+    blank = text.isNull() | (F.regexp_replace(text, r"^\s+|\s+$", "") == "")
+    return F.when(blank, F.lit(0).cast("decimal(10,2)")).otherwise(parse_amount(text))
+
+
+def clean_currency() -> F.Column:
+    return F.coalesce(F.col("currency_code"), F.lit("USD"))
+
+
 def silver_transactions(bronze: DataFrame, as_of=DEFAULT_AS_OF, lookback_days: int = 1) -> DataFrame:
     """Parse amounts, default the currency, band sizes, build a point and flag
     valid rows, for rows ingested in the last ``lookback_days`` days."""
     since = to_utc(as_of) - dt.timedelta(days=lookback_days)
-    text = F.col("amount")
-    blank = text.isNull() | (F.regexp_replace(text, r"^\s+|\s+$", "") == "")
-    amount = F.when(blank, F.lit(0).cast("decimal(10,2)")).otherwise(parse_amount(text))
-    parsed = bronze.where(F.col("ingestion_time") >= ts_lit(since)).withColumn("_amount", amount)
+    parsed = bronze.where(F.col("ingestion_time") >= ts_lit(since)).withColumn("_amount", clean_amount())
     a = F.col("_amount")
     return parsed.select(
         "transaction_id",
         "customer_id",
         "merchant_id",
         a.alias("amount"),
-        F.coalesce(F.col("currency_code"), F.lit("USD")).alias("currency_code"),
+        clean_currency().alias("currency_code"),
         F.to_date("transaction_timestamp").alias("transaction_date"),
         "transaction_timestamp",
         F.when(a.isNotNull(), band_below(a, [(10, "Micro"), (100, "Small"), (1000, "Medium")], "Large")).alias(
@@ -180,7 +188,7 @@ FROM payment_files
 # Text amount parsed as in silver: trimmed, a plain signed decimal, rounded
 # half up to cents, NULL when it does not fit DECIMAL(10,2).
 _TRIMMED_SQL = "regexp_replace(amount, '^\\s+|\\s+$', '', 'g')"
-_PARSED_AMOUNT_SQL = f"""
+PARSED_AMOUNT_SQL = f"""
 CASE WHEN regexp_matches({_TRIMMED_SQL}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
           AND abs(TRY_CAST({_TRIMMED_SQL} AS DECIMAL(38,10))) < 99999999.995
      THEN CAST(round(TRY_CAST({_TRIMMED_SQL} AS DECIMAL(38,10)), 2) AS DECIMAL(10,2))
@@ -189,7 +197,7 @@ END"""
 SILVER_TRANSACTIONS_SQL = f"""
 WITH p AS (
   SELECT *, CASE WHEN amount IS NULL OR {_TRIMMED_SQL} = '' THEN CAST(0 AS DECIMAL(10,2))
-                 ELSE {_PARSED_AMOUNT_SQL} END AS amt
+                 ELSE {PARSED_AMOUNT_SQL} END AS amt
   FROM payment_files
 )
 SELECT transaction_id, customer_id, merchant_id, amt AS amount,

@@ -142,6 +142,24 @@ def store_customer_analytics(
     return stored.select(*df.columns)
 
 
+def share_customer_analytics(
+    lake: Lake, orders: DataFrame, customers: DataFrame, folder: str, table: str = "customer_analytics_shared"
+) -> DataFrame:
+    """Write customer analytics to ``folder``, for other tools to read and to outlive the table.
+
+    The table that wrote the files is dropped, which leaves them in place, and
+    ``table`` is found again from the files alone: columns from their footers,
+    partitions from the subfolders by year and month.
+    """
+    df = customer_analytics(orders, customers)
+    partitions = ("year", "month")
+    lake.write_folder(df, folder, partitions)
+    lake.register("customer_analytics", df.schema, folder, partitions)
+    lake.spark.sql(f"DROP TABLE {lake.qualified('customer_analytics')}")
+    lake.register(table, lake.spark.read.parquet(folder).schema, folder, partitions)
+    return lake.spark.table(lake.qualified(table)).select(*df.columns)
+
+
 CUSTOMER_ANALYTICS_SQL = """
 WITH o AS (
   SELECT o.customer_id, o.order_id, o.order_date, o.order_amount

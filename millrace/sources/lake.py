@@ -3,8 +3,8 @@
 Every write goes to a new folder under ``<root>/<table>/`` and the catalog
 entry is then pointed at it, so a table can be rebuilt from itself, a
 half-written replacement is never visible, and a rerun never trips over
-files left by an earlier session.  Partitioned tables can also be refreshed
-in place, one partition at a time (dynamic partition overwrite).
+files left by an earlier session.  Single partitions are replaced in the same
+way: written to a new folder first, then switched to it one by one.
 """
 
 from __future__ import annotations
@@ -12,14 +12,19 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.session import checkpoint_root, ensure_utc
 
 _write_seq = itertools.count()
 
+# Folders that this process has created; nothing else is ever deleted or replaced.
+_own_folders: set[str] = set()
+
 
 def schema_ddl(schema: StructType) -> str:
     """Column list of ``schema`` as SQL DDL text."""
@@ -73,7 +78,9 @@ class Lake:
         return f"`{self.database}`.`{table}`"
 
     def new_location(self, table: str) -> str:
-        return f"{self.root}/{table}/w{next(_write_seq):05d}-{uuid.uuid4().hex[:8]}"
+        location = f"{self.root}/{table}/w{next(_write_seq):05d}-{uuid.uuid4().hex[:8]}"
+        _own_folders.add(location)
+        return location
 
     def exists(self, table: str) -> bool:
         """Whether ``table`` is in the catalog *and* stored under this lake's root.
@@ -93,6 +100,10 @@ class Lake:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def stream(self, table: str, max_files_per_trigger: int = 1000) -> DataFrame:
+        """The stored table as a stream: its rows now, then those appended to it."""
+        return self.spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).table(self.qualified(table))
+
     def location(self, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
         found = rows.where("col_name = 'Location'").select("data_type").first()
@@ -178,23 +189,71 @@ class Lake:
         target = self.table(table)
         df.select(*target.columns).write.insertInto(self.qualified(table))
 
-    def overwrite_partitions(self, df: DataFrame, table: str) -> None:
-        """Replace only the partitions of ``table`` that ``df`` has rows for."""
-        target = self.table(table)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            df.select(*target.columns).write.mode("overwrite").insertInto(self.qualified(table))
-        finally:
-            self.spark.conf.set(key, before)
+    def write_folder(self, df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """Write ``df`` as Parquet to a folder that the caller names.
+
+        Files that this process wrote there before are replaced. A folder that
+        exists already otherwise is refused: its files may be someone else's.
+        """
+        folder = folder.rstrip("/")
+        mode = "overwrite" if folder in _own_folders else "errorifexists"
+        df.write.mode(mode).partitionBy(*partition_by).parquet(folder)
+        _own_folders.add(folder)
+
+    def discard(self, folder: str) -> None:
+        """Delete a folder, or a part of one, that this process has created."""
+        if not any(folder == own or folder.startswith(f"{own}/") for own in _own_folders):
+            raise ValueError(f"not a folder of this run: {folder}")
+        store, path = self._in_store(folder)
+        store.delete(path, True)
+
+    def subfolders(self, folder: str) -> list[str]:
+        """Names of the folders in ``folder``; none if it doesn't exist."""
+        store, path = self._in_store(folder)
+        return [x.getPath().getName() for x in store.listStatus(path) if x.isDirectory()] if store.exists(path) else []
+
+    def _in_store(self, folder: str):
+        """The store that holds ``folder`` and its path there."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def overwrite_partitions(self, df: DataFrame, table: str, location: str | None = None) -> list[Row]:
+        """Replace only the partitions of ``table`` that ``df`` has rows for; return their values.
+
+        The rows are written to a new folder (``location``, if given), which ``df`` may be read beside.
+        Only when it is complete do the catalog's partitions move there, one
+        after another, so a stop at any point leaves each partition with
+        either its old rows or its new ones.
+        """
+        parts = self.partition_columns(table)
+        schema = self.table(table).schema
+        location = location or self.new_location(table)
+        df.select(*schema.names).write.partitionBy(*parts).parquet(location)
+        files = self.spark.read.schema(schema).parquet(location)
+        path = F.min(F.col("_metadata.file_path")).alias("_path")
+        written = files.groupBy(*parts).agg(path).collect()
+        stored = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()}
+        added = []
+        for row in written:
+            folder = unquote(row["_path"]).rpartition("/")[0]
+            spec = f"PARTITION ({self._partition_values({c: row[c] for c in parts})})"
+            if "/".join(folder.split("/")[-len(parts):]) in stored:
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} {spec} SET LOCATION '{_quote(folder)}'")
+            else:
+                added.append(f"{spec} LOCATION '{_quote(folder)}'")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {' '.join(added)}")
+        return [Row(**{c: row[c] for c in parts}) for row in written]
+
+    @staticmethod
+    def _partition_values(spec: Mapping[str, object]) -> str:
+        return ", ".join(f"`{k}` = " + ("null" if v is None else f"'{_quote(str(v))}'") for k, v in spec.items())
 
     def drop_partitions(self, table: str, specs: Iterable[Mapping[str, object]]) -> None:
         """Drop the listed partitions from the catalog entry of ``table``."""
         for spec in specs:
-            parts = ", ".join(f"`{k}` = '{_quote(str(v))}'" for k, v in spec.items())
             self.spark.sql(
-                f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({parts})"
+                f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({self._partition_values(spec)})"
             )
 
     def set_properties(self, table: str, properties: Mapping[str, str]) -> None:

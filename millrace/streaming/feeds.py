@@ -20,10 +20,10 @@ from millrace.functions.columns import plain_number, sha256_hex, ts_lit, utc_tex
 from millrace.operators.upsert import (
     append_first_deliveries,
     create_keyed_table,
-    replace_by_key,
     upsert_latest,
 )
-from millrace.plans.payments import bronze_transactions
+from millrace.plans.checks import failed_payment_rules
+from millrace.plans.payments import PARSED_AMOUNT_SQL, BRONZE_TRANSACTIONS_SQL, bronze_transactions
 from millrace.session import DEFAULT_AS_OF
 from millrace.sources.lake import Lake
 
@@ -116,6 +116,39 @@ def payment_bronze_stream(lake: Lake, stream: DataFrame) -> DataFrame:
     return lake.table("bronze_transactions_stream")
 
 
+# --- payments that break a rule -------------------------------------------------------
+BATCH = "_batch"
+CLEAN_PAYMENTS, QUARANTINED_PAYMENTS = "clean_payments", "quarantined_payments"
+
+
+def payment_quarantine_stream(
+    lake: Lake, source: str = "bronze_transactions", as_of=DEFAULT_AS_OF, max_files_per_trigger: int = 1000
+) -> DataFrame:
+    """Stream the stored table ``source`` through the payment rules.
+
+    Rows that keep all of them go to ``clean_payments``, the others to
+    ``quarantined_payments`` with the names of the rules they break.  Both
+    tables are partitioned by the number of the batch.  A batch that is
+    repeated after a stop replaces its own partitions, so that every bronze
+    row is in one of the tables exactly once.
+    """
+    bronze = lake.stream(source, max_files_per_trigger)
+    judged = bronze.withColumn("failed_rules", failed_payment_rules(as_of))
+    tables = {CLEAN_PAYMENTS: judged.drop("failed_rules"), QUARANTINED_PAYMENTS: judged}
+    for table, rows in tables.items():
+        if not lake.exists(table):
+            lake.create_empty(table, rows.withColumn(BATCH, F.lit(0).cast("bigint")).schema, partition_by=(BATCH,))
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        numbered = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        failed = F.size("failed_rules") > 0
+        lake.overwrite_partitions(numbered.where(~failed), CLEAN_PAYMENTS)
+        lake.overwrite_partitions(numbered.where(failed), QUARANTINED_PAYMENTS)
+
+    run_available(judged.writeStream.foreachBatch(split), lake, QUARANTINED_PAYMENTS)
+    return lake.table(QUARANTINED_PAYMENTS).drop(BATCH)
+
+
 # --- first-delivery deduplication ---------------------------------------------------------
 def event_dedup_stream(
     lake: Lake, stream: DataFrame, horizon: dt.timedelta = dt.timedelta(days=1), table: str = "web_events_dedup"
@@ -137,73 +170,41 @@ def event_dedup_stream(
 
 
 # --- hourly windows with late data -------------------------------------------------------------
-HOURLY_STREAM_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("source_system", T.StringType()),
-        T.StructField("event_count", T.LongType()),
-        T.StructField("error_count", T.LongType()),
-        T.StructField("success_count", T.LongType()),
-        T.StructField("total_duration_ms", T.LongType()),
-        T.StructField("max_duration_ms", T.IntegerType()),
-        T.StructField("window_day", T.DateType()),
-    ]
-)
-
+def hourly_event_windows(events: DataFrame) -> DataFrame:
+    """Event counts per fixed hour of event time, type and source."""
+    duration = F.col("duration_ms")
+    return events.groupBy(F.window("event_timestamp", "1 hour").alias("w"), "event_type", "source_system").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(F.col("error_code").isNotNull()).alias("error_count"),
+        F.count_if(F.col("success_flag")).alias("success_count"),
+        F.sum(duration).cast("bigint").alias("total_duration_ms"),
+        F.max(duration).alias("max_duration_ms"),
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*").drop("w")
 
-def hourly_event_windows(events: DataFrame, lateness: str | None = "5 days") -> DataFrame:
-    """Event counts per fixed hour of event time, type and source.
 
-    With ``lateness`` set, a watermark keeps window state that long after
-    the latest event seen, so rows arriving up to that late still count.
-    """
-    if lateness:
-        events = events.withWatermark("event_timestamp", lateness)
-    duration = F.col("duration_ms")
-    return (
-        events.groupBy(F.window("event_timestamp", "1 hour").alias("w"), "event_type", "source_system")
-        .agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.count_if(F.col("error_code").isNotNull()).alias("error_count"),
-            F.count_if(F.col("success_flag")).alias("success_count"),
-            F.sum(duration).cast("bigint").alias("total_duration_ms"),
-            F.max(duration).alias("max_duration_ms"),
-        )
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "event_type",
-            "source_system",
-            "event_count",
-            "error_count",
-            "success_count",
-            "total_duration_ms",
-            "max_duration_ms",
-            F.to_date(F.col("w.start")).alias("window_day"),
-        )
-    )
+def merged_windows(parts: DataFrame) -> DataFrame:
+    """One row per window from the windows of several batches."""
+    keys = ["window_start", "window_end", "event_type", "source_system"]
+    sums = [F.sum(x).alias(x) for x in ("event_count", "error_count", "success_count", "total_duration_ms")]
+    return parts.groupBy(*keys).agg(*sums, F.max("max_duration_ms").alias("max_duration_ms"))
 
 
-def hourly_metrics_stream(
-    lake: Lake, stream: DataFrame, lateness: str = "5 days", table: str = "hourly_metrics_stream"
-) -> DataFrame:
-    """Maintain hourly windows in ``table`` (partitioned by day).
+def hourly_metrics_stream(lake: Lake, stream: DataFrame, table: str = "hourly_metrics_stream") -> DataFrame:
+    """Maintain hourly windows of event time, however late the events come.
 
-    The stream runs in update mode: each micro-batch carries the full new
-    values of the windows it touched, which replace the stored rows of the
-    same window, type and source; only the touched days are rewritten.
+    Every batch stores the windows of its own events in a partition of
+    ``table``, and readers add them up.  No window ever closes, and no state is
+    kept for it; a batch that is repeated after a stop replaces its partition.
     """
     if not lake.exists(table):
-        lake.create_empty(table, HOURLY_STREAM_SCHEMA, partition_by=("window_day",))
+        schema = hourly_event_windows(lake.spark.createDataFrame([], stream.schema)).schema
+        lake.create_empty(table, T.StructType([*schema, T.StructField(BATCH, T.LongType())]), partition_by=(BATCH,))
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        replace_by_key(lake, table, batch, ["window_start", "event_type", "source_system"], "window_day")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lake.overwrite_partitions(hourly_event_windows(batch).withColumn(BATCH, F.lit(batch_id)), table)
 
-    writer = hourly_event_windows(stream, lateness).writeStream.outputMode("update").foreachBatch(reused_batch(merge))
-    run_available(writer, lake, table)
-    return lake.table(table).drop("window_day")
+    run_available(stream.writeStream.foreachBatch(store), lake, table)
+    return merged_windows(lake.table(table))
 
 
 # --- current stock per product and warehouse -----------------------------------------------------------
@@ -253,6 +254,18 @@ SELECT update_id, product_id, warehouse_id, available_quantity, reserved_quantit
 FROM stock_updates WHERE last_updated IS NOT NULL
 """
 
+QUARANTINED_PAYMENTS_SQL = f"""
+WITH p AS (
+  SELECT * EXCLUDE (ingestion_time, source_file), list_filter([
+    CASE WHEN coalesce({PARSED_AMOUNT_SQL} > 0, false) THEN NULL ELSE 'valid_amount' END,
+    CASE WHEN coalesce(currency_code, 'USD') IN ('USD', 'EUR', 'GBP') THEN NULL ELSE 'valid_currency' END,
+    CASE WHEN CAST(transaction_timestamp AS DATE) <= DATE '2024-11-01' THEN NULL ELSE 'future_date_check' END],
+    lambda x: x IS NOT NULL) AS failed_rules
+  FROM ({BRONZE_TRANSACTIONS_SQL})
+)
+SELECT * FROM p WHERE len(failed_rules) > 0
+"""
+
 FIRST_DELIVERY_EVENTS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
