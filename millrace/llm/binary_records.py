@@ -90,8 +90,8 @@ def write_records(docs: DataFrame, tokenizer_path: str, end_id: int = 0, file_by
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in _blocks(batch):
-                rows = zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True)
-                records = [frame(doc, np.frombuffer(encoder.encode(text) + end, "<u4").astype(f"<u{encoder.bytes_per_id}")) for doc, text in rows]
+                rows = zip(part["doc_id"].to_pylist(), encoder.encode_all(part["text"].to_pylist()), strict=True)
+                records = [frame(doc, np.frombuffer(ids + end, "<u4").astype(f"<u{encoder.bytes_per_id}")) for doc, ids in rows]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     # The text's hash deals out and orders the rows of a doc_id that repeats.

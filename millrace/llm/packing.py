@@ -39,9 +39,9 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text.as_py()) + end
-                doc_id = doc_id.as_py()
+            texts = (x.as_py() for x in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(texts), strict=True):
+                ids += end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, n, n * capacity, len(part) // 4, zlib.crc32(part)))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 
 # Unicode white space, as a character class. Byte-level and word-level BPE
 # vocabularies never join characters across the border from a word to the
@@ -16,18 +18,51 @@ WORD = re.compile(f"[^{SPACE}]+")
 SPACED_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 BORDER = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
+# What can be encoded side by side: a word with a single space before it at most.
+SIMPLE_WORD = re.compile(f" ?[^{SPACE}\x7f]+")
+
 SLICE_CHARS = 1 << 20
-REMEMBERED_WORDS = 600_000
+TOGETHER_CHARS = 1 << 18
+REMEMBERED_WORDS = 400_000
+
+
+class Memory(dict):
+    """Ids of words seen twice or more. Words seen once wait in ``once``, which is emptied when it is full.
+
+    In most corpora half of the words never come again, so they aren't worth the room for long.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.once: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.once[word]
+
+    def take_up(self, words: set[str]) -> list[str]:
+        """Note that ``words`` are seen again, and return those to be encoded."""
+        if len(self) > REMEMBERED_WORDS:
+            for word in list(itertools.islice(self, REMEMBERED_WORDS // 2)):
+                del self[word]
+        if len(self.once) > REMEMBERED_WORDS:
+            self.once.clear()
+        new = []
+        for word in words:
+            if word not in self:
+                if (ids := self.once.pop(word, None)) is not None:
+                    self[word] = ids
+                else:
+                    new.append(word)
+        return new
 
 
 class TokenIds:
     """Encodes texts with a BPE tokenizer file of the ``tokenizers`` library.
 
     ``encode`` gives the ids of one text as little-endian unsigned 32-bit
-    integers. Each distinct word is encoded once and remembered; the memory is
-    emptied at ``REMEMBERED_WORDS``, and long texts are taken in slices that
-    end at word borders, so memory stays bounded. Strings of special tokens
-    inside a text are ordinary text.
+    integers, the same as the library gives for the whole text. Words seen
+    before are remembered within bounds, and long texts are taken in slices
+    that end at word borders, so memory stays bounded.
     """
 
     def __init__(self, path: str):
@@ -35,29 +70,54 @@ class TokenIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        plain, spaced = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a", " a"))
-        self.words = WORD if plain == spaced else SPACED_WORD
+        self.known = Memory()
+        plain, spaced = (self._ids(x) for x in ("a", " a"))
+        self.words, self.border = (WORD, " \x7f ") if len(plain) == len(spaced) and (plain == spaced).all() else (SPACED_WORD, "\n")
+        self.mark = self._ids(self.border)
 
     @property
     def bytes_per_id(self) -> int:
         return 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self._slice, _slices(text or "")))
-
-    def _slice(self, text: str) -> bytes:
-        words = self.words.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            new = [word for word in set(words) if word not in self.known]
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, encoded, strict=True))
-            return b"".join(map(self.known.__getitem__, words))
+        return b"".join(ids for part in _slices(text or "") for ids in self._together([part]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text. Short texts are taken together, as they share most of their words."""
+        waiting, chars = [], 0
+        for text in texts:
+            if chars + len(text or "") > TOGETHER_CHARS:
+                yield from self._together(waiting)
+                waiting, chars = [], 0
+            if len(text or "") > TOGETHER_CHARS:
+                yield self.encode(text)
+            else:
+                waiting.append(text or "")
+                chars += len(text or "")
+        yield from self._together(waiting)
+
+    def _together(self, texts: list[str]) -> list[bytes]:
+        words = [self.words.findall(x) for x in texts]
+        if new := self.known.take_up(set().union(*words)):
+            self.known.once.update(self._encoded(new))
+        return [b"".join(map(self.known.__getitem__, x)) for x in words]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word. Most are encoded in one text, with a border between them that has an id of its own."""
+        simple = list(filter(SIMPLE_WORD.fullmatch, words)) if len(self.mark) == 1 else []
+        found = {}
+        if simple:
+            ids = self._ids(self.border.join(simple))
+            ends = 4 * np.flatnonzero(ids == self.mark[0])
+            data = ids.tobytes()
+            starts = [0, *(ends + 4).tolist()]
+            found = {word: data[start:end] for word, start, end in zip(simple, starts, [*ends.tolist(), len(data)], strict=True)}
+        if len(simple) < len(words):
+            found |= {word: self._ids(word).tobytes() for word in words if word not in found}
+        return found
 
 
 def _slices(text: str) -> Iterator[str]:
