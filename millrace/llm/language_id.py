@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
 REMEMBERED_GRAMS = 40_000
+GRAMS_AT_ONCE = 4096
 UNDETERMINED = "und"
 CODE_BITS = 21  # of a Unicode code point
 # Cosine with the nearest profile from which a text counts as written in a known language. Letters at random stay
 # below 0.2 and most texts in a language without a profile below 0.3; all of 987 held-out texts with enough letters lay above.
 MIN_COSINE = 0.3
-# A text with fewer letters says too little to be rejected: of 12 held-out ones with 20 to 49 letters, 2 lay below.
-MIN_LETTERS = 50
+# The less a text says, the lower its cosine: one with this many letters has to reach half of it. Of held-out
+# passages of 10 to 300 letters 2 % at most lay below, of random letters from 20 on nearly all.
+HALF_LETTERS = 50
 
 
 @dataclass
@@ -51,7 +53,7 @@ def _letter_vector(code: int) -> np.ndarray:
 
 
 class GramVectors:
-    """Vectors of grams, remembered up to a bound."""
+    """Vectors of grams, remembered up to a bound: when the rows are full, all are forgotten."""
 
     def __init__(self):
         self.row: dict[int, int] = {}
@@ -70,15 +72,17 @@ class GramVectors:
             return None
         grams, counts = np.unique(grams, return_counts=True)
         total = np.zeros(DIMENSIONS, np.float32)
-        for at in range(0, len(grams), 4096):
-            rows = [self._row(x) for x in grams[at : at + 4096].tolist()]
-            total += np.sqrt(counts[at : at + 4096]).astype(np.float32) @ self.rows[rows].astype(np.float32)
+        for at in range(0, len(grams), GRAMS_AT_ONCE):
+            if len(self.row) + GRAMS_AT_ONCE > REMEMBERED_GRAMS:
+                self.row.clear()
+            rows = [self._row(x) for x in grams[at : at + GRAMS_AT_ONCE].tolist()]
+            total += np.sqrt(counts[at : at + GRAMS_AT_ONCE]).astype(np.float32) @ self.rows[rows].astype(np.float32)
         return total / (np.linalg.norm(total) or 1)
 
     def _row(self, gram: int) -> int:
         row = self.row.get(gram)
         if row is None:
-            row = self.row[gram] = len(self.row) % REMEMBERED_GRAMS
+            row = self.row[gram] = len(self.row)
             mask = (1 << CODE_BITS) - 1
             first, second, third = gram >> 2 * CODE_BITS, gram >> CODE_BITS & mask, gram & mask
             self.rows[row] = np.roll(_letter_vector(first), 2) * np.roll(_letter_vector(second), 1) * _letter_vector(third)
@@ -130,7 +134,9 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """Add lang_pred and score (the cosine, 0 at least) to ``docs`` by their whole text.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text
-    when there is no profile. Columns of these two names are replaced.
+    when there is no profile; of equal cosines the first language in order
+    counts. Rows that repeat are identified each. Columns of these two names
+    are replaced.
     """
 
     def predict(texts: pa.Array) -> Iterator[tuple[str, float]]:
@@ -164,15 +170,16 @@ def in_known_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """The rows of ``docs`` whose text reads like one of the profiles' languages.
 
     What counts is the cosine with the whole profile, which stays high where
-    two profiles are of nearly the same language. Short texts need a letter
-    only, as do all texts when there is no profile.
+    two profiles are of nearly the same language. Short texts need less of it.
+    Without any profile all texts with a letter stay.
     """
 
     def known(text: str | None) -> bool:
         vector = gram_vectors().text_vector(text)
         if vector is None or not profiles.languages:
             return vector is not None
-        return float((profiles.whole @ vector).max()) >= MIN_COSINE or sum(map(str.isalpha, text)) < MIN_LETTERS
+        letters = sum(map(str.isalpha, text))
+        return float((profiles.whole @ vector).max()) >= MIN_COSINE * letters / (letters + HALF_LETTERS)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
