@@ -1,7 +1,7 @@
 """Quality rules: fixed limits on repetition, then a calibrated n-gram classifier.
 
 The classifier is a logistic regression over hashed words and hashed runs of
-four bytes. A text's score is the mean weight of its words plus that of its
+four characters. A text's score is the mean weight of its words plus that of its
 runs, so scoring is a table lookup. Platt scaling on examples that the
 regression has not seen turns scores into probabilities.
 """
@@ -22,6 +22,8 @@ from millrace.llm.words import Words, flattened
 HASH_BITS = 15
 BUCKETS = 1 << HASH_BITS
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+CHARACTER_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+RUN = 4  # characters
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -80,16 +82,21 @@ def _in_repeated_window(words: Words) -> np.ndarray:
 
 def text_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed features in order of their text: text, bucket, and weight (one over the text's number of such features)."""
-    data = np.frombuffer(b"\0".join(x.as_py().encode() for x in words.texts) + b"\0\0\0\0", np.uint8).astype(np.uint64)
-    ends = np.cumsum([x.as_buffer().size + 1 for x in words.texts])
-    runs = data[:-3] | data[1:-2] << np.uint64(8) | data[2:-1] << np.uint64(16) | data[3:] << np.uint64(24)
-    run_rows = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    runs = _hashed(runs[: len(run_rows)] + np.uint64(1))
+    texts = words.texts.to_pylist()
+    lengths = np.array([len(x) for x in texts], np.int64)
+    padding = "\0" * RUN  # a text's last runs end in it, and never in the next text
+    codes = np.frombuffer(padding.join([*texts, ""]).encode("utf-32-le"), "<u4").astype(np.uint64)
+    run_rows = np.repeat(np.arange(len(texts)), lengths + 1)
+    starts = np.arange(len(run_rows)) + run_rows * (RUN - 1)
+    runs = np.zeros(len(starts), np.uint64)
+    for place in range(RUN):
+        runs = runs * CHARACTER_FACTOR + codes[starts + place]
+    runs = _hashed(runs + np.uint64(1))
     word_buckets = _hashed(words.hashes())[words.ids] + BUCKETS
     rows = np.concatenate((words.rows, run_rows))
     buckets = np.concatenate((word_buckets, runs))
     per_word = 1 / np.maximum(np.bincount(words.rows, minlength=len(words.texts)), 1)
-    per_run = 1 / np.diff(ends, prepend=0)
+    per_run = 1 / (lengths + 1)
     return rows, buckets, np.concatenate((per_word[words.rows], per_run[run_rows]))
 
 
@@ -179,7 +186,9 @@ def apply_rules(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept and probability. A null or empty text has
-    no words and fails the fixed limits. Other columns are ignored.
+    no words and fails the fixed limits. Rows that repeat a doc_id are judged
+    each by their own text, and no row's verdict depends on others. A text right
+    at a limit passes it. Other columns are ignored.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
