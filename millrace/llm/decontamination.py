@@ -3,13 +3,12 @@
 Pigeonhole: a copy of a test item with at most k edits still holds one of
 k + 1 pieces of the item unchanged. An Aho-Corasick automaton finds the pieces
 in one pass over a text, and Myers' bit-parallel algorithm computes the edit
-distance around each hit. Short items are found without edits, as whole words.
+distance around each hit. Short items are found as whole words.
 """
 
 from __future__ import annotations
 
 import functools
-import logging
 import re
 from collections.abc import Iterator
 
@@ -18,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.words import free_name
 from millrace.sources.staging import with_row_keys
 
-LOG = logging.getLogger(__name__)
 # Letters and digits in lower case, with a single space for all between them.
 BETWEEN = re.compile(r"[\W_]+")
 # Letters of scripts that put no spaces between words.
@@ -28,7 +27,7 @@ UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u34
 # Items with fewer characters, such as "yes" or "in 1984", stand in texts that never saw the benchmark.
 TELLING_CHARS = 10
 BLOCK_CHARS = 1 << 20
-MATCH_SCHEMA = "doc_id long, item_id long, edits long"
+MATCH_SCHEMA = "doc_id long, item_id long, edits long, item_chars long"
 
 
 def plain(text: str | None) -> str:
@@ -53,7 +52,7 @@ class Pattern:
 class ItemMatcher:
     """Finds test items in texts with at most ``edit_share`` of their characters changed.
 
-    Items of fewer than ``min_chars`` characters have to stand there unchanged, between word borders.
+    Items of fewer than ``min_chars`` characters have to stand between word borders.
 
     The pigeonhole holds for pairs of pieces too: of the pairs in a copy within
     the budget, one has at most one edit. A hit is therefore checked on its
@@ -64,7 +63,7 @@ class ItemMatcher:
         self.pieces = ahocorasick.Automaton()
         found: dict[str, list[tuple[int, int, Pattern, Pattern]]] = {}
         for item_id, text in items:
-            budget = int(len(text) * edit_share) if len(text) >= min_chars else 0
+            budget = int(len(text) * edit_share)
             if len(text) < min_chars:
                 text = " " * (not UNSPACED.match(text[0])) + text + " " * (not UNSPACED.match(text[-1]))
             whole = Pattern(text, 0, budget)
@@ -122,14 +121,12 @@ def _matcher(items: tuple[tuple[int, str], ...], edit_share: float, min_chars: i
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
-    """The test items in blocks of about BLOCK_CHARS characters; those too short to be telling are logged instead."""
+    """The test items in blocks of about BLOCK_CHARS characters."""
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").toLocalIterator():
-        if len(text := plain(row.text)) >= TELLING_CHARS:
+        if text := plain(row.text):
             block.append((row.item_id, text))
             size += len(text)
-        else:
-            LOG.warning("Benchmark item %s is too short to be searched: %r", row.item_id, row.text)
         if size >= BLOCK_CHARS:
             yield tuple(block)
             block, size = [], 0
@@ -138,15 +135,17 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, min_chars: int = 30) -> DataFrame:
-    """Pairs of a document and a test item found in it: doc_id, item_id, edits (the fewest).
+    """Pairs of a document and a test item found in it: doc_id, item_id, edits (the fewest), item_chars.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored. Texts are compared by their letters and digits in lower case.
-    Items shorter than ``min_chars`` in that form are found as whole words
-    without edits. Those under TELLING_CHARS and null texts match nothing and
-    are logged as warnings; null item_ids match nothing. A null doc_id is reported as null. Rows that repeat a doc_id
-    or an item_id give one row per pair. The benchmark is taken in blocks of
-    bounded size, and every block is held against all documents.
+    Items shorter than ``min_chars`` in that form are found as whole words.
+    A short item, such as "in 1984", also stands in texts that never saw the
+    benchmark; ``item_chars``, its length in that form, tells it from others.
+    Items without a letter or digit and null item_ids match nothing. A null
+    doc_id is reported as null. Rows that repeat a doc_id or an item_id give
+    one row per pair. The benchmark is taken in blocks of a million characters,
+    and every block takes a pass over all documents.
     """
     found = None
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
@@ -154,25 +153,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
         sent = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            matcher = _matcher(sent.value, edit_share, min_chars)
+            matcher, lengths = _matcher(sent.value, edit_share, min_chars), {item_id: len(text) for item_id, text in sent.value}
             for batch in batches:
                 rows = [
-                    (doc_id.as_py(), item_id, edits)
+                    (doc_id.as_py(), item_id, edits, lengths[item_id])
                     for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
                     for item_id, edits in matcher.matches(plain(text.as_py())).items()
                 ]
-                columns = list(zip(*rows, strict=True)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "item_id", "edits"])
+                columns = list(zip(*rows, strict=True)) or [[], [], [], []]
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "item_id", "edits", "item_chars"])
 
         block = docs.mapInArrow(search, MATCH_SCHEMA)
         found = block if found is None else found.union(block)
     if found is None:
         return docs.sparkSession.createDataFrame([], MATCH_SCHEMA)
-    return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+    return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"), F.max("item_chars").alias("item_chars"))
 
 
 def without_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in whose own text no test item was found, whatever their doc_ids."""
-    keyed = with_row_keys(docs, "row_key")
-    leaked = benchmark_matches(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark)
-    return keyed.join(leaked.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
+    """The rows of ``docs`` in whose own text no test item of TELLING_CHARS or more was found, whatever their doc_ids."""
+    key = free_name(docs.columns, "row_key")
+    keyed = with_row_keys(docs, key)
+    leaked = benchmark_matches(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark).where(F.col("item_chars") >= TELLING_CHARS)
+    return keyed.join(leaked.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.sources.staging import new_folder, stored
-from millrace.llm.words import flattened
+from millrace.llm.words import flattened, free_name
 
 FANOUT = 4
 BATCHES = 4
@@ -105,8 +105,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     spark = docs.sparkSession
     docs = docs.drop("n_lines", "n_dropped")
     # -2**63 stands for a null doc_id, so that it joins and ranks lowest.
-    keyed = docs.withColumn("line_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
-    lines = stored(document_lines(keyed.select(F.col("line_doc").alias("doc_id"), "text").where("text is not null"), min_chars), "document-lines")
+    key, drops = (free_name(docs.columns, x) for x in ("line_doc", "dropped_lines"))
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
+    lines = stored(document_lines(keyed.select(F.col(key).alias("doc_id"), "text").where("text is not null"), min_chars), "document-lines")
     bounds = sorted(set(lines.approxQuantile("doc_id", [i / BATCHES for i in range(1, BATCHES)], 0.02)), reverse=True)
     runs, upper = LineRuns(spark, min_docs), None
     for lower in [*(int(x) for x in bounds), None]:
@@ -115,14 +116,14 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
         upper = lower
     repeated = stored(runs.repeated(), "repeated-lines")
     dropped = lines.join(repeated, "line").where(F.col("doc_id") < F.col("keeper"))
-    dropped = dropped.groupBy(F.col("doc_id").alias("line_doc")).agg(F.collect_set("line").alias("dropped_lines"))
+    dropped = dropped.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line").alias(drops))
     kinds = {field.name: field.dataType.simpleString() for field in docs.schema}
     schema = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in kinds.items()) + ", n_lines long, n_dropped long"
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_lines, n_dropped = [], [], []
-            for text, drop in zip(batch["text"], batch["dropped_lines"], strict=True):
+            for text, drop in zip(batch["text"], batch[drops], strict=True):
                 kept = lines = (text.as_py() or "").split("\n")
                 if drop.is_valid:
                     drop = set(drop.as_py())
@@ -134,7 +135,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
             names = [*kinds, "n_lines", "n_dropped"]
             yield pa.RecordBatch.from_arrays([new[x] if x in new else batch[x] for x in names], names)
 
-    return keyed.join(dropped, "line_doc", "left").drop("line_doc").mapInArrow(without, schema)
+    return keyed.join(dropped, key, "left").drop(key).mapInArrow(without, schema)
 
 
 def line_digests(docs: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.components import connected_components
 from millrace.sources.staging import stored, with_row_keys
-from millrace.llm.words import Words
+from millrace.llm.words import Words, free_name
 
 SKETCH_SIZE = 32
 # Standard deviations that a sketch may fall short of the similarity it estimates.
@@ -229,10 +229,12 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows are told apart by themselves, so null and repeated doc_ids do no harm.
     """
-    keyed = with_row_keys(docs, "row_key")
-    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    groups = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key"), "row-groups")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    key = free_name(docs.columns, "row_key")
+    keyed = with_row_keys(docs, key)
+    rows = keyed.select(F.col(key).alias("row_key"), F.col("doc_id").alias("own_id"), "text")
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.drop("text"), "row_key"), "row-groups")
+    first = F.min(F.struct(F.col("own_id").isNull().alias("unnamed"), "own_id", "row_key"))
     keepers = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
     copies = groups.select("row_key").join(keepers, "row_key", "left_anti")
-    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(copies.withColumnRenamed("row_key", key), key, "left_anti").select(docs.columns)

@@ -14,6 +14,14 @@ def flattened(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.list_flatten(lists), np.repeat(np.arange(len(lists)), lengths)
 
 
+def free_name(columns: list[str], name: str) -> str:
+    """``name``, with underscores behind it if ``columns`` has it already."""
+    taken = {x.lower() for x in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Words:
     """Runs of characters other than ASCII white space: a number for each, equal for equal words, and the text it is in.
 

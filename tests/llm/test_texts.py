@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from millrace.llm import binary_records, chat_format, decontamination, language_id, line_dedup, ngram_quality, page_text, rule_ensemble
+from millrace.llm import binary_records, chat_format, decontamination, language_id, line_dedup, near_dedup, ngram_quality, page_text, rule_ensemble, token_ids
 from millrace.llm.token_ids import TokenIds
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -25,16 +25,18 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def test_remembered_words_give_the_ids_of_whole_texts():
+def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", 300)
     random.seed(1)
     parts = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "́", "é", "a", "B", "'s", "1", "!", "<|endoftext|>", "İ", " ", "中", "="]
     texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(3000)]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         plain = Tokenizer.from_file(tokenizer(name))
-        plain.encode_special_tokens = True
         ids = TokenIds(tokenizer(name))
         for text, whole in zip(texts, plain.encode_batch(texts, add_special_tokens=False), strict=True):
             assert np.frombuffer(ids.encode(text), "<u4").tolist() == whole.ids, ascii(text)
+        monkeypatch.setattr(token_ids, "TOGETHER_CHARS", 20)
+        assert list(ids.encode_all([None, *texts])) == [b"", *map(ids.encode, texts)]
 
 
 def test_records_round_trip_in_order(spark):
@@ -153,13 +155,92 @@ def test_edited_items_are_found_and_others_are_not(spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
-def test_short_items_are_found_as_whole_words(spark, caplog):
+def test_short_items_are_found_as_whole_words(spark):
     texts = ["So: what is the CAPITAL of France?", "what is the capital of frances", "somewhat is the capital of france", "what was the capital of france", "我问中国的首都是哪里的城市呢", "yes"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = [(1, "What is the capital of France?"), (2, "Yes"), (3, "中国的首都是哪里的城市"), (4, None)]
     found = decontamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {tuple(x) for x in found} == {(0, 1, 0), (4, 3, 0)}
-    assert [x.args[0] for x in caplog.records if x.name == decontamination.LOG.name] == [2, 4]
+    assert {tuple(x) for x in found} == {(0, 1, 0, 29), (1, 1, 1, 29), (2, 1, 1, 29), (3, 1, 2, 29), (4, 3, 0, 11), (5, 2, 0, 3)}
+
+
+def test_edits_match_a_plain_edit_distance(spark):
+    random.seed(8)
+
+    def fewest(item, text):
+        row = [0] * (len(text) + 1)
+        for i, char in enumerate(item, 1):
+            last, row = row, [i]
+            for j, other in enumerate(text, 1):
+                row.append(min(last[j - 1] + (char != other), last[j] + 1, row[-1] + 1))
+        return min(row)
+
+    items = {i: "".join(random.choices("abcd ", [5, 5, 5, 5, 3], k=random.choice([4, 12, 25, 45]))) for i in range(25)}
+    texts = []
+    for _ in range(60):
+        copy = list(random.choice(items))
+        for _ in range(random.randint(0, 5)):
+            copy[random.randrange(len(copy))] = random.choice(["", "a", "bc", " "])
+        texts.append("".join(random.choices("abcd ", k=20)) + " " + "".join(copy) + random.choice([" ", ""]) + "dd")
+    frames = (spark.createDataFrame(list(x), f"{name} long, text string") for name, x in (("doc_id", enumerate(texts)), ("item_id", items.items())))
+    found = {(x.doc_id, x.item_id): x.edits for x in decontamination.benchmark_matches(*frames).collect()}
+    wanted = {}
+    for item_id, item in items.items():
+        item = decontamination.plain(item)
+        for doc_id, text in enumerate(texts):
+            edits = fewest(item if len(item) >= 30 else f" {item} ", f" {decontamination.plain(text)} ")
+            if edits <= len(item) // 10:
+                wanted[doc_id, item_id] = edits
+    assert found == wanted and len({x for x in wanted.values()}) > 3
+
+
+def test_gram_vectors_stay_the_same_when_forgotten():
+    letters = [chr(0x4E00 + i) for i in range(60)]
+    random.seed(9)
+    fresh, full = language_id.GramVectors(), language_id.GramVectors()
+    for _ in range(30):
+        full.text_vector("".join(random.choices(letters, k=3000)))
+    for text in ("a short text", "".join(random.choices(letters, k=9000))):
+        assert (fresh.text_vector(text) == full.text_vector(text)).all()
+    assert len(full.row) <= language_id.REMEMBERED_GRAMS
+
+
+def test_verdicts_do_not_depend_on_the_order_of_rows(spark, monkeypatch):
+    random.seed(10)
+    good, bad = (["river", "stone", "évening", "walks"], ["zzq", "xx9", "qqé", "kjh"])
+    rows = [(i, " ".join(random.choices(bad if i % 2 else good, k=30)) + f" {i}", i % 2) for i in range(300)]
+    docs = spark.createDataFrame([x[:2] for x in rows], "doc_id long, text string").coalesce(1)
+    model = ngram_quality.fit_ngrams(docs, spark.createDataFrame([(x[0], 1 - x[2]) for x in rows if x[0] < 200], "doc_id long, quality int"))
+    first = {x.doc_id: x for x in ngram_quality.apply_rules(docs, model).collect()}
+    monkeypatch.setattr(ngram_quality, "ROWS_AT_ONCE", 7)
+    assert {x.doc_id: x for x in ngram_quality.apply_rules(docs.orderBy(F.desc("doc_id")), model).collect()} == first
+    held_out = [first[i] for i in range(200, 300)]
+    assert sum((x.probability >= 0.5) == (x.doc_id % 2 == 0) for x in held_out) >= 97
+    assert all(x.kept == (not x.base_failed and x.probability >= 0.5) for x in held_out)
+
+
+def test_shared_lines_match_brute_force(spark):
+    random.seed(12)
+    lines = [f"{'A' * (i % 3)} line that is long enough {i}" for i in range(12)] + ["short", "", "  "]
+    texts = ["\n".join(random.choices([*lines, *(x.lower() + " " for x in lines)], k=random.randint(0, 9))) for _ in range(80)]
+    texts[3] = None
+
+    def key(line):
+        return line.strip(" \t\n\v\f\r").lower()
+
+    holders = defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(doc_id)
+    wanted = {}
+    for doc_id, text in enumerate(texts):
+        kept = [x for x in (text or "").split("\n") if len(key(x)) < 20 or len(holders[key(x)]) < 3 or max(holders[key(x)]) == doc_id]
+        wanted[doc_id] = (None if text is None else "\n".join(kept), (text or "").count("\n") + 1 - len(kept))
+    docs = spark.createDataFrame([(i, x, i * 2, "own", i) for i, x in enumerate(texts)], "doc_id long, text string, line_doc long, dropped_lines string, row_key long")
+    found = line_dedup.drop_repeated_lines(docs).collect()
+    assert {x.doc_id: (x.text, x.n_dropped) for x in found} == wanted
+    assert all((x.line_doc, x.dropped_lines) == (2 * x.doc_id, "own") for x in found)
+    for kept in (near_dedup.without_near_duplicates(docs), decontamination.without_matches(docs, docs.selectExpr("doc_id item_id", "'unseen words here' text"))):
+        assert all(x.row_key == x.doc_id for x in kept.collect()) and kept.columns == docs.columns and kept.count() > 1
 
 
 def test_main_text_leaves_out_what_surrounds_it(spark):
