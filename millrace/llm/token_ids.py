@@ -22,8 +22,8 @@ BORDER = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 SIMPLE_WORD = re.compile(f" ?[^{SPACE}\x7f]+")
 
 SLICE_CHARS = 1 << 20
-TOGETHER_CHARS = 1 << 18
-REMEMBERED_WORDS = 400_000
+TOGETHER_CHARS = 1 << 20
+REMEMBERED_WORDS = 300_000
 
 
 class Memory(dict):
@@ -97,11 +97,17 @@ class TokenIds:
         yield from self._together(waiting)
 
     def _together(self, texts: list[str]) -> list[bytes]:
-        words = [self.words.findall(x) for x in texts]
+        words = [self._words(x) for x in texts]
         if new := self.known.take_up(set().union(*words)):
             self.known.once.update(self._encoded(new))
         return [b"".join(map(self.known.__getitem__, x)) for x in words]
 
+    def _words(self, text: str) -> list[str]:
+        # Python's quick split takes four control characters for white space as well.
+        if self.words is WORD and not any(x in text for x in "\x1c\x1d\x1e\x1f"):
+            return text.split()
+        return self.words.findall(text)
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
