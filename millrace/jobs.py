@@ -26,6 +26,7 @@ from millrace.plans import (
     retail,
     timelines,
     totals,
+    traffic,
     versioned,
 )
 from millrace.session import DEFAULT_AS_OF
@@ -454,6 +455,7 @@ def evolve_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- incremental refresh ------------------------------------------------------------------------
 SALES_CUT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 PAYMENT_CUT = "landing/payments/20241020/"
+EVENT_CUT = dt.datetime(2024, 10, 30, tzinfo=dt.timezone.utc)
 
 
 def sales_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -470,6 +472,13 @@ def merchant_summary_incremental(spark: SparkSession, source_dir: str) -> DataFr
     return payments.merchant_summary_incremental(lake, src.payment_files, PAYMENT_CUT)
 
 
+def hourly_metrics_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly web metrics from stored sketches and sums, to which the events
+    received since 2024-10-30 are added without reading earlier ones again."""
+    lake, src = _setup(spark, source_dir)
+    return traffic.hourly_metrics_incremental(lake, src.web_events, EVENT_CUT)
+
+
 # Expected rows of the maintenance jobs (equal to their input), as DuckDB SQL.
 WEB_EVENTS_SQL = "SELECT * FROM web_events"
 SHOP_ORDERS_SQL = "SELECT * FROM shop_orders"

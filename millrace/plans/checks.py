@@ -16,6 +16,7 @@ from millrace.operators.quality import (
 from millrace.operators.sequence import running_scan
 from millrace.plans.payments import SILVER_TRANSACTIONS_SQL, clean_amount, clean_currency
 from millrace.plans.retail import CUSTOMER_ANALYTICS_SQL, SALES_CLUSTERED_SQL, SALES_SINCE, SALES_SUMMARY_SQL
+from millrace.plans.traffic import EXACT_METRICS_SQL
 from millrace.session import DEFAULT_AS_OF, to_date
 from millrace.sources.lake import Lake
 
@@ -185,3 +186,13 @@ UNION ALL SELECT 'Transactions with valid amounts', count(*) FILTER (WHERE
   AND round(TRY_CAST(regexp_replace(amount, '^\\s+|\\s+$', '', 'g') AS DECIMAL(38,10)), 2) > 0)
 FROM payment_files
 """
+
+PROFILE_OUTPUTS_SQL = f"""
+SELECT 'sales_summary' AS table_name, count(*) AS record_count, count(DISTINCT region) AS distinct_values,
+       CAST(sum(total_revenue) AS DECIMAL(38,2)) AS total
+FROM ({SALES_SUMMARY_SQL})
+UNION ALL SELECT 'customer_analytics', count(*), count(DISTINCT customer_segment),
+       CAST(sum(lifetime_value) AS DECIMAL(38,2)) FROM ({CUSTOMER_ANALYTICS_SQL})
+UNION ALL SELECT 'hourly_metrics', count(*), count(DISTINCT event_type), CAST(sum(event_count) AS DECIMAL(38,2))
+FROM ({EXACT_METRICS_SQL})
+"""

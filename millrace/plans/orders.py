@@ -522,3 +522,37 @@ SELECT 'bronze' AS layer, count(*) AS record_count FROM shop_orders
 UNION ALL SELECT 'silver', count(*) FROM shop_orders WHERE order_amount > 0
 UNION ALL SELECT 'gold', count(*) FROM ({GOLD_REGIONAL_SUMMARY_SQL})
 """
+
+
+def _inventory_status_sql(readings: str) -> str:
+    return f"""
+SELECT update_id, product_id, warehouse_id, product_name, category, available_quantity AS current_stock,
+       unit_price AS price,
+       CASE WHEN available_quantity = 0 THEN 'Out of Stock' WHEN available_quantity < 20 THEN 'Low Stock'
+            WHEN available_quantity < 50 THEN 'Medium Stock' ELSE 'High Stock' END AS stock_status,
+       CASE WHEN unit_price < 50 THEN 'Budget' WHEN unit_price < 200 THEN 'Mid-Range'
+            WHEN unit_price < 500 THEN 'Premium' ELSE 'Luxury' END AS price_tier,
+       available_quantity / 5.0 AS reorder_point,
+       CAST(available_quantity * unit_price AS DECIMAL(21,2)) AS inventory_value,
+       last_updated, TIMESTAMPTZ '2024-11-01 00:00:00+00' AS processed_timestamp
+FROM {readings}
+"""
+
+
+# Both without the random inventory_key.
+INVENTORY_STATUS_SQL = _inventory_status_sql("stock_updates")
+INVENTORY_RESTATE_SQL = f"""
+{INVENTORY_STATUS_SQL} UNION ALL {_inventory_status_sql("""(
+  SELECT * REPLACE (available_quantity - 5 AS available_quantity,
+                    TIMESTAMPTZ '2024-11-01 00:00:00+00' AS last_updated)
+  FROM stock_updates WHERE product_id IN (10001, 10003))""")}
+"""
+
+# Without the approximate median.
+ORDER_STATISTICS_SQL = """
+SELECT region, product_category, count(*) AS total_orders, CAST(sum(order_amount) AS DECIMAL(20,2)) AS total_revenue,
+       round(avg(order_amount), 2) AS avg_order_value, round(stddev_samp(order_amount), 2) AS order_value_stddev,
+       count(DISTINCT customer_id) AS unique_customer_count,
+       coalesce(list_sort(list(DISTINCT payment_method) FILTER (WHERE payment_method IS NOT NULL)), []) AS payment_methods_used
+FROM shop_orders GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ from millrace.functions.columns import (
     ts_lit,
 )
 from millrace.operators.incremental import refresh_partitions, touched_values
+from millrace.operators.selection import exact_medians
 from millrace.session import DEFAULT_AS_OF, to_date, to_utc
 from millrace.sources.lake import Lake
 
@@ -102,11 +103,9 @@ def gold_daily_merchant_summary(silver: DataFrame, as_of=DEFAULT_AS_OF, days: in
     """Daily per-merchant counts, customers, revenue, exact median, spread and
     size mix over valid payments of the last ``days`` days.
 
-    Currencies are added without conversion.  The exact median keeps a map
-    of distinct amounts per group, which partial aggregation merges.  The
-    distinct customer count is its own two-level aggregate joined on the
-    group key: in one aggregate with the median, Spark's distinct rewrite
-    would hold a median buffer for every (merchant, day, customer).
+    Currencies are added without conversion.  The exact median and the
+    distinct customer count are aggregates of their own, joined on the group
+    key, so that no task holds all amounts or customers of a merchant's day.
     """
     since = to_date(as_of) - dt.timedelta(days=days)
     size = F.col("transaction_size")
@@ -119,7 +118,6 @@ def gold_daily_merchant_summary(silver: DataFrame, as_of=DEFAULT_AS_OF, days: in
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum(amount).alias("total_revenue"),
         mean(amount).alias("avg_transaction_amount"),
-        F.median(amount.cast("double")).alias("median_amount"),
         F.stddev_samp(amount.cast("double")).alias("amount_stddev"),
         F.count_if(size == "Micro").alias("micro_transactions"),
         F.count_if(size == "Small").alias("small_transactions"),
@@ -133,7 +131,8 @@ def gold_daily_merchant_summary(silver: DataFrame, as_of=DEFAULT_AS_OF, days: in
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("unique_customers"))
     )
-    return main.join(customers, keys, "left").select(
+    medians = exact_medians(kept, keys, "amount", width=1000, name="median_amount")
+    return main.join(customers, keys, "left").join(medians, keys, "left").select(
         *keys,
         "total_transactions",
         F.coalesce(F.col("unique_customers"), F.lit(0)).alias("unique_customers"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.sources.lake import Lake
@@ -13,6 +14,9 @@ from millrace.sources.lake import Lake
 # Table names the catalog accepts: letters, digits and underscores.
 TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+# A quoted text or a bare word or number in a row of literals.
+LITERAL = r"(?s)'(?:[^'\\]++|\\.)*+'|[^\s,()']++"
+
 LOAD_STATUS_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -48,38 +52,23 @@ def load_frames(lake: Lake, frames: Mapping[str, object]) -> DataFrame:
     return lake.spark.createDataFrame(report, LOAD_STATUS_SCHEMA)
 
 
-def insert_values(lake: Lake, table: str, schema: T.StructType, values_sql: str) -> DataFrame:
-    """Create ``table`` empty with ``schema`` and insert literal rows.
+def insert_values(lake: Lake, table: str, literals: DataFrame, schema: T.StructType) -> DataFrame:
+    """Create ``table`` empty with ``schema`` and insert the rows that ``literals`` holds as text.
 
-    ``values_sql`` is the text of ``VALUES`` rows, one value per column in
-    schema order, such as ``(1, 'a', '2024-01-31', true, NULL)``.  Each
-    value is cast to its column's type, so date text becomes a date and
-    number text the column's numeric type.
+    The only column of ``literals`` has one row of literals in each of its
+    rows, such as ``(1, 'a', '2024-01-31', true, NULL)``, one per column in
+    schema order; a backslash in quotes escapes the next character.  Each
+    literal is cast to its column's type, so date text becomes a date and
+    number text the column's numeric type.  Spark reads and inserts the rows
+    in parallel, however many there are.
     """
-    check_table_name(table)
-    lake.spark.sql(f"DROP TABLE IF EXISTS {lake.qualified(table)}")
-    lake.create_empty(table, schema)
-    names = [f"c{i}" for i in range(len(schema.fields))]
-    casts = ", ".join(f"CAST({n} AS {f.dataType.simpleString()})" for n, f in zip(names, schema.fields))
-    lake.spark.sql(
-        f"INSERT INTO {lake.qualified(table)} SELECT {casts} FROM VALUES {values_sql} AS v({', '.join(names)})"
-    )
-    return lake.table(table)
-
+    lake.create_empty(check_table_name(table), schema)
+    found = literals.select(F.regexp_extract_all(F.col(literals.columns[0]), F.lit(LITERAL), F.lit(0)).alias("found"))
 
-def sql_literal(value) -> str:
-    """A Spark SQL literal for a Python value, as text (used to write VALUES rows)."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, (int,)):
-        return str(value)
-    if isinstance(value, float):
-        return repr(value)
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
+    def value(place: int) -> F.Column:
+        text = F.col("found")[place]
+        unquoted = F.regexp_replace(text.substr(F.lit(2), F.length(text) - 2), r"(?s)\\(.)", "$1")
+        return F.when(text.startswith("'"), unquoted).when(F.upper(text) != "NULL", text)
 
-
-def database_tables(spark: SparkSession, database: str) -> list[str]:
-    return [t.name for t in spark.catalog.listTables(database)]
+    lake.append(found.select(*(value(i).cast(f.dataType).alias(f.name) for i, f in enumerate(schema))), table)
+    return lake.table(table)

@@ -1,5 +1,10 @@
+import pytest
+from pyspark.sql import functions as F
+
 from millrace import jobs
+from millrace.operators import quality
 from millrace.plans import checks, reports
+from millrace.sources.lake import Lake
 from tests.conftest import assert_same_rows
 
 
@@ -7,6 +12,22 @@ def test_profile_sources(spark, odd, duck_odd):
     assert_same_rows(jobs.profile_sources(spark, odd), duck_odd, checks.PROFILE_SOURCES_SQL)
 
 
+def test_profile_outputs(spark, odd, duck_odd):
+    assert_same_rows(jobs.profile_outputs(spark, odd), duck_odd, checks.PROFILE_OUTPUTS_SQL)
+
+
+def test_a_write_that_breaks_a_rule_stores_nothing(spark):
+    """Made-up payments: the second one breaks the rule for amounts, or the third, whose amount is unknown."""
+    lake = Lake.scratch(spark)
+    good, bad, unknown = (spark.createDataFrame([(x,)], "amount int") for x in (1, -1, None))
+    for broken in (bad, unknown):
+        with pytest.raises(quality.ConstraintViolation):
+            checks.checked_write(lake, good.union(broken), "payments", {"valid_amount": F.col("amount") > 0})
+        assert not lake.exists("payments")
+    checks.checked_write(lake, good, "payments", {"valid_amount": F.col("amount") > 0})
+    assert lake.table("payments").count() == 1
+
+
 def test_check_nulls(spark, sf001, duck001):
     assert_same_rows(jobs.check_nulls(spark, sf001), duck001, checks.CHECK_NULLS_SQL)
 
@@ -44,7 +65,6 @@ def test_deduplicate_events(spark, sf001, duck001):
 def test_deduplicate_events_odd_rows(spark, odd, duck_odd):
     """Where copies of an id share the earliest time but differ, the tie breaks on
     the other columns, so the pick is fixed."""
-    from pyspark.sql import functions as F
     out = jobs.deduplicate_events(spark, odd)
     src = spark.read.parquet(f"{odd}/web_events.parquet")
     assert out.count() == src.select("event_id").distinct().count()

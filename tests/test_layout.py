@@ -91,6 +91,14 @@ def test_analyze_table(spark, odd, duck_odd):
     assert r.max_length == want[3]
 
 
+def test_statistics_are_stored_with_the_table(spark, odd):
+    lake = Lake.scratch(spark)
+    lake.replace(spark.read.parquet(f"{odd}/shop_orders.parquet"), "shop_orders")
+    layout.analyze_table(lake, "shop_orders", ["region"])
+    stored = dict(tuple(x) for x in spark.sql(f"DESCRIBE EXTENDED {lake.qualified('shop_orders')} region").collect())
+    assert int(stored["distinct_count"]) > 0 and int(stored["max_col_len"]) > 0
+
+
 def test_table_detail(spark, sf001):
     row = jobs.table_detail(spark, sf001).first()
     files = parquet_files(row.location)

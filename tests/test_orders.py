@@ -1,7 +1,5 @@
 import re
 
-from pyspark.sql import functions as F
-
 from millrace import jobs
 from millrace.plans import orders
 from tests.conftest import assert_same_rows
@@ -60,16 +58,23 @@ def test_inventory_status_and_restate(spark, odd, duck_odd):
     assert len({r.inventory_key for r in rows}) == n
     assert status.schema["reorder_point"].dataType.simpleString() == "decimal(12,1)"
     assert status.schema["inventory_value"].dataType.simpleString() == "decimal(21,2)"
-    for r in rows:
-        s = r.current_stock
-        want = ("High Stock" if s is None else "Out of Stock" if s == 0 else "Low Stock" if s < 20
-                else "Medium Stock" if s < 50 else "High Stock")
-        assert r.stock_status == want
+    assert_same_rows(status.drop("inventory_key"), duck_odd, orders.INVENTORY_STATUS_SQL)
     restated = jobs.inventory_restate(spark, odd)
-    changed = duck_odd.sql("SELECT count(*) FROM stock_updates WHERE product_id IN (10001, 10003)").fetchall()[0][0]
-    assert restated.count() == n + changed
-    new = restated.where(F.col("last_updated") == F.lit("2024-11-01 00:00:00").cast("timestamp"))
-    assert new.where(~F.col("product_id").isin(10001, 10003)).count() == 0
+    assert_same_rows(restated.drop("inventory_key"), duck_odd, orders.INVENTORY_RESTATE_SQL)
+    assert restated.select("inventory_key").distinct().count() == restated.count()
+
+
+def test_bronze_orders(spark, odd, duck_odd):
+    bronze = jobs.bronze_orders(spark, odd)
+    sql = """
+    SELECT order_id, customer_id, product_id, region, product_category, order_date, order_amount, customer_segment,
+           payment_method, discount_amount, created_at,
+           TIMESTAMPTZ '2024-11-01 00:00:00+00' AS ingestion_timestamp, 'orders_table' AS source_system
+    FROM shop_orders
+    """
+    assert_same_rows(bronze.drop("bronze_record_id"), duck_odd, sql)
+    ids = [r[0] for r in bronze.select("bronze_record_id").collect()]
+    assert all(map(UUID.match, ids)) and len(set(ids)) == len(ids)
 
 
 def test_order_analytics_materialized(spark, sf001, duck001):
@@ -103,4 +108,8 @@ def test_order_analytics_materialized(spark, sf001, duck001):
             ranks = [i + 1 for i, x in enumerate(amounts) if x == v]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * n)
     report = jobs.order_statistics_report(spark, sf001)
-    assert report.count() == df.count()
+    assert_same_rows(report.drop("median_order_value"), duck001, orders.ORDER_STATISTICS_SQL)
+    medians = {(r.region, r.product_category): r.revenue_median for r in df.collect()}
+    assert {(r.region, r.product_category): r.median_order_value for r in report.collect()} == medians
+    revenue = [r.total_revenue for r in report.collect()]
+    assert revenue == sorted(revenue, reverse=True)

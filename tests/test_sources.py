@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -53,9 +54,15 @@ def test_load_frames_continues_after_failure(spark, sf0001):
 
 
 def test_insert_values(spark):
+    """Made-up rows: escaped quotes and backslashes, commas, brackets and line breaks in text, the text NULL, and nulls."""
     lake = Lake.scratch(spark, "literal_test")
     schema = spark.createDataFrame([], "id bigint, name string, day date, price double, ok boolean").schema
-    values = "(1, 'it\\'s', '2024-01-31', 2.5, true), (2, NULL, NULL, 1e-05, false)"
-    out = lake.spark.createDataFrame(catalog.insert_values(lake, "lit", schema, values).collect(), schema)
-    rows = sorted(out.collect())
-    assert rows[0].name == "it's" and str(rows[0].day) == "2024-01-31" and rows[1].price == 1e-05
+    rows = [
+        "(1, 'it\\'s', '2024-01-31', 2.5, true)", "(2, NULL, NULL, 1e-05, false)", "(3,'', null,-1,TRUE)",
+        "(4, 'NULL', '2024-02-29', NULL, NULL)", "(5, 'a, (b)\n\\\\', NULL, 0, false)", f"(6, '{'x' * 100_000}', NULL, 0, false)",
+    ]
+    got = sorted(catalog.insert_values(lake, "lit", spark.createDataFrame([(x,) for x in rows], "literals string"), schema).collect())
+    assert [tuple(x) for x in got] == [
+        (1, "it's", dt.date(2024, 1, 31), 2.5, True), (2, None, None, 1e-05, False), (3, "", None, -1.0, True),
+        (4, "NULL", dt.date(2024, 2, 29), None, None), (5, "a, (b)\n\\", None, 0.0, False), (6, "x" * 100_000, None, 0.0, False),
+    ]
