@@ -9,9 +9,11 @@
    estimates the similarity; classes that may be similar form clusters.
 4. Inside a cluster, the similarity is computed on full sets.
 
-Lists and clusters are dealt out in blocks of bounded size, and every two
-blocks of one list meet. A block reports which of its members hang together (a
-row for each member), never all its pairs.
+Lists and clusters are dealt out in blocks of bounded size. A block reports
+which of its members hang together (a row for each member), never all its
+pairs. A long list is dealt out twice at random, which links nearly all copies
+of one text. Only members outside the largest group found so then meet all
+others, so the work for a crowd of copies grows with its size.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.components import connected_components
@@ -131,11 +133,32 @@ def _edge_batch(edges: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["a", "b"])
 
 
-def _blocks(key: str, members: str) -> Column:
-    """The blocks that a member of a list enters: one for each part of the list that its own part has to meet."""
-    parts = F.ceil(F.col(members) / BLOCK_MEMBERS)
-    own = F.pmod(F.xxhash64("set_id"), parts)
-    return F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: F.xxhash64(key, F.least(own, other), F.greatest(own, other)))
+def _linked(members: DataFrame, with_hashes: Callable[[DataFrame], DataFrame], linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Edges (a, b) that connect all linked members of each list in ``members`` (list, set_id).
+
+    ``with_hashes`` turns rows (set_id, blocks) into rows (block, set_id, hashes).
+    """
+    sizes = members.groupBy("list").agg(F.count("*").alias("members")).where("members > 1")
+    sized = members.join(sizes, "list")
+    parts = F.ceil(F.col("members") / BLOCK_MEMBERS)
+    deals = [F.xxhash64("list", F.lit(deal), F.pmod(F.xxhash64("set_id", F.lit(deal)), parts)) for deal in (1, 2)]
+    dealt = sized.select("set_id", F.when(parts > 1, F.array(*deals)).otherwise(F.array(F.xxhash64("list"))).alias("blocks"))
+    edges = stored(_block_edges(with_hashes(dealt), linked), "block-edges")
+    if sizes.where(parts > 1).isEmpty():
+        return edges
+    groups = stored(connected_components(edges), "block-groups")
+    grouped = sized.where(parts > 1).select("list", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    grouped = stored(grouped.withColumn("root", F.coalesce("root", "set_id")), "long-lists")
+    counts = grouped.groupBy("list", "root").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("list").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("members")).where("members > top.n")
+    # Parts of the largest group have negative numbers. They meet the other parts, but not each other.
+    top_parts, other_parts = F.ceil(F.col("top.n") / BLOCK_MEMBERS), F.ceil((F.col("members") - F.col("top.n")) / BLOCK_MEMBERS)
+    in_top = F.col("root") == F.col("top.root")
+    own = F.when(in_top, -1 - F.pmod(F.xxhash64("set_id"), top_parts)).otherwise(F.pmod(F.xxhash64("set_id"), other_parts))
+    met = F.sequence(F.when(in_top, F.lit(0).cast("long")).otherwise(-top_parts), other_parts - 1)
+    blocks = F.transform(met, lambda part: F.xxhash64("list", F.least("own", part), F.greatest("own", part)))
+    others = grouped.join(largest, "list").withColumn("own", own).select("set_id", blocks.alias("blocks"))
+    return groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_block_edges(with_hashes(others), linked))
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -158,9 +181,7 @@ def _possible_edges(classes: DataFrame, similarity: float) -> DataFrame:
     spread = TOLERANCE * math.sqrt(similarity * (1 - similarity))
     least = F.greatest(F.floor(similarity * F.col("size") - spread * F.sqrt("size")), F.lit(1))
     prefix = F.greatest(F.size("held") - least + 1, F.lit(0)).cast("int")
-    entries = stored(held.select("set_id", F.explode(F.slice("held", F.lit(1), prefix)).alias("entry")).select("set_id", "entry.value"), "sketch-lists")
-    lists = entries.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    members = entries.join(lists, "value").select("set_id", F.explode(_blocks("value", "members")).alias("block"))
+    entries = stored(held.select("set_id", F.explode(F.slice("held", F.lit(1), prefix)).alias("entry")).select("set_id", F.col("entry.value").alias("list")), "sketch-lists")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,14 +194,15 @@ def _possible_edges(classes: DataFrame, similarity: float) -> DataFrame:
         # The union's sketch is as large as the larger one of the two. What both hold estimates from above.
         return common >= _least_overlap(np.maximum(sizes[:, None], sizes), similarity)
 
-    return _block_edges(members.join(packed, "set_id"), may_be_similar)
+    def with_sketches(members: DataFrame) -> DataFrame:
+        return members.join(packed, "set_id").select(F.explode("blocks").alias("block"), "set_id", "hashes")
+
+    return _linked(entries, with_sketches, may_be_similar)
 
 
 def _exact_edges(docs: DataFrame, classes: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges between classes of one cluster whose full sets are similar enough."""
-    sizes = clusters.groupBy("root").agg(F.count("*").alias("members"))
-    placed = clusters.join(sizes, "root").withColumnRenamed("node", "set_id")
-    wanted = placed.join(classes.select("set_id", F.col("lowest").alias("doc_id")), "set_id").select("doc_id", "set_id", _blocks("root", "members").alias("blocks"))
+    holders = classes.select("set_id", F.col("lowest").alias("doc_id"))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_parts(batches):
@@ -190,12 +212,15 @@ def _exact_edges(docs: DataFrame, classes: DataFrame, clusters: DataFrame, words
             hashes = pa.array([x.tobytes() for x in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["blocks"], batch["set_id"], hashes], ["blocks", "set_id", "hashes"]).filter(own)
 
-    sets = docs.join(wanted, "doc_id").select("blocks", "set_id", "text").mapInArrow(full_sets, "blocks array<long>, set_id long, hashes binary")
+    def with_full_sets(members: DataFrame) -> DataFrame:
+        texts = docs.join(members.join(holders, "set_id"), "doc_id").select("blocks", "set_id", "text")
+        sets = texts.mapInArrow(full_sets, "blocks array<long>, set_id long, hashes binary")
+        return sets.select(F.explode("blocks").alias("block"), "set_id", "hashes")
 
     def similar(common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
 
-    return _block_edges(sets.select(F.explode("blocks").alias("block"), "set_id", "hashes"), similar)
+    return _linked(clusters.select(F.col("root").alias("list"), F.col("node").alias("set_id")), with_full_sets, similar)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

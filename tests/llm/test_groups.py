@@ -5,11 +5,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from millrace.llm import decontamination, near_dedup, packing
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block_members", [500, 40])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block_members):
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", block_members)
     random.seed(5)
     base = [f"w{random.randint(0, 5000)}" for _ in range(120)]
     texts = [None, "", " ", "a b", "A b", "one two three four"]
