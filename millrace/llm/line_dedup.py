@@ -24,7 +24,9 @@ from millrace.sources.staging import new_folder, stored
 from millrace.llm.words import flattened, free_name
 
 FANOUT = 4
-BATCHES = 4
+LEAST_BATCHES = 4
+# A few hundred tasks of the size that a cluster's executors sort in memory.
+BATCH_LINES = 4_000_000_000
 
 
 class LineRuns:
@@ -92,7 +94,7 @@ def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(lines, "doc_id long, line long")
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, batch_lines: int = BATCH_LINES) -> DataFrame:
     """Drop the lines that at least ``min_docs`` documents hold from all but the largest doc_id that holds them.
 
     Lines are parts between line feeds; two are the same if their keys are
@@ -101,6 +103,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     n_dropped, whose names replace columns of the same name. A null text
     counts as one empty line and stays null. Rows that repeat a doc_id count
     as a document each and lose the same lines; a null doc_id ranks lowest.
+    The documents are taken in batches of about ``batch_lines`` lines, or in
+    ``LEAST_BATCHES`` if they have fewer; the result is the same.
     """
     spark = docs.sparkSession
     docs = docs.drop("n_lines", "n_dropped")
@@ -108,7 +112,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     key, drops = (free_name(docs.columns, x) for x in ("line_doc", "dropped_lines"))
     keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
     lines = stored(document_lines(keyed.select(F.col(key).alias("doc_id"), "text").where("text is not null"), min_chars), "document-lines")
-    bounds = sorted(set(lines.approxQuantile("doc_id", [i / BATCHES for i in range(1, BATCHES)], 0.02)), reverse=True)
+    batches = max(LEAST_BATCHES, -(-lines.count() // batch_lines))
+    bounds = sorted(set(lines.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.1 / batches)), reverse=True)
     runs, upper = LineRuns(spark, min_docs), None
     for lower in [*(int(x) for x in bounds), None]:
         batch = lines if upper is None else lines.where(F.col("doc_id") < upper)

@@ -238,6 +238,8 @@ def test_shared_lines_match_brute_force(spark):
     docs = spark.createDataFrame([(i, x, i * 2, "own", i) for i, x in enumerate(texts)], "doc_id long, text string, line_doc long, dropped_lines string, row_key long")
     found = line_dedup.drop_repeated_lines(docs).collect()
     assert {x.doc_id: (x.text, x.n_dropped) for x in found} == wanted
+    many_batches = line_dedup.drop_repeated_lines(docs, batch_lines=30).collect()  # runs are compacted between batches
+    assert {x.doc_id: (x.text, x.n_dropped) for x in many_batches} == wanted
     assert all((x.line_doc, x.dropped_lines) == (2 * x.doc_id, "own") for x in found)
     for kept in (near_dedup.without_near_duplicates(docs), decontamination.without_matches(docs, docs.selectExpr("doc_id item_id", "'unseen words here' text"))):
         assert all(x.row_key == x.doc_id for x in kept.collect()) and kept.columns == docs.columns and kept.count() > 1
