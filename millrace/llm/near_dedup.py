@@ -157,7 +157,7 @@ def _linked(members: DataFrame, with_hashes: Callable[[DataFrame], DataFrame], l
     own = F.when(in_top, -1 - F.pmod(F.xxhash64("set_id"), top_parts)).otherwise(F.pmod(F.xxhash64("set_id"), other_parts))
     met = F.sequence(F.when(in_top, F.lit(0).cast("long")).otherwise(-top_parts), other_parts - 1)
     blocks = F.transform(met, lambda part: F.xxhash64("list", F.least("own", part), F.greatest("own", part)))
-    others = grouped.join(largest, "list").withColumn("own", own).select("set_id", blocks.alias("blocks"))
+    others = stored(grouped.join(largest, "list").withColumn("own", own).select("set_id", blocks.alias("blocks")), "long-list-blocks")
     return groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_block_edges(with_hashes(others), linked))
 
 
@@ -201,8 +201,13 @@ def _possible_edges(classes: DataFrame, similarity: float) -> DataFrame:
 
 
 def _exact_edges(docs: DataFrame, classes: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges between classes of one cluster whose full sets are similar enough."""
+    """Edges between classes of one cluster whose full sets are similar enough.
+
+    All documents are gone through once, for the texts of the clusters.
+    """
     holders = classes.select("set_id", F.col("lowest").alias("doc_id"))
+    clustered = clusters.select(F.col("node").alias("set_id")).join(holders, "set_id")
+    texts = stored(docs.join(clustered, "doc_id").select("set_id", "text"), "cluster-texts")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_parts(batches):
@@ -213,8 +218,8 @@ def _exact_edges(docs: DataFrame, classes: DataFrame, clusters: DataFrame, words
             yield pa.RecordBatch.from_arrays([batch["blocks"], batch["set_id"], hashes], ["blocks", "set_id", "hashes"]).filter(own)
 
     def with_full_sets(members: DataFrame) -> DataFrame:
-        texts = docs.join(members.join(holders, "set_id"), "doc_id").select("blocks", "set_id", "text")
-        sets = texts.mapInArrow(full_sets, "blocks array<long>, set_id long, hashes binary")
+        wanted = texts.join(members, "set_id").select("blocks", "set_id", "text")
+        sets = wanted.mapInArrow(full_sets, "blocks array<long>, set_id long, hashes binary")
         return sets.select(F.explode("blocks").alias("block"), "set_id", "hashes")
 
     def similar(common: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -44,6 +44,24 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block_members):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_long_clusters_do_not_need_all_texts_again(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 20)
+    random.seed(7)
+    base = [f"w{i}" for i in range(120)]
+    # Cut copies of one text: each is linked with those of about its length only, so blocks leave some outside the largest group.
+    texts = [" ".join(base[: random.randint(40, 120)]) for _ in range(150)] + [f"one text {i} of its own" for i in range(50)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    assert near_dedup.near_duplicates(docs, words=3, percent=95).count() == len(texts)
+    assert read.value == 2 * len(texts)  # for the sketches, and for the texts of the clusters
+
+
 def test_packing_is_gapless_and_tight(spark):
     random.seed(6)
     texts = [None, "", *(" ".join(random.choices(["alpha", "be", "gamma"], k=int(random.lognormvariate(3, 1)))) for _ in range(1500))]
