@@ -39,6 +39,16 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
         assert list(ids.encode_all([None, *texts])) == [b"", *map(ids.encode, texts)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_runs_of_letters_skip_the_general_rules(name, monkeypatch):
+    plain, ids, general = Tokenizer.from_file(tokenizer(name)), TokenIds(tokenizer(name)), []
+    whole = ids._encoded_whole
+    monkeypatch.setattr(ids, "_encoded_whole", lambda words: general.extend(words) or whole(words))
+    text = " Straße, Élan ÀÿÞ's don't naïve... naïve e\u0301 I'LL x1y2 it<|endoftext|>is a语 ×÷ µm" + "".join(f" ab{chr(x)}Cd" for x in range(33, 127))
+    assert np.frombuffer(ids.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert not {x.strip() for x in general} & {"Straße", "Straße,", "Élan", "naïve", "naïve..."}
+
+
 def test_records_round_trip_in_order(spark):
     rows = [(9 - i, text) for i, text in enumerate(ODD_TEXTS)] + [(None, "no id"), (5, "again")]
     docs = spark.createDataFrame([(*x, "clash") for x in rows], "doc_id long, text string, start string")
