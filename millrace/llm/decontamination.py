@@ -8,7 +8,6 @@ distance around each hit. Short items are found as whole words.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.memory import remembered
 from millrace.llm.words import free_name
 from millrace.sources.staging import with_row_keys
 
@@ -115,11 +115,6 @@ def fewest_edits(pattern: Pattern, text: str) -> int:
     return best
 
 
-@functools.lru_cache(maxsize=1)
-def _matcher(items: tuple[tuple[int, str], ...], edit_share: float, min_chars: int) -> ItemMatcher:
-    return ItemMatcher(items, edit_share, min_chars)
-
-
 def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     """The test items in blocks of about BLOCK_CHARS characters."""
     block, size = [], 0
@@ -153,7 +148,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
         sent = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            matcher, lengths = _matcher(sent.value, edit_share, min_chars), {item_id: len(text) for item_id, text in sent.value}
+            matcher, lengths = remembered(ItemMatcher, sent.value, edit_share, min_chars), {item_id: len(text) for item_id, text in sent.value}
             for batch in batches:
                 rows = [
                     (doc_id.as_py(), item_id, edits, lengths[item_id])

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.memory import remembered
+
 DIMENSIONS = 1024
 REMEMBERED_GRAMS = 40_000
 GRAMS_AT_ONCE = 4096
@@ -89,10 +91,9 @@ class GramVectors:
         return row
 
 
-@functools.lru_cache(maxsize=1)
 def gram_vectors() -> GramVectors:
-    """One memory per Python process, shared by the tasks that run there."""
-    return GramVectors()
+    """The vectors that the tasks of a Python process share."""
+    return remembered(GramVectors)
 
 
 def fit_profiles(docs: DataFrame, max_docs: int = 20_000) -> Profiles:

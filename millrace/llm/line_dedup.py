@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.sources.staging import new_folder, stored
+from millrace.llm.memory import forget
 from millrace.llm.words import flattened, free_name
 
 FANOUT = 4
@@ -82,6 +83,7 @@ def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The distinct line hashes of each row of ``docs`` (doc_id, text) whose key has ``min_chars`` characters."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             keys, rows = flattened(pc.split_pattern(batch["text"].cast(pa.large_string()), "\n"))
             keys = line_keys(keys)
@@ -126,6 +128,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     schema = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in kinds.items()) + ", n_lines long, n_dropped long"
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             texts, n_lines, n_dropped = [], [], []
             for text, drop in zip(batch["text"], batch[drops], strict=True):

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.components import connected_components
 from millrace.sources.staging import stored, with_row_keys
+from millrace.llm.memory import forget
 from millrace.llm.words import Words, free_name
 
 SKETCH_SIZE = 32
@@ -36,6 +37,7 @@ SKETCH_SIZE = 32
 TOLERANCE = 4.5
 BLOCK_MEMBERS = 500
 ROWS_AT_ONCE = 500
+VALUES_AT_ONCE = 4096
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -75,13 +77,21 @@ def _least_overlap(size: np.ndarray | int, similarity: float) -> np.ndarray:
 
 def _common(members: list[np.ndarray]) -> np.ndarray:
     """How many values each two members have in common."""
-    values, where, counts = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
+    _, where, counts = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
     shared = np.cumsum(counts > 1) - 1
     rows = np.repeat(np.arange(len(members)), [len(x) for x in members])
-    keep = counts[where] > 1
-    table = np.zeros((len(members), int(shared[-1]) + 1), np.float32)
-    table[rows[keep], shared[where[keep]]] = 1
-    return table @ table.T
+    keep = np.flatnonzero(counts[where] > 1)
+    keep = keep[np.argsort(where[keep], kind="stable")]
+    rows, places = rows[keep], shared[where[keep]]
+    common = np.zeros((len(members), len(members)), np.float32)
+    # Members may share a great many values, so the table of who holds which is made in parts.
+    for first in range(0, n_shared := int(shared[-1]) + 1, VALUES_AT_ONCE):
+        width = min(VALUES_AT_ONCE, n_shared - first)
+        start, end = np.searchsorted(places, (first, first + width))
+        table = np.zeros((len(members), width), np.float32)
+        table[rows[start:end], places[start:end] - first] = 1
+        common += table @ table.T
+    return common
 
 
 def _hanging_together(linked: np.ndarray) -> Iterator[np.ndarray]:
@@ -103,6 +113,7 @@ def _block_edges(members: DataFrame, linked: Callable[[np.ndarray, np.ndarray],
     """Edges (a, b) that connect what is linked in each block of ``members`` (block, set_id, hashes)."""
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         block, ids, sets = None, [], []
 
         def close() -> list[tuple[int, int]]:
@@ -163,6 +174,7 @@ def _linked(members: DataFrame, with_hashes: Callable[[DataFrame], DataFrame], l
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in _in_parts(batches):
             sets = list(shingle_sets(batch["text"], words))
             sizes, ids = pa.array([len(x) for x in sets], pa.int64()), pa.array([_set_id(x) for x in sets], pa.int64())
@@ -210,6 +222,7 @@ def _exact_edges(docs: DataFrame, classes: DataFrame, clusters: DataFrame, words
     texts = stored(docs.join(clustered, "doc_id").select("set_id", "text"), "cluster-texts")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in _in_parts(batches):
             sets = list(shingle_sets(batch["text"], words))
             # A doc_id that repeats may bring another text along.

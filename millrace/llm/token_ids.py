@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import codecs
-import functools
 import itertools
 import os
 import re
@@ -11,6 +10,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+from millrace.llm.memory import remembered
+
 # Unicode white space, as a character class. Byte-level and word-level BPE
 # vocabularies never join characters across the border from a word to the
 # white space behind it, so a text's ids are those of its words in a row.
@@ -191,7 +192,6 @@ def _slices(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-@functools.lru_cache(maxsize=2)
 def token_ids(path: str) -> TokenIds:
-    """One encoder per file and Python process, shared by the tasks that run there."""
-    return TokenIds(path)
+    """The encoder of a file, which the tasks of a Python process share."""
+    return remembered(TokenIds, path)

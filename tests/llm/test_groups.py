@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -62,6 +63,19 @@ def test_long_clusters_do_not_need_all_texts_again(spark, monkeypatch):
     assert read.value == 2 * len(texts)  # for the sketches, and for the texts of the clusters
 
 
+def test_members_that_share_many_values_are_compared_in_little_room():
+    pairs = np.random.default_rng(1).permutation(150_000).astype(np.uint64).reshape(150, 1000)
+    members = [x for pair in pairs for x in (pair, pair[:900])]
+    tracemalloc.start()
+    common = near_dedup._common(members)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
+    expected = np.kron(np.eye(150), np.full((2, 2), 900))
+    off = ~np.eye(300, dtype=bool)
+    assert (common[off] == expected[off]).all()
+
+
 def test_packing_is_gapless_and_tight(spark):
     random.seed(6)
     texts = [None, "", *(" ".join(random.choices(["alpha", "be", "gamma"], k=int(random.lognormvariate(3, 1)))) for _ in range(1500))]

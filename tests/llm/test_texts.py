@@ -5,6 +5,7 @@ import os
 import random
 import re
 import struct
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -49,6 +50,13 @@ def test_runs_of_letters_skip_the_general_rules(name, monkeypatch):
     assert not {x.strip() for x in general} & {"Straße", "Straße,", "Élan", "naïve", "naïve..."}
 
 
+def test_a_step_frees_what_the_one_before_remembered():
+    vectors = weakref.ref(language_id.gram_vectors())
+    assert language_id.gram_vectors() is vectors()
+    encoder = token_ids.token_ids(tokenizer("byte_bpe_50k.json"))
+    assert vectors() is None and token_ids.token_ids(tokenizer("byte_bpe_50k.json")) is encoder
+
+
 def test_records_round_trip_in_order(spark):
     rows = [(9 - i, text) for i, text in enumerate(ODD_TEXTS)] + [(None, "no id"), (5, "again")]
     docs = spark.createDataFrame([(*x, "clash") for x in rows], "doc_id long, text string, start string")
