@@ -6,7 +6,9 @@ import codecs
 import itertools
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -16,8 +18,8 @@ from millrace.llm.memory import remembered
 # vocabularies never join characters across the border from a word to the
 # white space behind it, so a text's ids are those of its words in a row.
 SPACE = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-WORD = re.compile(f"[^{SPACE}]+")
-SPACED_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+WORD = f"[^{SPACE}]+"
+SPACED_WORD = f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 BORDER = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
 # What can be encoded side by side: a word with a single space before it at most.
@@ -35,46 +37,46 @@ SPACE_CHAR = BYTE_CHARS[0x20]
 
 SLICE_CHARS = 1 << 20
 TOGETHER_CHARS = 1 << 20
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 
+# The ids of some pieces, and where those of each piece start and end.
+Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-class Memory(dict):
-    """Ids of words seen twice or more. Words seen once wait in ``once``, which is emptied when it is full.
 
-    In most corpora half of the words never come again, so they aren't worth the room for long.
-    """
+class Memory:
+    """Numbers the pieces of texts as they come, and keeps the ids of each number in one long row."""
 
     def __init__(self):
-        super().__init__()
-        self.once: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        return self.once[word]
-
-    def take_up(self, words: set[str]) -> list[str]:
-        """Note that ``words`` are seen again, and return those to be encoded."""
-        if len(self) > REMEMBERED_WORDS:
-            for word in list(itertools.islice(self, REMEMBERED_WORDS // 2)):
-                del self[word]
-        if len(self.once) > REMEMBERED_WORDS:
-            self.once.clear()
-        new = []
-        for word in words:
-            if word not in self:
-                if (ids := self.once.pop(word, None)) is not None:
-                    self[word] = ids
-                else:
-                    new.append(word)
-        return new
+        self.numbers: dict[str, int] = defaultdict(itertools.count().__next__)
+        self.ids, self.starts, self.sizes = array("I"), array("q"), array("q")
+
+    def new(self) -> list[str]:
+        """The pieces that have a number, but no ids yet."""
+        return list(itertools.islice(reversed(self.numbers), len(self.numbers) - len(self.sizes)))[::-1]
+
+    def add(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Keep the ids of the new pieces."""
+        self.starts.frombytes((starts + len(self.ids)).astype(np.int64).tobytes())
+        self.sizes.frombytes((ends - starts).astype(np.int64).tobytes())
+        self.ids.frombytes(ids.astype(np.uint32).tobytes())
+
+    def look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``numbers`` in a row, and where those of each number end."""
+        sizes = np.asarray(self.sizes)[numbers]
+        ends = sizes.cumsum()
+        places = np.repeat(np.asarray(self.starts)[numbers] - ends + sizes, sizes)
+        places += np.arange(len(places))
+        return np.asarray(self.ids)[places].astype("<u4", copy=False), ends
 
 
 class TokenIds:
     """Encodes texts with a BPE tokenizer file of the ``tokenizers`` library.
 
     ``encode`` gives the ids of one text as little-endian unsigned 32-bit
-    integers, the same as the library gives for the whole text. Words seen
-    before are remembered within bounds, and long texts are taken in slices
-    that end at word borders, so memory stays bounded.
+    integers, the same as the library gives for the whole text. Texts are cut
+    into pieces: words, and the letters that a word starts with apart from
+    what follows. Pieces seen before are remembered within bounds, and long
+    texts are taken in slices that end at word borders, so memory stays bounded.
     """
 
     def __init__(self, path: str):
@@ -84,19 +86,18 @@ class TokenIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.known = Memory()
         plain, spaced = (self._ids(x) for x in ("a", " a"))
-        self.words, self.border = (WORD, " \x7f ") if len(plain) == len(spaced) and (plain == spaced).all() else (SPACED_WORD, "\n")
+        words, self.border, self.start = (WORD, " \x7f ", "") if len(plain) == len(spaced) and (plain == spaced).all() else (SPACED_WORD, "\n", " ")
         self.mark = self._ids(self.border)
         # Runs of letters go to the file's model at once, without the general rules that split a text.
         self.model = Tokenizer(self.tokenizer.model)
         self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.lower = self._normalized(LETTERS) != LETTERS
-        self.start = " " if self.words is SPACED_WORD else ""
-        self.stem = re.compile(f"({self.start}[{LETTERS}]+)((?:[{re.escape(OTHERS)}].*)?)", re.DOTALL)
         # Ids that begin a word with a space before it, or end one without.
         self.bounds = np.zeros(self.tokenizer.get_vocab_size(), bool)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.bounds[[x for token, x in self.tokenizer.get_vocab().items() if (token.startswith(SPACE_CHAR) if self.start else suffix and token.endswith(suffix))]] = True
-        self.stems = bool(self.bounds.any()) and self._splits_behind_letters()
+        self.stem = re.compile(f"{self.start}[{LETTERS}]++") if self.bounds.any() and self._splits_behind_letters() else None
+        self.pieces = re.compile(f"{self.stem.pattern}(?=[{re.escape(OTHERS)}{SPACE}]|\\Z)|{words}" if self.stem else words)
 
     @property
     def bytes_per_id(self) -> int:
@@ -120,16 +121,16 @@ class TokenIds:
         yield from self._together(waiting)
 
     def _together(self, texts: list[str]) -> list[bytes]:
-        words = [self._words(x) for x in texts]
-        if new := self.known.take_up(set().union(*words)):
-            self.known.once.update(self._encoded(new))
-        return [b"".join(map(self.known.__getitem__, x)) for x in words]
-
-    def _words(self, text: str) -> list[str]:
-        # Python's quick split takes four control characters for white space as well.
-        if self.words is WORD and not any(x in text for x in "\x1c\x1d\x1e\x1f"):
-            return text.split()
-        return self.words.findall(text)
+        if len(self.known.numbers) > REMEMBERED_WORDS:
+            self.known = Memory()
+        number = self.known.numbers.__getitem__
+        numbers = [np.array(list(map(number, self.pieces.findall(x))), np.int64) for x in texts]
+        if new := self.known.new():
+            self.known.add(*self._encoded(new))
+        ids, ends = self.known.look_up(np.concatenate([*numbers, np.empty(0, np.int64)]))
+        bounds = np.append(0, ends)[np.cumsum([0, *map(len, numbers)])] * ids.itemsize
+        data = ids.tobytes()
+        return [data[start:end] for start, end in itertools.pairwise(bounds.tolist())]
 
     def _normalized(self, text: str) -> str:
         return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
@@ -145,43 +146,49 @@ class TokenIds:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _encoded(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word: those of the letters that it starts with, and those of what follows."""
-        if not self.stems:
-            return self._encoded_whole(words)
-        parts = [x.groups() if (x := self.stem.fullmatch(word)) else ("", word) for word in words]
-        stems = self._encoded_stems(list({stem for stem, _ in parts} - {""}))
-        tails = self._encoded_whole(list({tail for _, tail in parts} - {""}))
-        stems[""] = tails[""] = b""
-        return {word: stems[stem] + tails[tail] for word, (stem, tail) in zip(words, parts, strict=True)}
-
-    def _encoded_stems(self, stems: list[str]) -> dict[str, bytes]:
-        if not stems:
-            return {}
+    def _encoded(self, pieces: list[str]) -> Encoded:
+        """Runs of letters go to the model, all else through the file's general rules."""
+        stems = [bool(self.stem and self.stem.fullmatch(x)) for x in pieces]
+        return _in_two_ways(pieces, stems, self._encoded_stems, self._encoded_whole)
+
+    def _encoded_stems(self, stems: list[str]) -> Encoded:
         text = "\n".join(stems)
         text = codecs.charmap_decode((text.lower() if self.lower else text).encode(), "strict", LINE_CHARS)[0]
         ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         bounds = np.flatnonzero(self.bounds[ids])
+        if len(bounds) != len(stems):  # a vocabulary that lacks some bytes may leave words without a bound
+            return self._encoded_whole(stems)
         ends = np.append(bounds[1:], len(ids)) if self.start else bounds + 1
-        # A vocabulary that lacks some bytes may leave words without a bound.
-        return _cut(stems, ids, ends) if len(bounds) == len(stems) else self._encoded_whole(stems)
-
-    def _encoded_whole(self, words: list[str]) -> dict[str, bytes]:
-        """Most words are encoded in one text, with a border between them that has an id of its own."""
-        simple = list(filter(SIMPLE_WORD.fullmatch, words)) if len(self.mark) == 1 else []
-        found = {}
-        if simple:
-            ids = self._ids(self.border.join(simple))
-            found = _cut(simple, ids, np.append(np.flatnonzero(ids == self.mark[0]), len(ids)), gap=1)
-        if len(simple) < len(words):
-            found |= {word: self._ids(word).tobytes() for word in words if word not in found}
-        return found
-
-
-def _cut(words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int = 0) -> dict[str, bytes]:
-    """The ids of each word. They end at ``ends``, with ``gap`` ids before the next word."""
-    data, starts = ids.tobytes(), [0, *(4 * (ends[:-1] + gap)).tolist()]
-    return {word: data[start:end] for word, start, end in zip(words, starts, (4 * ends).tolist(), strict=True)}
+        return ids, np.append(0, ends[:-1]), ends
+
+    def _encoded_whole(self, words: list[str]) -> Encoded:
+        simple = [len(self.mark) == 1 and bool(SIMPLE_WORD.fullmatch(x)) for x in words]
+        return _in_two_ways(words, simple, self._encoded_together, self._encoded_apart)
+
+    def _encoded_together(self, words: list[str]) -> Encoded:
+        """Encode one text of all words, with a border between them that has an id of its own."""
+        ids = self._ids(self.border.join(words))
+        borders = np.flatnonzero(ids == self.mark[0])
+        if len(borders) != len(words) - 1:
+            return self._encoded_apart(words)
+        return ids, np.append(0, borders + 1), np.append(borders, len(ids))
+
+    def _encoded_apart(self, words: list[str]) -> Encoded:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends = np.cumsum([len(x) for x in found])
+        return np.array(list(itertools.chain(*found)), "<u4"), np.append(0, ends[:-1]), ends
+
+
+def _in_two_ways(pieces: list[str], chosen: list[bool], encode: Callable, encode_others: Callable) -> Encoded:
+    """Encode the ``chosen`` pieces one way and the others another way."""
+    if all(chosen) or not any(chosen):
+        return (encode if chosen[0] else encode_others)(pieces)
+    first = np.array(chosen)
+    ids, *bounds = encode(list(itertools.compress(pieces, first)))
+    more, *more_bounds = encode_others(list(itertools.compress(pieces, ~first)))
+    places = np.empty((2, len(pieces)), np.int64)
+    places[:, first], places[:, ~first] = bounds, np.array(more_bounds) + len(ids)
+    return np.append(ids, more), *places
 
 
 def _slices(text: str) -> Iterator[str]:

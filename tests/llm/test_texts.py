@@ -50,6 +50,16 @@ def test_runs_of_letters_skip_the_general_rules(name, monkeypatch):
     assert not {x.strip() for x in general} & {"Straße", "Straße,", "Élan", "naïve", "naïve..."}
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json"])
+def test_letters_are_encoded_once_whatever_follows_them(name, monkeypatch):
+    ids, stems = TokenIds(tokenizer(name)), []
+    encode = ids._encoded_stems
+    monkeypatch.setattr(ids, "_encoded_stems", lambda words: stems.extend(words) or encode(words))
+    for text in (" harvest moon", " harvest, moon.", " harvest! moon"):
+        ids.encode(text)
+    assert sorted(x.strip() for x in stems) == ["harvest", "moon"]
+
+
 def test_a_step_frees_what_the_one_before_remembered():
     vectors = weakref.ref(language_id.gram_vectors())
     assert language_id.gram_vectors() is vectors()
