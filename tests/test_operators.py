@@ -109,8 +109,14 @@ def test_refresh_keeps_untouched_partitions(spark):
     src = spark.createDataFrame([(d, v) for d in range(5) for v in range(3)], "d int, v int")
     agg = lambda rows: rows.groupBy("d").agg(F.sum("v").alias("s"))
     lake.replace(agg(src), "totals", partition_by=("d",))
+
+    def files_by_day():
+        rows = lake.table("totals").groupBy("d").agg(F.collect_set("_metadata.file_path")).collect()
+        return {d: set(paths) for d, paths in rows}
+
     root = lake.location("totals").replace("file:", "")
     before = {p: os.listdir(os.path.join(root, p)) for p in os.listdir(root) if p.startswith("d=")}
+    read_before = files_by_day()
     more = spark.createDataFrame([(1, 100), (7, 5)], "d int, v int")
     both = src.unionByName(more)
     out = refresh_partitions(lake, "totals", "d", [1, 7], agg, both, "d")
@@ -120,7 +126,10 @@ def test_refresh_keeps_untouched_partitions(spark):
     after = {p: os.listdir(os.path.join(root, p)) for p in os.listdir(root) if p.startswith("d=")}
     for p in ("d=0", "d=2", "d=3", "d=4"):
         assert before[p] == after[p]
-    assert before["d=1"] != after["d=1"]
+    # Refreshed partitions lie in a new folder, so what counts is which files the table reads.
+    read_after = files_by_day()
+    assert all(read_before[d] == read_after[d] for d in (0, 2, 3, 4))
+    assert read_before[1].isdisjoint(read_after[1])
 
 
 def test_reconcile_flags_one_sided_groups(spark):
