@@ -215,7 +215,7 @@ class TrackedTable:
         for field in schema.fields:
             if field.name not in filled.columns:
                 filled = filled.withColumn(field.name, F.lit(None))
-        new = self._generate(filled.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+        new = self._generate(filled.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), F.lit(True))
         return self._commit(
             "WRITE",
             clock,
@@ -228,10 +228,11 @@ class TrackedTable:
         """``UPDATE``: set ``assignments`` where ``condition`` holds (NULL does not)."""
         self._undo_unfinished()
         before_rows = self._stored().where(F.coalesce(condition, F.lit(False)))
-        after_rows = self._generate(update_where(before_rows, F.lit(True), assignments))
-        change_rows = before_rows.withColumn(CHANGE, F.lit("update_preimage")).unionByName(
-            after_rows.withColumn(CHANGE, F.lit("update_postimage"))
-        )
+        # Both images come from one read of the row.
+        both = F.explode(F.array(F.lit("update_preimage"), F.lit("update_postimage")))
+        images = before_rows.withColumn(CHANGE, both)
+        after = F.col(CHANGE) == "update_postimage"
+        change_rows = self._generate(update_where(images, after, assignments), after)
         return self._commit("UPDATE", clock, parameters or {}, change_rows)
 
     def delete(self, condition: Column, clock, parameters=None) -> int:
@@ -279,11 +280,14 @@ class TrackedTable:
             self.expire(keep_from)
 
     # --- internals ----------------------------------------------------------
-    def _generate(self, df: DataFrame) -> DataFrame:
+    def _generate(self, df: DataFrame, changed: Column) -> DataFrame:
+        """Compute the generated columns anew in the rows where ``changed`` holds."""
         if not self.generated:
             return df
         types = {f.name: f.dataType for f in df.schema.fields}
-        return df.withColumns({c: make().cast(types[c]) for c, make in self.generated.items()})
+        return df.withColumns(
+            {c: F.when(changed, make().cast(types[c])).otherwise(F.col(c)) for c, make in self.generated.items()}
+        )
 
     def _unfinished(self) -> int | None:
         """The version whose change rows a stopped commit left behind, if any."""
@@ -308,13 +312,11 @@ class TrackedTable:
         filled = {row[BUCKET] for row in self.lake.overwrite_partitions(rows, self.name)}
         self.lake.drop_partitions(self.name, [{BUCKET: b} for b in buckets if b not in filled])
 
-    def _check_unique(self, written: DataFrame) -> None:
-        """Any key seen twice among the new keys and the current keys of the same
-        buckets fails; buckets the new rows do not reach are not read."""
-        new_keys = with_bucket(written.select(*self.key), self.key, self.buckets)
-        buckets = [r[0] for r in new_keys.select(BUCKET).distinct().collect()]
+    def _check_unique(self, written: DataFrame, buckets: list[int]) -> None:
+        """Any key seen twice among the new keys and the current keys of their
+        ``buckets`` fails; buckets the new rows do not reach are not read."""
         stored = self.lake.table(self.name).where(F.col(BUCKET).isin(buckets)).select(*self.key)
-        keys = stored.unionByName(new_keys.select(*self.key))
+        keys = stored.unionByName(written.select(*self.key))
         if keys.groupBy(*self.key).count().where(F.col("count") > 1).limit(1).count():
             raise DuplicateKeyError(f"{self.name}: key {self.key} would not be unique")
 
@@ -324,9 +326,10 @@ class TrackedTable:
         1. The change rows are written to the version's partition (a retry
            replaces it); they stay invisible until step 3.
         2. In the key buckets the version touches, the current rows become
-           the old ones minus every touched key, plus the inserts and
-           post-images read back from the stored change rows (so the change
-           is computed once); other buckets keep their files.
+           the old ones minus every updated or deleted key, plus the inserts
+           and post-images read back from the stored change rows (so the
+           change is computed once); other buckets keep their files.  Inserts
+           bring only new keys, so they alone leave the old rows as they are.
         3. The audit row makes the version visible.
 
         If a commit stops on the way, readers see the version before it, and
@@ -337,21 +340,22 @@ class TrackedTable:
         changes = change_rows.select(*columns, F.lit(version).alias(VERSION), CHANGE)
         self.lake.overwrite_partitions(changes, self.changes_table)
         written = self.lake.table(self.changes_table).where(F.col(VERSION) == version).drop(VERSION)
+        changed = with_bucket(written.where(F.col(CHANGE) != "update_preimage"), self.key, self.buckets)
+        touched = changed.select(BUCKET, CHANGE).distinct().collect()
+        buckets = sorted({row[BUCKET] for row in touched})
         if validate is not None:
             try:
-                validate(written)
+                validate(written, buckets)
             except Exception:
                 self.lake.drop_partitions(self.changes_table, [{VERSION: version}])
                 raise
-        landed = with_bucket(
-            written.where(F.col(CHANGE).isin("insert", "update_postimage")).select(*columns), self.key, self.buckets
-        )
-        touched = with_bucket(written.where(F.col(CHANGE) != "update_preimage").select(*self.key), self.key, self.buckets)
-        buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
         if buckets:
-            stored = self.lake.table(self.name).where(F.col(BUCKET).isin(buckets))
-            kept = stored.join(touched, self.key + [BUCKET], "left_anti")
-            self._write_buckets(kept.unionByName(landed), buckets)
+            rows = self.lake.table(self.name).where(F.col(BUCKET).isin(buckets))
+            if any(row[CHANGE] != "insert" for row in touched):
+                replaced = changed.where(F.col(CHANGE) != "insert").select(*self.key, BUCKET)
+                rows = rows.join(replaced, self.key + [BUCKET], "left_anti")
+            landed = changed.where(F.col(CHANGE) != "delete").select(*columns, BUCKET)
+            self._write_buckets(rows.unionByName(landed), buckets)
         self._audit(version, clock, operation, parameters, version - 1)
         return version
 

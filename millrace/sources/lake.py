@@ -22,6 +22,9 @@ from millrace.session import checkpoint_root, ensure_utc
 
 _write_seq = itertools.count()
 
+# What Spark's reader of whole files gives for each file, besides its partition values.
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Folders that this process has created; nothing else is ever deleted or replaced.
 _own_folders: set[str] = set()
 
@@ -229,21 +232,34 @@ class Lake:
         schema = self.table(table).schema
         location = location or self.new_location(table)
         df.select(*schema.names).write.partitionBy(*parts).parquet(location)
-        files = self.spark.read.schema(schema).parquet(location)
-        path = F.min(F.col("_metadata.file_path")).alias("_path")
-        written = files.groupBy(*parts).agg(path).collect()
+        written = self._written_partitions(location, StructType([schema[c] for c in parts]))
         stored = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()}
         added = []
-        for row in written:
-            folder = unquote(row["_path"]).rpartition("/")[0]
-            spec = f"PARTITION ({self._partition_values({c: row[c] for c in parts})})"
+        for values, folder in written:
             if "/".join(folder.split("/")[-len(parts):]) in stored:
+                spec = f"PARTITION ({self._partition_values(values)})"
                 self.spark.sql(f"ALTER TABLE {self.qualified(table)} {spec} SET LOCATION '{_quote(folder)}'")
             else:
-                added.append(f"{spec} LOCATION '{_quote(folder)}'")
+                added.append((values, folder))
+        self._add_partitions(table, added)
+        return [Row(**values) for values, _ in written]
+
+    def _add_partitions(self, table: str, folders: Iterable[tuple[Mapping[str, object], str]]) -> None:
+        """Add partitions, given by their values and the folder of their files, in one step."""
+        added = [f"PARTITION ({self._partition_values(values)}) LOCATION '{_quote(folder)}'" for values, folder in folders]
         if added:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {' '.join(added)}")
-        return [Row(**{c: row[c] for c in parts}) for row in written]
+
+    def _written_partitions(self, location: str, parts: StructType) -> list[tuple[dict[str, object], str]]:
+        """The values of each partition written to ``location``, and its folder.
+
+        They come from the list of files; no file is opened and no row is read.
+        """
+        if not self.subfolders(location):
+            return []
+        files = self.spark.read.format("binaryFile").schema(f"{FILE_COLUMNS}, {schema_ddl(parts)}").load(location)
+        paths = files.groupBy(*parts.names).agg(F.min(F.col("_metadata.file_path")).alias("_path")).collect()
+        return [({c: row[c] for c in parts.names}, unquote(row["_path"]).rpartition("/")[0]) for row in paths]
 
     @staticmethod
     def _partition_values(spec: Mapping[str, object]) -> str:

@@ -6,6 +6,7 @@ from millrace.operators.history import DuplicateKeyError, TrackedTable, VersionN
 from millrace.plans import versioned
 from millrace.sources.lake import Lake
 from tests.conftest import assert_same_rows
+from tests.test_plans import formatted
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +154,44 @@ def test_a_stopped_commit_changes_nothing(spark, monkeypatch):
         assert write() == version
         assert sorted(t.current().collect()) == after
         before = after
+
+
+def test_commits_read_the_stored_rows_once(spark, monkeypatch):
+    lake = Lake.scratch(spark, "history_reads")
+    schema = spark.createDataFrame([], "k bigint, v bigint").schema
+    t = TrackedTable(lake, "reads", ["k"], generated={"v": lambda: F.col("v") * 10}, buckets=2)
+    t.create(schema, "2024-01-01T00:00:00+00:00")
+    overwrite, plans = lake.overwrite_partitions, []
+
+    def seen(df, table):
+        plans.append(formatted(df))
+        return overwrite(df, table)
+
+    monkeypatch.setattr(lake, "overwrite_partitions", seen)
+    t.insert(spark.createDataFrame([(1, 1), (2, None)], schema), "2024-01-01T00:01:00+00:00")
+    t.insert(spark.createDataFrame([(3, 3)], schema), "2024-01-01T00:02:00+00:00")
+    assert not any("Join" in p for p in plans)
+    plans.clear()
+    t.update(F.col("k") < 3, {"v": F.col("v") + 1}, "2024-01-01T00:03:00+00:00")
+    assert plans[0].count("Location:") == 1
+    images = t.changes(3, 3).select("k", "v", "_change_type").collect()
+    assert sorted(images, key=str) == [
+        (1, 10, "update_preimage"), (1, 110, "update_postimage"), (2, None, "update_postimage"), (2, None, "update_preimage")
+    ]
+
+
+def test_a_missing_key_matches_no_row(spark):
+    lake = Lake.scratch(spark, "history_null_key")
+    schema = spark.createDataFrame([], "k bigint, v bigint").schema
+    t = TrackedTable(lake, "null_key", ["k"], buckets=2)
+    t.create(schema, "2024-01-01T00:00:00+00:00")
+    t.insert(spark.createDataFrame([(None, 1), (1, 1)], schema), "2024-01-01T00:01:00+00:00")
+    with pytest.raises(DuplicateKeyError):
+        t.insert(spark.createDataFrame([(None, 5)], schema), "2024-01-01T00:02:00+00:00")
+    t.insert(spark.createDataFrame([], schema), "2024-01-01T00:02:00+00:00")
+    t.update(F.col("v") == 1, {"v": F.lit(2)}, "2024-01-01T00:03:00+00:00")
+    assert sorted(t.current().collect(), key=str) == [(1, 2), (None, 1), (None, 2)]
+    t.delete(F.col("v") == 2, "2024-01-01T00:04:00+00:00")
+    assert sorted(t.current().collect(), key=str) == [(None, 1), (None, 2)]
+    assert sorted(t.version_as_of(1).collect(), key=str) == [(1, 1), (None, 1)]
+    assert sorted(t.version_as_of(3).collect(), key=str) == [(1, 2), (None, 2)]

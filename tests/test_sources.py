@@ -66,3 +66,14 @@ def test_insert_values(spark):
         (1, "it's", dt.date(2024, 1, 31), 2.5, True), (2, None, None, 1e-05, False), (3, "", None, -1.0, True),
         (4, "NULL", dt.date(2024, 2, 29), None, None), (5, "a, (b)\n\\", None, 0.0, False), (6, "x" * 100_000, None, 0.0, False),
     ]
+
+
+def test_replaced_partitions_are_named_by_their_values(spark):
+    lake = Lake.scratch(spark)
+    rows = [(1, "a b/c%41", 1), (2, "01", 2), (3, None, None)]
+    df = spark.createDataFrame(rows, "n int, part string, day int")
+    lake.create_empty("named", df.schema, partition_by=("part", "day"))
+    written = lake.overwrite_partitions(df, "named")
+    assert sorted(map(tuple, written), key=str) == sorted([row[1:] for row in rows], key=str)
+    assert lake.overwrite_partitions(df.where("n > 3"), "named") == []
+    assert sorted(map(tuple, lake.table("named").collect())) == rows
