expire_history: leave the change rows of later versions in their files

Symptom: expiring old versions rewrote the whole change table, so its cost grew with all the history that is kept.
Evidence: the baseline and all later change rows were read, shuffled together by version and written again, though only the baseline is new; for 130,000 orders the query read 2,023,963 rows and shuffled 43 MB.
Fix: write only the baseline, and put it together with the partitions of later versions into a new catalog entry that then takes the place of the old one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 992 -> 725 s, shuffle 5.33 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.75 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 419 MB; at 6 GB of input CPU 3877 -> 3044 s, shuffle 32.40 -> 18.93 GB, spill 13.66 -> 6.87 GB, read 21.44 -> 16.94 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 1174 -> 1107 MB; with hot keys, at 1 GB of input CPU 903 -> 774 s, shuffle 5.29 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 419 MB.

@@ -252,19 +252,18 @@ class TrackedTable:
         """Fold every version below ``keep_from`` into one baseline.
 
         The rows of ``keep_from`` become insert rows tagged ``keep_from``;
-        later change rows stay.  Versions below ``keep_from`` stop being
-        readable; ``keep_from`` and later read exactly as before.  The
-        change table is rewritten to a new folder and swapped in, together
-        with the number of its oldest version; audit rows below it no longer
+        later change rows stay in their files.  Versions below ``keep_from``
+        stop being readable; ``keep_from`` and later read exactly as before.
+        The baseline is written to a new folder and swapped in, together with
+        the number of the oldest version; audit rows below it no longer
         count, whether they have been removed yet or not.
         """
         self._undo_unfinished()
         baseline = self.version_as_of(keep_from).withColumns(
             {VERSION: F.lit(keep_from), CHANGE: F.lit("insert")}
         )
-        later = self.changes(start=keep_from + 1)
-        oldest = {OLDEST: str(keep_from)}
-        self.lake.replace(baseline.unionByName(later), self.changes_table, partition_by=(VERSION,), properties=oldest)
+        later = [{VERSION: version} for version in self._change_versions() if version > keep_from]
+        self.lake.replace_partitions(baseline, self.changes_table, later, {OLDEST: str(keep_from)})
         self.lake.replace(self._audited(), self.audit_table)
 
     def expire_older_than(self, retain: dt.timedelta, clock) -> None:
@@ -289,10 +288,14 @@ class TrackedTable:
             {c: F.when(changed, make().cast(types[c])).otherwise(F.col(c)) for c, make in self.generated.items()}
         )
 
+    def _change_versions(self) -> list[int]:
+        """The versions that have change rows."""
+        partitions = self.lake.spark.sql(f"SHOW PARTITIONS {self.lake.qualified(self.changes_table)}").collect()
+        return [int(row[0].partition("=")[2]) for row in partitions]
+
     def _unfinished(self) -> int | None:
         """The version whose change rows a stopped commit left behind, if any."""
-        partitions = self.lake.spark.sql(f"SHOW PARTITIONS {self.lake.qualified(self.changes_table)}").collect()
-        newest = max((int(row[0].partition("=")[2]) for row in partitions), default=-1)
+        newest = max(self._change_versions(), default=-1)
         return newest if newest > self.latest_version() else None
 
     def _undo_unfinished(self) -> None:

@@ -107,8 +107,10 @@ class Lake:
         """The stored table as a stream: its rows now, then those appended to it."""
         return self.spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).table(self.qualified(table))
 
-    def location(self, table: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
+    def location(self, table: str, partition: Mapping[str, object] | None = None) -> str:
+        """The folder of ``table``, or of one ``partition`` of it."""
+        spec = f"PARTITION ({self._partition_values(partition)})" if partition else ""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} {spec}")
         found = rows.where("col_name = 'Location'").select("data_type").first()
         return found[0] if found else None
 
@@ -261,6 +263,26 @@ class Lake:
         paths = files.groupBy(*parts.names).agg(F.min(F.col("_metadata.file_path")).alias("_path")).collect()
         return [({c: row[c] for c in parts.names}, unquote(row["_path"]).rpartition("/")[0]) for row in paths]
 
+    def replace_partitions(
+        self, df: DataFrame, table: str, kept: Iterable[Mapping[str, object]], properties: Mapping[str, str]
+    ) -> None:
+        """Replace all partitions of ``table`` but those ``kept`` with the rows of ``df``, which has none for these.
+
+        Kept partitions stay in their files.  A new catalog entry is completed
+        first and then takes the place of the old one, so that partitions and
+        ``properties`` change together.
+        """
+        parts = self.partition_columns(table)
+        schema = self.table(table).schema
+        location = self.new_location(table)
+        df.select(*schema.names).write.partitionBy(*parts).parquet(location)
+        written = self._written_partitions(location, StructType([schema[c] for c in parts]))
+        following = f"{table}_following"
+        self.register(following, schema, location, parts, properties, recover=False)
+        self._add_partitions(following, written + [(values, self.location(table, values)) for values in kept])
+        self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(following)} RENAME TO {self.qualified(table)}")
+
     @staticmethod
     def _partition_values(spec: Mapping[str, object]) -> str:
         return ", ".join(f"`{k}` = " + ("null" if v is None else f"'{_quote(str(v))}'") for k, v in spec.items())

@@ -195,3 +195,28 @@ def test_a_missing_key_matches_no_row(spark):
     assert sorted(t.current().collect(), key=str) == [(None, 1), (None, 2)]
     assert sorted(t.version_as_of(1).collect(), key=str) == [(1, 1), (None, 1)]
     assert sorted(t.version_as_of(3).collect(), key=str) == [(1, 2), (None, 2)]
+
+
+def test_expiry_leaves_later_changes_in_their_files(spark):
+    lake = Lake.scratch(spark, "history_kept")
+    schema = spark.createDataFrame([], "k bigint, v bigint").schema
+    t = TrackedTable(lake, "kept", ["k"], buckets=2)
+    t.create(schema, "2024-01-01T00:00:00+00:00")
+    t.insert(spark.createDataFrame([(1, 1), (None, 2)], schema), "2024-01-01T00:01:00+00:00")
+    t.delete(F.lit(True), "2024-01-01T00:02:00+00:00")
+    t.insert(spark.createDataFrame([(3, 3), (4, None)], schema), "2024-01-01T00:03:00+00:00")
+    t.update(F.col("k") == 3, {"v": F.lit(30)}, "2024-01-01T00:04:00+00:00")
+
+    def state(first):
+        changes = lake.table(t.changes_table).where(F.col("_version") > first)
+        paths = {row[0] for row in changes.select("_metadata.file_path").collect()}
+        return paths, [sorted(t.version_as_of(v).collect(), key=str) for v in range(first, 5)]
+
+    for keep_from, baseline in ((2, []), (3, [(3, 3), (4, None)])):
+        before = state(keep_from)
+        t.expire(keep_from)
+        assert state(keep_from) == before
+        rows = t.changes(end=keep_from).select("k", "v", "_version", "_change_type").collect()
+        assert sorted(rows, key=str) == [(*row, keep_from, "insert") for row in baseline]
+    t.insert(spark.createDataFrame([(5, 5)], schema), "2024-01-01T00:05:00+00:00")
+    assert sorted(t.current().collect(), key=str) == sorted([(3, 30), (4, None), (5, 5), (None, 2)], key=str)
