@@ -18,7 +18,8 @@ pattern, not a transactional storage format.
 
 Past versions are rebuilt from the change rows: drop pre-images, keep the
 latest change per key up to the version (a ``max_by`` aggregate, combined
-before the shuffle), drop keys whose latest change is a delete.
+before the shuffle), drop keys whose latest change is a delete.  The oldest
+change rows hold each key once, so a version made of them alone is only read.
 """
 
 from __future__ import annotations
@@ -167,6 +168,8 @@ class TrackedTable:
         """The rows of ``version``, from the change rows up to it."""
         columns = self._stored().columns
         rows = self.changes(end=version).where(F.col(CHANGE) != "update_preimage")
+        if len([v for v in self._change_versions() if v <= version]) < 2:
+            return rows.where(F.col(CHANGE) != "delete").select(*columns)
         others = [c for c in columns if c not in self.key] + [CHANGE]
         latest = rows.groupBy(*self.key).agg(
             F.max_by(F.struct(*others), F.col(VERSION)).alias("_row")

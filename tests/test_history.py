@@ -220,3 +220,18 @@ def test_expiry_leaves_later_changes_in_their_files(spark):
         assert sorted(rows, key=str) == [(*row, keep_from, "insert") for row in baseline]
     t.insert(spark.createDataFrame([(5, 5)], schema), "2024-01-01T00:05:00+00:00")
     assert sorted(t.current().collect(), key=str) == sorted([(3, 30), (4, None), (5, 5), (None, 2)], key=str)
+
+
+def test_the_oldest_rows_are_read_without_grouping(spark):
+    lake = Lake.scratch(spark, "history_oldest")
+    schema = spark.createDataFrame([], "k bigint, v bigint").schema
+    t = TrackedTable(lake, "oldest", ["k"])
+    t.create(schema, "2024-01-01T00:00:00+00:00")
+    t.insert(spark.createDataFrame([(1, 1), (None, 2), (3, None)], schema), "2024-01-01T00:01:00+00:00")
+    t.delete(F.col("k") == 1, "2024-01-01T00:02:00+00:00")
+    assert t.version_as_of(0).count() == 0
+    first = t.version_as_of(1)
+    assert "Aggregate" not in formatted(first)
+    assert sorted(first.collect(), key=str) == [(1, 1), (3, None), (None, 2)]
+    t.restore(1, "2024-01-01T00:03:00+00:00")
+    assert sorted(t.version_as_of(2).collect(), key=str) == [(3, None), (None, 2)]
